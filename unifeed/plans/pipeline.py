@@ -35,6 +35,8 @@ class StepResult:
     version: int
     lines_read: dict[str, int]
     lines_landed: dict[str, int]
+    contracts: DataFrame | None = None
+    committed: bool = True
 
 
 def feed_rows(tables: Tables, feeds, delivery_ids: list[str] | None = None) -> dict[str, DataFrame]:
@@ -140,11 +142,15 @@ def change_rows(delivery_id: str, new_staged: DataFrame, old: DataFrame | None,
 def apply_step(store: TableStore, tables: Tables, run_ts: datetime, refresh: bool,
                delivery_ids: list[str] | None = None, feeds=MEMBER_FEEDS,
                priorities: dict[str, int] | None = None, record_changes: bool = False,
-               update_columns=DEFAULT_UPDATE_COLUMNS) -> StepResult:
+               update_columns=DEFAULT_UPDATE_COLUMNS, on_violation: str = "raise") -> StepResult:
     """Land, stage, upsert golden and rebuild lineage for some input, as one committed version.
 
     ``refresh`` ignores everything stored (a full refresh); otherwise stored
     raw identities and staged source ids are skipped and golden rows are upserted.
+    The staged, golden and lineage layers are checked against their declared
+    constraints before anything is written: with ``on_violation="raise"`` a
+    violation raises ``ContractViolation``; with ``"report"`` the step stops
+    uncommitted and returns the report.
     """
     spark = store.spark
     priorities = priorities or default_priorities(feeds)
@@ -175,7 +181,12 @@ def apply_step(store: TableStore, tables: Tables, run_ts: datetime, refresh: boo
     golden = upsert_golden(old_golden, computed, run_ts, update_columns).checkpoint(eager=True)
     links = lineage(staged_all, golden).withColumn("linked_at", timestamp_literal(run_ts))
 
-    require(contract_report(spark, new_staged, golden, links))
+    report = contract_report(spark, new_staged, golden, links)
+    if on_violation == "report":
+        if report.where(~F.col("passed")).count():
+            return StepResult(version, read, landed, report, committed=False)
+    else:
+        require(report)
     store.write(STAGED, new_staged, version)
     store.write(GOLDEN, golden, version)
     store.write(LINEAGE, links, version)
@@ -185,7 +196,7 @@ def apply_step(store: TableStore, tables: Tables, run_ts: datetime, refresh: boo
         tables_written.append(CHANGES.name)
     store.commit(version, "refresh" if refresh else "delivery", tables_written, run_ts,
                  delivery_ids[0] if delivery_ids and len(delivery_ids) == 1 else None)
-    return StepResult(version, read, landed)
+    return StepResult(version, read, landed, report)
 
 
 def open_store(spark: SparkSession, root: str | None = None, purpose: str = "store") -> TableStore:

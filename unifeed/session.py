@@ -2,7 +2,9 @@
 
 Lineage is cut with ``DataFrame.checkpoint`` into the folder the cluster names
 in ``spark.checkpoint.dir``; tables a job writes for its own use go under the
-same shared folder. The library never picks a machine-local folder itself.
+same folder. When the session names none, a folder under the session's
+warehouse directory (``spark.sql.warehouse.dir``, shared storage on a cluster)
+is used instead.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+WAREHOUSE_CONF = "spark.sql.warehouse.dir"
 
 
 def configured_checkpoint_dir(spark: SparkSession) -> str | None:
@@ -21,22 +24,24 @@ def configured_checkpoint_dir(spark: SparkSession) -> str | None:
     return value or None
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The folder for checkpoints and work tables: the configured one, else under the warehouse."""
+    value = configured_checkpoint_dir(spark) or spark.sparkContext.getCheckpointDir()
+    if value:
+        return value.rstrip("/")
+    return f"{spark.conf.get(WAREHOUSE_CONF).rstrip('/')}/_unifeed_checkpoints"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, applying ``spark.checkpoint.dir`` to the context if needed."""
+    """Return the context's checkpoint folder, setting it from ``shared_dir`` when missing."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    value = configured_checkpoint_dir(spark)
-    if not value:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set: point it at a folder shared by all executors"
-        )
-    sc.setCheckpointDir(value)
+    sc.setCheckpointDir(shared_dir(spark))
     return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one run's tables, under the shared checkpoint folder."""
-    base = configured_checkpoint_dir(spark) or ensure_checkpoint_dir(spark)
-    return f"{base.rstrip('/')}/unifeed-{purpose}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder for one run's tables, under the shared folder."""
+    return f"{shared_dir(spark)}/unifeed-{purpose}-{uuid.uuid4().hex[:12]}"
