@@ -26,7 +26,9 @@ def conform_lines(rows: DataFrame, spec: FeedSpec, keep: list[str] | None = None
     raw field needed by a report). A JSON payload that is not one JSON object
     fails the job.
     """
-    fields = raw_fields(rows, spec)
+    carry = tuple(k for k in (keep or []) if k in rows.columns and k not in spec.fields
+                  and k not in ("delivery_id", spec.line_column, "payload"))
+    fields = raw_fields(rows, spec, carry)
     if spec.is_json:
         fields = fields.where(json_object_guard(spec))
     conformed = spec.conform(F.col)

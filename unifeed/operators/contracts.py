@@ -82,10 +82,17 @@ def count_violations(df: DataFrame, contract: TableContract) -> dict[str, int]:
         exprs.append(F.count_if(~F.coalesce(F.expr(cond), F.lit(True))))
     row = df.agg(*[e.alias(f"c{i}") for i, e in enumerate(exprs)]).first()
     counts = {name: row[f"c{i}"] or 0 for i, name in enumerate(names)}
-    for key in contract.unique:
-        cols = [contract.col(k) for k in key]
-        dup = df.groupBy(*cols).count().where(F.col("count") > 1).count()
-        counts[f"unique:{','.join(key)}"] = dup
+    if contract.unique:
+        # All unique keys of a table are counted in one job: duplicated groups per key, tagged by name.
+        frames = []
+        for key in contract.unique:
+            cols = [contract.col(k) for k in key]
+            name = f"unique:{','.join(key)}"
+            frames.append(df.groupBy(*cols).count().where(F.col("count") > 1).select(F.lit(name).alias("c")))
+        found = {r["c"]: r["n"] for r in union_all(frames).groupBy("c").agg(F.count(F.lit(1)).alias("n")).collect()}
+        for key in contract.unique:
+            name = f"unique:{','.join(key)}"
+            counts[name] = int(found.get(name, 0))
     return counts
 
 

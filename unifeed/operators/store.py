@@ -142,6 +142,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log: list | None = None
 
     def path(self, table: TableDef | str) -> str:
         name = table if isinstance(table, str) else table.name
@@ -152,6 +153,7 @@ class TableStore:
     def create(self) -> "TableStore":
         """Start an empty commit log (a new store has no versions)."""
         self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").json(self.path("_commits"))
+        self._log = []
         return self
 
     def commits(self) -> DataFrame:
@@ -160,23 +162,24 @@ class TableStore:
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
-    def snapshot(self) -> Snapshot:
-        """Latest committed version, latest full-refresh version and applied deliveries.
+    def _commit_rows(self) -> list[tuple[int, str, str | None, tuple[str, ...]]]:
+        """The commit log as (version, kind, delivery_id, tables) tuples, read once per store object.
 
-        The commit log holds one small row per step, so it is summarised with one
-        aggregate; only the list of applied delivery ids (one per step) reaches the
-        driver.
+        The log holds one small row per step; this store is its only writer, so
+        later commits are added in memory as they are written.
         """
-        row = self.commits().agg(
-            F.max("version").alias("version"),
-            F.max(F.when(F.col("kind") == "refresh", F.col("version"))).alias("base"),
-        ).first()
-        version = row["version"] or 0
-        base = row["base"] or 0
-        applied = self.commits().where(
-            (F.col("version") >= base) & F.col("delivery_id").isNotNull()
-        ).select("delivery_id").collect()
-        return Snapshot(version, base, frozenset(r["delivery_id"] for r in applied))
+        if self._log is None:
+            rows = self.commits().select("version", "kind", "delivery_id", "tables").collect()
+            self._log = sorted((r["version"], r["kind"], r["delivery_id"], tuple(r["tables"] or ())) for r in rows)
+        return self._log
+
+    def snapshot(self) -> Snapshot:
+        """Latest committed version, latest full-refresh version and deliveries applied since it."""
+        log = self._commit_rows()
+        version = max((r[0] for r in log), default=0)
+        base = max((r[0] for r in log if r[1] == "refresh"), default=0)
+        applied = frozenset(r[2] for r in log if r[0] >= base and r[2] is not None)
+        return Snapshot(version, base, applied)
 
     def commit(self, version: int, kind: str, tables: list[str], run_ts: datetime,
                delivery_id: str | None = None) -> None:
@@ -184,6 +187,7 @@ class TableStore:
         self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
             self.path("_commits")
         )
+        self._commit_rows().append((version, kind, delivery_id, tuple(tables)))
 
     # -- tables ------------------------------------------------------------------
 
@@ -209,10 +213,8 @@ class TableStore:
         return df.select(*[f.name for f in table.schema.fields])
 
     def _latest_version_of(self, table: TableDef, snap: Snapshot) -> int:
-        row = self.commits().where(
-            (F.col("version") <= snap.version) & F.array_contains("tables", table.name)
-        ).agg(F.max("version").alias("v")).first()
-        return row["v"] or -1
+        versions = [r[0] for r in self._commit_rows() if r[0] <= snap.version and table.name in r[3]]
+        return max(versions, default=-1)
 
     def write(self, table: TableDef, df: DataFrame, version: int) -> None:
         """Write ``df`` as version ``version`` of ``table`` (replacing an unpublished attempt)."""

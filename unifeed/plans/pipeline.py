@@ -174,10 +174,14 @@ def apply_step(store: TableStore, tables: Tables, run_ts: datetime, refresh: boo
     new_staged = number_rows(candidates, ["source_system", "source_member_id"], "staged_id", start)
     staged_all = new_staged if stored_staged is None else stored_staged.unionByName(new_staged)
 
-    old_golden = None if prior is None else store.read(GOLDEN, prior)
-    if old_golden is not None and old_golden.isEmpty():
-        old_golden = None
-    computed = golden_rows(staged_all, priorities)
+    old_golden = None if prior is None or prior.version == 0 else store.read(GOLDEN, prior)
+    if old_golden is not None:
+        # Only keys that gained staged rows can change; the others keep their stored values.
+        touched = new_staged.select("match_key").distinct()
+        scope = staged_all.join(touched, "match_key", "left_semi")
+    else:
+        scope = staged_all
+    computed = golden_rows(scope, priorities)
     golden = upsert_golden(old_golden, computed, run_ts, update_columns).checkpoint(eager=True)
     links = lineage(staged_all, golden).withColumn("linked_at", timestamp_literal(run_ts))
 

@@ -199,15 +199,17 @@ class Tables:
         return self.read(DQ_LOG_TABLE)
 
 
-def raw_fields(rows: DataFrame, spec: FeedSpec) -> DataFrame:
+def raw_fields(rows: DataFrame, spec: FeedSpec, carry: tuple[str, ...] = ()) -> DataFrame:
     """Identify each row as ``(delivery_id, line_no)`` and expose the feed's raw fields.
 
     CSV feeds already hold their fields as columns. For a JSON feed, the fields
     are the payload's top-level keys, read with one ``json_tuple`` parse per row:
     a missing key or JSON null gives NULL, a number gives its JSON text and keys
-    are case-sensitive. The payload text is kept as ``payload``.
+    are case-sensitive. The payload text is kept as ``payload``; ``carry`` names
+    further input columns to keep.
     """
-    ident = [F.col("delivery_id"), F.col(spec.line_column).cast("long").alias("line_no")]
+    ident = [F.col("delivery_id"), F.col(spec.line_column).cast("long").alias("line_no"),
+             *[F.col(c) for c in carry]]
     if spec.is_json:
         payload = F.col(spec.payload_column)
         return rows.select(
