@@ -1,10 +1,10 @@
 """Declared constraints of the staged, golden and lineage tables, checked before writing.
 
 Parquet accepts any value, so the constraints a database would enforce on
-insert are counted here instead: NOT NULL and maximum lengths in one aggregate
-per table, each unique key with one grouped count, the CHECK on
-``source_count`` and the lineage foreign key with an anti-join. A write goes
-ahead only when every count is zero.
+insert are counted here instead: NOT NULL, maximum lengths and CHECKs in one
+aggregate per table, each unique key with a grouped count, and the lineage
+foreign key with an anti-join, all unioned into a single job. A write goes ahead
+only when every count is zero.
 """
 
 from __future__ import annotations
@@ -63,57 +63,67 @@ class ContractViolation(Exception):
     """Raised when a layer breaks a declared constraint; nothing has been written."""
 
 
-def _rows(spark: SparkSession, table: str, counts: dict[str, int]) -> list[tuple]:
-    return [(table, name, int(n), int(n) == 0) for name, n in counts.items()]
+def constraint_names(contract: TableContract) -> list[str]:
+    """Constraint names of a table, in declared order."""
+    return ([f"not_null:{c}" for c in contract.not_null]
+            + [f"max_length:{c}" for c in contract.max_length]
+            + [f"check:{c}" for c in contract.checks]
+            + [f"unique:{','.join(k)}" for k in contract.unique])
 
 
-def count_violations(df: DataFrame, contract: TableContract) -> dict[str, int]:
-    """Violation counts per constraint name, in declared order."""
-    exprs = []
-    names = []
+def violation_frames(df: DataFrame, contract: TableContract) -> list[DataFrame]:
+    """DataFrames of (table_name, constraint_name, n) whose n sum to each constraint's violations.
+
+    Row-level constraints are counted in one aggregate and exploded to one row
+    per constraint; each unique key contributes one row per duplicated group.
+    """
+    table = F.lit(contract.table_name).alias("table_name")
+    counts = []
     for c in contract.not_null:
-        names.append(f"not_null:{c}")
-        exprs.append(F.count_if(F.col(contract.col(c)).isNull()))
+        counts.append((f"not_null:{c}", F.count_if(F.col(contract.col(c)).isNull())))
     for c, n in contract.max_length.items():
-        names.append(f"max_length:{c}")
-        exprs.append(F.count_if(F.char_length(F.col(contract.col(c))) > n))
+        counts.append((f"max_length:{c}", F.count_if(F.char_length(F.col(contract.col(c))) > n)))
     for c, cond in contract.checks.items():
-        names.append(f"check:{c}")
-        exprs.append(F.count_if(~F.coalesce(F.expr(cond), F.lit(True))))
-    row = df.agg(*[e.alias(f"c{i}") for i, e in enumerate(exprs)]).first()
-    counts = {name: row[f"c{i}"] or 0 for i, name in enumerate(names)}
-    if contract.unique:
-        # All unique keys of a table are counted in one job: duplicated groups per key, tagged by name.
-        frames = []
-        for key in contract.unique:
-            cols = [contract.col(k) for k in key]
-            name = f"unique:{','.join(key)}"
-            frames.append(df.groupBy(*cols).count().where(F.col("count") > 1).select(F.lit(name).alias("c")))
-        found = {r["c"]: r["n"] for r in union_all(frames).groupBy("c").agg(F.count(F.lit(1)).alias("n")).collect()}
-        for key in contract.unique:
-            name = f"unique:{','.join(key)}"
-            counts[name] = int(found.get(name, 0))
-    return counts
-
-
-def orphan_count(child: DataFrame, parent: DataFrame, key: str) -> int:
-    """Child rows whose key is absent from the parent (a NULL key is an orphan)."""
-    return child.join(parent.select(key).distinct(), key, "left_anti").count()
+        counts.append((f"check:{c}", F.count_if(~F.coalesce(F.expr(cond), F.lit(True)))))
+    frames = []
+    if counts:
+        agg = df.agg(F.array(*[F.struct(F.lit(name).alias("constraint_name"), expr.cast("long").alias("n"))
+                               for name, expr in counts]).alias("c"))
+        frames.append(agg.select(F.explode("c").alias("x")).select(table, "x.constraint_name", "x.n"))
+    for key in contract.unique:
+        cols = [contract.col(k) for k in key]
+        dup = df.groupBy(*cols).count().where(F.col("count") > 1)
+        frames.append(dup.select(table, F.lit(f"unique:{','.join(key)}").alias("constraint_name"),
+                                 F.lit(1).cast("long").alias("n")))
+    return frames
 
 
 def contract_report(spark: SparkSession, staged: DataFrame | None, golden: DataFrame | None,
                     lineage: DataFrame | None) -> DataFrame:
-    """One row per constraint: table_name, constraint_name, violations, passed."""
-    rows: list[tuple] = []
-    if staged is not None:
-        rows += _rows(spark, STAGED_CONTRACT.table_name, count_violations(staged, STAGED_CONTRACT))
-    if golden is not None:
-        rows += _rows(spark, GOLDEN_CONTRACT.table_name, count_violations(golden, GOLDEN_CONTRACT))
-    if lineage is not None:
-        counts = count_violations(lineage, LINEAGE_CONTRACT)
-        if golden is not None:
-            counts["foreign_key:golden_id"] = orphan_count(lineage, golden, "golden_id")
-        rows += _rows(spark, LINEAGE_CONTRACT.table_name, counts)
+    """One row per constraint: table_name, constraint_name, violations, passed.
+
+    All constraints of the given tables are evaluated in one Spark job; only one
+    row per violated constraint reaches the driver.
+    """
+    frames: list[DataFrame] = []
+    names: list[tuple[str, str]] = []
+    for df, contract in ((staged, STAGED_CONTRACT), (golden, GOLDEN_CONTRACT), (lineage, LINEAGE_CONTRACT)):
+        if df is None:
+            continue
+        frames += violation_frames(df, contract)
+        names += [(contract.table_name, n) for n in constraint_names(contract)]
+    if lineage is not None and golden is not None:
+        orphans = lineage.join(golden.select("golden_id").distinct(), "golden_id", "left_anti")
+        frames.append(orphans.select(F.lit(LINEAGE_CONTRACT.table_name).alias("table_name"),
+                                     F.lit("foreign_key:golden_id").alias("constraint_name"),
+                                     F.lit(1).cast("long").alias("n")))
+        names.append((LINEAGE_CONTRACT.table_name, "foreign_key:golden_id"))
+    found = {}
+    if frames:
+        totals = union_all(frames).groupBy("table_name", "constraint_name").agg(F.sum("n").alias("v"))
+        found = {(r["table_name"], r["constraint_name"]): int(r["v"] or 0)
+                 for r in totals.where(F.col("v") > 0).collect()}
+    rows = [(t, c, found.get((t, c), 0), found.get((t, c), 0) == 0) for t, c in names]
     schema = "table_name string, constraint_name string, violations bigint, passed boolean"
     return spark.createDataFrame(rows, schema)
 

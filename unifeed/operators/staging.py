@@ -2,14 +2,14 @@
 
 The winner of a source id is the kept line whose delivery comes first by the
 manifest's ``delivered_at``, then ``delivery_id``, then ``line_no``. It is found
-with one grouped ``min`` over an ordering struct, which Spark aggregates
-partially on the map side: a source id repeated on millions of lines still
-sends one row per map task through the shuffle.
+with ``row_number() = 1`` over the source id, which Spark plans with a partial
+per-partition top-1 (``WindowGroupLimit``) before the shuffle: a source id
+repeated on millions of lines still sends one row per map task through it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from unifeed.operators.conform import is_stageable, with_match_key
@@ -49,26 +49,19 @@ def arrival_order() -> list[F.Column]:
     ]
 
 
-def first_per_key(lines: DataFrame, keys: list[str], order: list[F.Column], values: list[str]) -> DataFrame:
-    """For each key, the row that is smallest in ``order``, with its ``values``.
-
-    ``order`` must be a total order within a key for the result to be
-    deterministic. Implemented as a grouped ``min`` of a struct so that partial
-    aggregation collapses hot keys before the shuffle.
-    """
-    packed = F.struct(*order, *[F.col(v) for v in values])
-    best = lines.groupBy(*keys).agg(F.min(packed).alias("_best"))
-    return best.select(*keys, *[F.col(f"_best.{v}").alias(v) for v in values])
-
-
 def stage(conformed: DataFrame, deliveries: DataFrame, staged_at: F.Column) -> DataFrame:
     """Staged rows from conformed lines: keep valid lines, key them, first line wins.
 
-    Repeated copies of a line need no separate de-duplication: they tie
-    exactly and collapse in the same aggregation.
+    Repeated copies of a line need no separate de-duplication: they are
+    identical, and only one of them is ranked first.
     """
     valid = with_match_key(conformed.where(is_stageable()))
     arrived = with_arrival(valid, deliveries)
-    values = [c for c in STAGED_COLUMNS if c not in ("source_system", "source_member_id", "staged_at")]
-    winners = first_per_key(arrived, ["source_system", "source_member_id"], arrival_order(), values)
-    return winners.withColumn("staged_at", staged_at).select(*STAGED_COLUMNS)
+    return first_line_per_key(arrived, ["source_system", "source_member_id"]).withColumn(
+        "staged_at", staged_at).select(*STAGED_COLUMNS)
+
+
+def first_line_per_key(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """For each key, its line first in arrival order (ties of retried copies broken arbitrarily)."""
+    w = Window.partitionBy(*keys).orderBy(*arrival_order())
+    return lines.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")

@@ -182,8 +182,11 @@ def apply_step(store: TableStore, tables: Tables, run_ts: datetime, refresh: boo
     else:
         scope = staged_all
     computed = golden_rows(scope, priorities)
-    golden = upsert_golden(old_golden, computed, run_ts, update_columns).checkpoint(eager=True)
-    links = lineage(staged_all, golden).withColumn("linked_at", timestamp_literal(run_ts))
+    golden = upsert_golden(old_golden, computed, run_ts, update_columns)
+    if old_golden is not None:
+        # The merged table is read by the checks and the write; materialize it once.
+        golden = golden.checkpoint(eager=True)
+    links = lineage(staged_all, golden).withColumn("linked_at", timestamp_literal(run_ts)).checkpoint(eager=True)
 
     report = contract_report(spark, new_staged, golden, links)
     if on_violation == "report":

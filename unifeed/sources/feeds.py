@@ -236,11 +236,17 @@ def raw_payload(spec: FeedSpec) -> Column:
 
 
 def json_object_guard(spec: FeedSpec) -> Column:
-    """TRUE for a usable line; fails the job when a JSON payload is not one JSON object."""
+    """TRUE for a usable line; fails the job when a JSON payload is not one JSON object.
+
+    Applied after ``json_tuple``: a payload that is not an object yields only
+    NULL fields, so the payload is parsed a second time only for lines whose
+    fields are all NULL.
+    """
     if not spec.is_json:
         return F.lit(True)
-    keys = F.json_object_keys(F.col("payload"))
+    all_null = F.coalesce(*[F.col(f) for f in spec.fields]).isNull()
+    not_object = all_null & F.json_object_keys(F.col("payload")).isNull()
     return F.when(
-        keys.isNull(),
+        not_object,
         F.raise_error(F.concat(F.lit("payload is not one JSON object: "), F.col("delivery_id"))),
     ).otherwise(F.lit(True))
