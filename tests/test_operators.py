@@ -81,3 +81,16 @@ def test_connected_components_match_union_find(spark):
     edf = spark.createDataFrame(edges, "src string, dst string")
     got = {r["v"]: r["label"] for r in connected_components(vdf, edf).collect()}
     assert got == want
+
+
+def test_salted_lookup_join_equals_plain_join(spark):
+    from unifeed.operators.joins import hot_key_splits, salted_lookup_join
+    # A made-up skewed input: one key holds most rows.
+    rows = spark.createDataFrame(
+        [("hot" if i % 10 else f"k{i}", "s", f"m{i}") for i in range(3000)], "k string, s string, m string")
+    lookup = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n")).withColumn("v", F.concat(F.lit("v-"), "k"))
+    splits = hot_key_splits(lookup, "k", "n", rows_per_split=100)
+    assert splits == {"hot": 27}
+    plain = sorted(rows.join(lookup, "k").select("m", "v").collect())
+    salted = sorted(salted_lookup_join(rows, lookup, "k", splits, ["s", "m"]).select("m", "v").collect())
+    assert plain == salted

@@ -43,6 +43,9 @@ CASES = [
     (profiling.check_feed_formats, intake_sql.CHECK_FEED_FORMATS_SQL),
     (profiling.normalize_plan_codes, intake_sql.NORMALIZE_PLAN_CODES_SQL),
     (profiling.normalize_zip_codes, intake_sql.NORMALIZE_ZIP_CODES_SQL),
+    (profiling.parse_birth_dates, intake_sql.PARSE_BIRTH_DATES_SQL),
+    (profiling.clean_names, intake_sql.CLEAN_NAMES_SQL),
+    (profiling.payload_key_profile, intake_sql.PAYLOAD_KEY_PROFILE_SQL),
 ]
 
 

@@ -113,10 +113,11 @@ def contract_report(spark: SparkSession, staged: DataFrame | None, golden: DataF
         frames += violation_frames(df, contract)
         names += [(contract.table_name, n) for n in constraint_names(contract)]
     if lineage is not None and golden is not None:
-        orphans = lineage.join(golden.select("golden_id").distinct(), "golden_id", "left_anti")
+        # Links are counted per golden_id first, so a key with many links is one row in the anti-join.
+        per_id = lineage.groupBy("golden_id").agg(F.count(F.lit(1)).alias("n"))
+        orphans = per_id.join(golden.select("golden_id").distinct(), "golden_id", "left_anti")
         frames.append(orphans.select(F.lit(LINEAGE_CONTRACT.table_name).alias("table_name"),
-                                     F.lit("foreign_key:golden_id").alias("constraint_name"),
-                                     F.lit(1).cast("long").alias("n")))
+                                     F.lit("foreign_key:golden_id").alias("constraint_name"), "n"))
         names.append((LINEAGE_CONTRACT.table_name, "foreign_key:golden_id"))
     found = {}
     if frames:

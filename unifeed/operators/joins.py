@@ -17,3 +17,39 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     if small.count() <= limit:
         small = F.broadcast(small)
     return big.join(small, on, how)
+
+
+# Rows per task aimed at when a hot key's rows are split across tasks.
+ROWS_PER_SPLIT = 1_000_000
+# At most this many keys are treated as hot (their split counts travel in the plan as a literal map).
+MAX_HOT_KEYS = 1000
+
+
+def hot_key_splits(counts: DataFrame, key: str, count_col: str, rows_per_split: int = ROWS_PER_SPLIT,
+                   max_keys: int = MAX_HOT_KEYS) -> dict[str, int]:
+    """Keys whose row count exceeds ``rows_per_split``, with the number of splits each needs.
+
+    ``counts`` holds one row per key with its exact row count (for example the
+    golden table's ``source_count``), so finding hot keys costs no extra pass
+    over the rows; at most ``max_keys`` of the largest are returned.
+    """
+    hot = (counts.where(F.col(count_col) > rows_per_split).orderBy(F.desc(count_col), key)
+           .limit(max_keys).select(key, count_col).collect())
+    return {r[key]: -(-int(r[count_col]) // rows_per_split) for r in hot}
+
+
+def salted_lookup_join(rows: DataFrame, lookup: DataFrame, key: str, splits: dict[str, int],
+                       salt_from: list[str]) -> DataFrame:
+    """Inner-join ``rows`` to ``lookup`` (one row per key), splitting hot keys across tasks.
+
+    A hot key's rows get a salt in ``0 .. splits-1`` from a hash of
+    ``salt_from``; its single lookup row is replicated once per salt. Other
+    keys use salt 0, so the join is an ordinary equi-join on (key, salt).
+    """
+    if not splits:
+        return rows.join(lookup, key)
+    sizes = F.create_map(*[x for k, n in splits.items() for x in (F.lit(k), F.lit(n))])
+    n = F.coalesce(F.element_at(sizes, F.col(key)), F.lit(1))
+    salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_from), n.cast("long")))
+    salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), (n - 1).cast("long"))))
+    return salted_rows.join(salted_lookup, [key, "_salt"]).drop("_salt")

@@ -6,6 +6,8 @@ attributes are copied whole (NULLs are not filled from other rows). Winner,
 row count and first/last staging time come from a single grouped aggregation:
 ``min`` over an ordering struct is partially aggregated before the shuffle, so a
 placeholder key holding a large share of all rows costs one row per map task.
+Joining staged rows back to their golden row (lineage, crosswalk) splits such a
+key over several tasks with a salted join.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from unifeed.operators.joins import hot_key_splits, salted_lookup_join
 from unifeed.sources.feeds import MEMBER_FEEDS
 
 GOLDEN_ATTRIBUTES = ["first_name", "last_name", "date_of_birth", "ssn_last4", "zip_code", "plan_code"]
@@ -75,22 +78,28 @@ def golden_rows(staged: DataFrame, priorities: dict[str, int] | None = None) ->
     )
 
 
-def lineage(staged: DataFrame, golden: DataFrame) -> DataFrame:
-    """One link per staged row to its golden id.
+def _attach_golden(staged: DataFrame, golden: DataFrame, columns: list[str]) -> DataFrame:
+    """Join staged rows to their golden row (one per key), splitting placeholder-size keys.
 
-    An equi-join on match_key; a hot key is one golden row against many staged
-    rows, which AQE's skew-join handling splits across tasks.
+    A key's staged row count is its golden ``source_count``, so hot keys are
+    read off the golden table; their rows are spread over several tasks by a
+    salt on the source id (see ``salted_lookup_join``).
     """
-    ids = golden.select("match_key", "golden_id")
-    return staged.select("match_key", "source_system", "source_member_id").join(ids, "match_key").select(
-        "golden_id", "source_system", "source_member_id"
-    )
+    splits = hot_key_splits(golden, "match_key", "source_count")
+    return salted_lookup_join(staged, golden.select("match_key", *columns), "match_key", splits,
+                              ["source_system", "source_member_id"])
+
+
+def lineage(staged: DataFrame, golden: DataFrame) -> DataFrame:
+    """One link per staged row to its golden id."""
+    rows = staged.select("match_key", "source_system", "source_member_id")
+    return _attach_golden(rows, golden, ["golden_id"]).select("golden_id", "source_system", "source_member_id")
 
 
 def crosswalk(staged: DataFrame, golden: DataFrame) -> DataFrame:
     """Every staged record with its golden id, key, size and whether it won."""
-    g = golden.select("match_key", "golden_id", "source_count", "winner_source", "winner_member_id")
-    joined = staged.select("source_system", "source_member_id", "match_key").join(g, "match_key")
+    rows = staged.select("source_system", "source_member_id", "match_key")
+    joined = _attach_golden(rows, golden, ["golden_id", "source_count", "winner_source", "winner_member_id"])
     return joined.select(
         "source_system",
         "source_member_id",

@@ -205,3 +205,74 @@ coded AS (
 SELECT source_system, raw_zip, zip_code,
        CASE WHEN zip_code IS NOT NULL THEN regexp_full_match(zip_code, '[0-9]{5}') END AS valid, lines
 FROM coded"""
+
+_ISO = "regexp_full_match(raw_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}')"
+_US = "regexp_full_match(raw_text, '[0-9]{2}/[0-9]{2}/[0-9]{4}')"
+_ISO_DATE = "try_strptime(raw_text, '%Y-%m-%d')::DATE"
+_US_DATE = "try_strptime(raw_text, '%m/%d/%Y')::DATE"
+_EPOCH_DATE = "DATE '1970-01-01' + TRY_CAST(TRY_CAST(raw_text AS BIGINT) // 86400 AS INTEGER)"
+
+PARSE_BIRTH_DATES_SQL = f"""
+WITH raw AS (
+    SELECT DISTINCT ON (delivery_id, line_no) 'source_a' AS source_system, date_of_birth AS raw_text
+        FROM legacy_members
+    UNION ALL SELECT DISTINCT ON (delivery_id, record_pos) 'source_b', json_extract_string(payload, '$.dob')
+        FROM partner_members
+    UNION ALL SELECT DISTINCT ON (delivery_id, line_no) 'source_c', birthDate FROM api_members
+),
+g AS (SELECT source_system, raw_text, count(*) AS lines FROM raw GROUP BY source_system, raw_text),
+p AS (
+    SELECT *,
+        CASE source_system
+            WHEN 'source_a' THEN CASE WHEN {_ISO} THEN {_ISO_DATE} WHEN {_US} THEN {_US_DATE} END
+            WHEN 'source_b' THEN CASE WHEN {_ISO} THEN {_ISO_DATE} END
+            ELSE CASE WHEN regexp_full_match(raw_text, '[0-9]+') THEN {_EPOCH_DATE}
+                      WHEN {_ISO} THEN {_ISO_DATE} END
+        END AS birth_date
+    FROM g
+)
+SELECT source_system, raw_text, birth_date,
+    CASE source_system
+        WHEN 'source_a' THEN CASE WHEN {_ISO} OR {_US}
+                                  THEN CASE WHEN birth_date IS NULL THEN 'invalid' WHEN {_ISO} THEN 'iso' ELSE 'us' END
+                                  ELSE 'none' END
+        WHEN 'source_b' THEN CASE WHEN raw_text IS NULL THEN 'none' WHEN birth_date IS NOT NULL THEN 'iso'
+                                  ELSE 'invalid' END
+        ELSE CASE WHEN regexp_full_match(raw_text, '[0-9]+')
+                      THEN CASE WHEN birth_date IS NULL THEN 'invalid' ELSE 'epoch' END
+                  WHEN {_ISO} THEN CASE WHEN birth_date IS NULL THEN 'invalid' ELSE 'iso' END
+                  ELSE 'none' END
+    END AS path,
+    lines
+FROM p"""
+
+_TITLE_RAW = ("trim(array_to_string(list_transform(regexp_extract_all(raw_name, "
+              "'[\\p{L}\\p{Nd}]+|[^\\p{L}\\p{Nd}]+'), lambda w: upper(w[1]) || lower(w[2:])), ''), ' ')")
+
+CLEAN_NAMES_SQL = f"""
+WITH names AS (
+    SELECT unnest([first_name, last_name]) AS raw_name
+        FROM (SELECT DISTINCT ON (delivery_id, line_no) * FROM legacy_members)
+    UNION ALL SELECT unnest([json_extract_string(payload, '$.firstName'), json_extract_string(payload, '$.lastName')])
+        FROM (SELECT DISTINCT ON (delivery_id, record_pos) * FROM partner_members)
+    UNION ALL SELECT unnest([givenName, familyName])
+        FROM (SELECT DISTINCT ON (delivery_id, line_no) * FROM api_members)
+)
+SELECT raw_name, {_TITLE_RAW} AS clean_name, count(*) AS occurrences, {_TITLE_RAW} <> raw_name AS changed
+FROM names WHERE raw_name IS NOT NULL GROUP BY raw_name"""
+
+PAYLOAD_KEY_PROFILE_SQL = """
+WITH objects AS (
+    SELECT payload FROM (SELECT DISTINCT ON (delivery_id, record_pos) payload FROM partner_members)
+    WHERE json_type(payload) = 'OBJECT'
+),
+entries AS (
+    SELECT k AS key_name, json_type(payload, '$."' || k || '"') AS t
+    FROM objects, unnest(list_distinct(json_keys(payload))) AS u(k)
+)
+SELECT key_name, count(*) AS lines,
+       count(*) FILTER (WHERE t = 'VARCHAR') AS string_values,
+       count(*) FILTER (WHERE t IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')) AS number_values,
+       count(*) FILTER (WHERE t = 'NULL') AS null_values,
+       count(*) FILTER (WHERE t NOT IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE', 'NULL')) AS other_values
+FROM entries GROUP BY key_name"""

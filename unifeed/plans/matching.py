@@ -50,8 +50,10 @@ def fuzzy_pairs(golden: DataFrame, max_distance: int = 2) -> DataFrame:
     g = golden.select("match_key", "date_of_birth", "ssn_last4", "first_name",
                       F.lower("last_name").alias("surname"))
     expanded = g.select("*", F.explode(deletion_variants(F.col("surname"), max_distance)).alias("variant"))
-    left = expanded.select(*[F.col(c).alias(f"a_{c}") for c in expanded.columns])
-    right = expanded.select(*[F.col(c).alias(f"b_{c}") for c in expanded.columns])
+    # Both sides grow with the data (tens of variants per key), and the planner's size estimate after
+    # explode is far too low to be trusted for a broadcast: keep these joins shuffled.
+    left = expanded.select(*[F.col(c).alias(f"a_{c}") for c in expanded.columns]).hint("shuffle_merge")
+    right = expanded.select(*[F.col(c).alias(f"b_{c}") for c in expanded.columns]).hint("shuffle_merge")
     same_block = (F.col("a_date_of_birth") == F.col("b_date_of_birth")) & (F.col("a_variant") == F.col("b_variant"))
     # Both SSNs present: they must be equal, so the SSN joins the key.
     both = left.where(F.col("a_ssn_last4").isNotNull()).join(

@@ -105,14 +105,12 @@ def _value_profile(L: Layers, field: str, out_name: str) -> DataFrame:
     return _union(frames).groupBy("source_system", out_name).agg(F.count(F.lit(1)).alias("lines"))
 
 
-def _per_source(df: DataFrame, column: str, build) -> DataFrame:
-    """Apply a per-source expression builder to a (source_system, column) profile."""
+def _by_source(per_source: dict[str, F.Column]) -> F.Column:
+    """One expression choosing each row's per-source expression by its source_system."""
     out = None
-    specs = {s.source_system: s for s in MEMBER_FEEDS}
-    for source, spec in specs.items():
-        part = df.where(F.col("source_system") == source)
-        part = build(part, spec, F.col(column))
-        out = part if out is None else out.unionByName(part)
+    for source, expr in per_source.items():
+        cond = F.col("source_system") == source
+        out = F.when(cond, expr) if out is None else out.when(cond, expr)
     return out
 
 
@@ -120,35 +118,32 @@ def parse_birth_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct raw birth-date text per source with its parsed date and parse path."""
     L = Layers(spark, tables_dir)
     prof = _value_profile(L, "date_of_birth", "raw_text")
-
-    def build(part, spec, raw):
-        date, path = _birth_date_paths(spec, raw)
-        return part.select("source_system", "raw_text", date.alias("birth_date"), path.alias("path"), "lines")
-    return _per_source(prof, "raw_text", build)
+    parsed = {s.source_system: _birth_date_paths(s, F.col("raw_text")) for s in MEMBER_FEEDS}
+    return prof.select(
+        "source_system", "raw_text",
+        _by_source({k: v[0] for k, v in parsed.items()}).alias("birth_date"),
+        _by_source({k: v[1] for k, v in parsed.items()}).alias("path"),
+        "lines")
 
 
 def normalize_zip_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct raw ZIP text per source with its normalized ZIP and whether it is five digits."""
     L = Layers(spark, tables_dir)
     prof = _value_profile(L, "zip_code", "raw_zip")
-
-    def build(part, spec, raw):
-        zip_code = spec.conform(lambda name: raw)["zip_code"]
-        valid = F.when(zip_code.isNotNull(), zip_code.rlike(C.FIVE_DIGITS))
-        return part.select("source_system", "raw_zip", zip_code.alias("zip_code"), valid.alias("valid"), "lines")
-    return _per_source(prof, "raw_zip", build)
+    raw = F.col("raw_zip")
+    zip_code = _by_source({s.source_system: s.conform(lambda name: raw)["zip_code"] for s in MEMBER_FEEDS})
+    valid = F.when(zip_code.isNotNull(), zip_code.rlike(C.FIVE_DIGITS))
+    return prof.select("source_system", "raw_zip", zip_code.alias("zip_code"), valid.alias("valid"), "lines")
 
 
 def normalize_plan_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct raw plan value per source with its recoded plan code and whether it is known."""
     L = Layers(spark, tables_dir)
     prof = _value_profile(L, "plan_code", "raw_plan")
-
-    def build(part, spec, raw):
-        code = spec.conform(lambda name: raw)["plan_code"]
-        known = F.when(code.isNotNull(), code.isin(C.KNOWN_PLAN_CODES))
-        return part.select("source_system", "raw_plan", code.alias("plan_code"), known.alias("known"), "lines")
-    return _per_source(prof, "raw_plan", build)
+    raw = F.col("raw_plan")
+    code = _by_source({s.source_system: s.conform(lambda name: raw)["plan_code"] for s in MEMBER_FEEDS})
+    known = F.when(code.isNotNull(), code.isin(C.KNOWN_PLAN_CODES))
+    return prof.select("source_system", "raw_plan", code.alias("plan_code"), known.alias("known"), "lines")
 
 
 # -- JSON payloads --------------------------------------------------------------------------------

@@ -231,14 +231,16 @@ def recover_negative_epochs(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("_hit", F.lit(False)).alias("key_exists"))
 
 
-def approx_distinct_members(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct match keys in one pass, and the exact staged row count.
+def approx_distinct_members(spark: SparkSession, tables_dir: str, lg_config_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of distinct match keys in one pass, and the exact staged row count.
 
-    A relative standard deviation of 0.5% puts a 2% error four deviations away.
+    A mergeable HLL sketch with 2^16 buckets (64 KB per partial aggregate) has a
+    relative standard error of about 1.04 / 256 = 0.41%, which puts a 2% error
+    about five deviations away, whatever the row order or partitioning.
     """
     L = Layers(spark, tables_dir)
     return L.staged.agg(
-        F.approx_count_distinct("match_key", rsd).cast("double").alias("estimated_keys"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("match_key", lg_config_k)).cast("double").alias("estimated_keys"),
         F.count(F.lit(1)).alias("staged_rows"))
 
 
