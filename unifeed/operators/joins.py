@@ -19,6 +19,15 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     return big.join(small, on, how)
 
 
+def rows_with_keys(big: DataFrame, keys: DataFrame, on: list[str], limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Rows of ``big`` whose key occurs in ``keys``: a semi-join that broadcasts the keys when few.
+
+    Used where a step touches a few keys of a large stored table, so the stored
+    table is scanned but not shuffled.
+    """
+    return join_small(big, keys.select(*on).distinct(), on, "left_semi", limit)
+
+
 # Rows per task aimed at when a hot key's rows are split across tasks.
 ROWS_PER_SPLIT = 1_000_000
 # At most this many keys are treated as hot (their split counts travel in the plan as a literal map).

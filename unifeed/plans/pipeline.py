@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from unifeed.operators.conform import conform_lines, union_feeds
 from unifeed.operators.contracts import contract_report, require
 from unifeed.operators.ids import number_rows
+from unifeed.operators.joins import join_small, rows_with_keys
 from unifeed.operators.staging import stage
 from unifeed.operators.store import (CHANGES, GOLDEN, GOLDEN_SCHEMA, LINEAGE, RAW, STAGED, Snapshot,
                                      TableStore)
@@ -65,12 +66,14 @@ def raw_candidates(rows: dict[str, DataFrame], feeds) -> DataFrame:
 
 
 def land(store: TableStore, snap: Snapshot | None, version: int, rows: dict[str, DataFrame],
-         feeds, run_ts: datetime) -> tuple[dict[str, int], dict[str, int]]:
+         feeds, run_ts: datetime, delivery_ids: list[str] | None = None) -> tuple[dict[str, int], dict[str, int]]:
     """Land every line once, keyed by (source_system, delivery_id, line_no).
 
-    An identity already stored is skipped whatever its content. Returns lines
-    read and lines newly landed per source, both observed during the single
-    write job.
+    An identity already stored is skipped whatever its content. When the input
+    is known to hold only some deliveries, only stored identities of those
+    deliveries are compared (a pushed-down filter on the stored table). Returns
+    lines read and lines newly landed per source, both observed during the
+    single write job.
     """
     sources = [spec.source_system for spec in feeds]
     read_obs = Observation("lines_read")
@@ -81,6 +84,8 @@ def land(store: TableStore, snap: Snapshot | None, version: int, rows: dict[str,
     new = candidates.dropDuplicates(ident)
     if snap is not None:
         stored = store.read(RAW, snap).select(*ident)
+        if delivery_ids is not None:
+            stored = stored.where(F.col("delivery_id").isin(delivery_ids))
         new = new.join(stored, ident, "left_anti")
     new = new.withColumn("ingested_at", timestamp_literal(run_ts)).observe(landed_obs, *per_source)
     store.write(RAW, new, version)
@@ -107,18 +112,18 @@ def upsert_golden(old: DataFrame | None, computed: DataFrame, run_ts: datetime,
     if old is None:
         return number_rows(computed, ["match_key"], "golden_id", 1).select(*cols)
     start = _max_id(old, "golden_id") + 1
-    o = old.select(*cols).withColumn("_old", F.lit(True))
+    o = old.select(*cols)
     n = computed.select(*[c for c in cols if c != "golden_id"]).withColumn("_new", F.lit(True))
     renamed_n = n.select(*[F.col(c).alias(f"n_{c}") for c in n.columns])
-    joined = o.join(renamed_n, o["match_key"] == renamed_n["n_match_key"], "full_outer")
-    stored = joined.where(F.col("_old"))
-    updated = stored.select(*[
+    # Stored keys take the recomputed values of the update columns; the recomputed side holds only
+    # the keys a step touched, so it is broadcast when small and the stored table is not shuffled.
+    joined = join_small(o, renamed_n, o["match_key"] == renamed_n["n_match_key"], "left")
+    updated = joined.select(*[
         (F.when(F.col("n__new"), F.col(f"n_{c}")).otherwise(F.col(c)) if c in update_columns else F.col(c)).alias(c)
         for c in cols
     ])
-    fresh = joined.where(F.col("_old").isNull()).select(
-        *[F.col(f"n_{c}").alias(c) for c in cols if c != "golden_id"]
-    )
+    stored_keys = rows_with_keys(o.select("match_key"), computed, ["match_key"])
+    fresh = computed.join(stored_keys, "match_key", "left_anti").select(*[c for c in cols if c != "golden_id"])
     inserted = number_rows(fresh, ["match_key"], "golden_id", start).select(*cols)
     return updated.unionByName(inserted)
 
@@ -158,15 +163,15 @@ def apply_step(store: TableStore, tables: Tables, run_ts: datetime, refresh: boo
     version = snap.version + 1
     prior = None if refresh else snap
     rows = feed_rows(tables, feeds, delivery_ids)
-    read, landed = land(store, prior, version, rows, feeds, run_ts)
+    read, landed = land(store, prior, version, rows, feeds, run_ts, delivery_ids)
 
     conformed = union_feeds([conform_lines(rows[s.source_system], s) for s in feeds])
     candidates = stage(conformed, tables.deliveries(), timestamp_literal(run_ts))
     if prior is not None:
         stored_staged = store.read(STAGED, prior)
-        candidates = candidates.join(
-            stored_staged.select("source_system", "source_member_id"),
-            ["source_system", "source_member_id"], "left_anti")
+        ids = ["source_system", "source_member_id"]
+        known = rows_with_keys(stored_staged.select(*ids), candidates, ids)
+        candidates = candidates.join(known, ids, "left_anti")
         start = _max_id(stored_staged, "staged_id") + 1
     else:
         stored_staged = None
@@ -177,8 +182,7 @@ def apply_step(store: TableStore, tables: Tables, run_ts: datetime, refresh: boo
     old_golden = None if prior is None or prior.version == 0 else store.read(GOLDEN, prior)
     if old_golden is not None:
         # Only keys that gained staged rows can change; the others keep their stored values.
-        touched = new_staged.select("match_key").distinct()
-        scope = staged_all.join(touched, "match_key", "left_semi")
+        scope = rows_with_keys(staged_all, new_staged, ["match_key"])
     else:
         scope = staged_all
     computed = golden_rows(scope, priorities)
