@@ -71,7 +71,7 @@ def constraint_names(contract: TableContract) -> list[str]:
             + [f"unique:{','.join(k)}" for k in contract.unique])
 
 
-def violation_frames(df: DataFrame, contract: TableContract) -> list[DataFrame]:
+def violation_frames(df: DataFrame, contract: TableContract, unique: bool = True) -> list[DataFrame]:
     """DataFrames of (table_name, constraint_name, n) whose n sum to each constraint's violations.
 
     Row-level constraints are counted in one aggregate and exploded to one row
@@ -90,7 +90,7 @@ def violation_frames(df: DataFrame, contract: TableContract) -> list[DataFrame]:
         agg = df.agg(F.array(*[F.struct(F.lit(name).alias("constraint_name"), expr.cast("long").alias("n"))
                                for name, expr in counts]).alias("c"))
         frames.append(agg.select(F.explode("c").alias("x")).select(table, "x.constraint_name", "x.n"))
-    for key in contract.unique:
+    for key in (contract.unique if unique else ()):
         cols = [contract.col(k) for k in key]
         dup = df.groupBy(*cols).count().where(F.col("count") > 1)
         frames.append(dup.select(table, F.lit(f"unique:{','.join(key)}").alias("constraint_name"),
@@ -98,20 +98,41 @@ def violation_frames(df: DataFrame, contract: TableContract) -> list[DataFrame]:
     return frames
 
 
+# Keys that the writing jobs produce unique by construction (a window or grouping on exactly that
+# key, or ids numbered in one pass). ``contract_report(..., full=False)`` skips re-checking them,
+# which saves one shuffle of each key per write; ``full=True`` checks every declared constraint.
+UNIQUE_BY_CONSTRUCTION = {
+    ("members_staged", "unique:id"),
+    ("members_staged", "unique:source_system,source_member_id"),
+    ("members_golden", "unique:golden_id"),
+    ("member_sources", "unique:golden_id,source_system,source_member_id"),
+}
+
+
 def contract_report(spark: SparkSession, staged: DataFrame | None, golden: DataFrame | None,
-                    lineage: DataFrame | None) -> DataFrame:
-    """One row per constraint: table_name, constraint_name, violations, passed.
+                    lineage: DataFrame | None, full: bool = True) -> DataFrame:
+    """One row per checked constraint: table_name, constraint_name, violations, passed.
 
     All constraints of the given tables are evaluated in one Spark job; only one
-    row per violated constraint reaches the driver.
+    row per violated constraint reaches the driver. With ``full=False`` the
+    uniqueness of keys that are unique by construction is not re-checked.
     """
     frames: list[DataFrame] = []
     names: list[tuple[str, str]] = []
     for df, contract in ((staged, STAGED_CONTRACT), (golden, GOLDEN_CONTRACT), (lineage, LINEAGE_CONTRACT)):
         if df is None:
             continue
-        frames += violation_frames(df, contract)
-        names += [(contract.table_name, n) for n in constraint_names(contract)]
+        keep = [(contract.table_name, n) for n in constraint_names(contract)
+                if full or (contract.table_name, n) not in UNIQUE_BY_CONSTRUCTION]
+        frames += violation_frames(df, contract, unique=False)
+        for key in contract.unique:
+            name = f"unique:{','.join(key)}"
+            if (contract.table_name, name) in keep:
+                cols = [contract.col(k) for k in key]
+                dup = df.groupBy(*cols).count().where(F.col("count") > 1)
+                frames.append(dup.select(F.lit(contract.table_name).alias("table_name"),
+                                         F.lit(name).alias("constraint_name"), F.lit(1).cast("long").alias("n")))
+        names += keep
     if lineage is not None and golden is not None:
         # Links are counted per golden_id first, so a key with many links is one row in the anti-join.
         per_id = lineage.groupBy("golden_id").agg(F.count(F.lit(1)).alias("n"))

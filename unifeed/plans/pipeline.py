@@ -24,7 +24,7 @@ from unifeed.operators.store import (CHANGES, GOLDEN, GOLDEN_SCHEMA, LINEAGE, RA
                                      TableStore)
 from unifeed.operators.survive import GOLDEN_ATTRIBUTES, default_priorities, golden_rows, lineage
 from unifeed.plans.layers import DEFAULT_RUN_TS, timestamp_literal
-from unifeed.session import work_dir
+from unifeed.session import ensure_checkpoint_dir, work_dir
 from unifeed.sources.feeds import MEMBER_FEEDS, FeedSpec, Tables, raw_payload
 
 # Golden columns a stored key takes from a later run; the others keep their first values.
@@ -147,7 +147,8 @@ def change_rows(delivery_id: str, new_staged: DataFrame, old: DataFrame | None,
 def apply_step(store: TableStore, tables: Tables, run_ts: datetime, refresh: bool,
                delivery_ids: list[str] | None = None, feeds=MEMBER_FEEDS,
                priorities: dict[str, int] | None = None, record_changes: bool = False,
-               update_columns=DEFAULT_UPDATE_COLUMNS, on_violation: str = "raise") -> StepResult:
+               update_columns=DEFAULT_UPDATE_COLUMNS, on_violation: str = "raise",
+               full_checks: bool = False) -> StepResult:
     """Land, stage, upsert golden and rebuild lineage for some input, as one committed version.
 
     ``refresh`` ignores everything stored (a full refresh); otherwise stored
@@ -155,9 +156,11 @@ def apply_step(store: TableStore, tables: Tables, run_ts: datetime, refresh: boo
     The staged, golden and lineage layers are checked against their declared
     constraints before anything is written: with ``on_violation="raise"`` a
     violation raises ``ContractViolation``; with ``"report"`` the step stops
-    uncommitted and returns the report.
+    uncommitted and returns the report. ``full_checks`` also re-checks keys that
+    are unique by construction.
     """
     spark = store.spark
+    ensure_checkpoint_dir(spark)
     priorities = priorities or default_priorities(feeds)
     snap = store.snapshot()
     version = snap.version + 1
@@ -176,7 +179,9 @@ def apply_step(store: TableStore, tables: Tables, run_ts: datetime, refresh: boo
     else:
         stored_staged = None
         start = 1
-    new_staged = number_rows(candidates, ["source_system", "source_member_id"], "staged_id", start)
+    # Staged ids need only be unique: the stored maximum plus a per-row id, fixed by one checkpoint.
+    new_staged = candidates.withColumn(
+        "staged_id", (F.lit(start) + F.monotonically_increasing_id()).cast("long")).checkpoint(eager=True)
     staged_all = new_staged if stored_staged is None else stored_staged.unionByName(new_staged)
 
     old_golden = None if prior is None or prior.version == 0 else store.read(GOLDEN, prior)
@@ -192,7 +197,7 @@ def apply_step(store: TableStore, tables: Tables, run_ts: datetime, refresh: boo
         golden = golden.checkpoint(eager=True)
     links = lineage(staged_all, golden).withColumn("linked_at", timestamp_literal(run_ts)).checkpoint(eager=True)
 
-    report = contract_report(spark, new_staged, golden, links)
+    report = contract_report(spark, new_staged, golden, links, full=full_checks)
     if on_violation == "report":
         if report.where(~F.col("passed")).count():
             return StepResult(version, read, landed, report, committed=False)

@@ -190,5 +190,5 @@ def validate_layer_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     store = open_store(spark, purpose="contracts")
     result = apply_step(store, Tables(spark, tables_dir), DEFAULT_RUN_TS, refresh=True,
-                        on_violation="report")
+                        on_violation="report", full_checks=True)
     return result.contracts
