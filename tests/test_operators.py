@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from unifeed.operators.ids import number_rows
@@ -29,7 +31,8 @@ def test_number_rows_dense_and_ordered(spark):
     assert got == want
 
 
-def test_fuzzy_pairs_match_brute_force(spark):
+@pytest.mark.parametrize("direct_limit", [1, 64])
+def test_fuzzy_pairs_match_brute_force(spark, direct_limit):
     import datetime as dt
     d1, d2 = dt.date(1980, 1, 1), dt.date(1990, 5, 5)
     names = ["Smith", "Smyth", "Smithe", "Smit", "Jones", "Jonas", "O'Brien", "Obrien", "Li", "Lu", "L", "Zoë", "Zoe",
@@ -44,7 +47,7 @@ def test_fuzzy_pairs_match_brute_force(spark):
                 rows.append((key, n, d, ssn, f"F{i}"))
     golden = spark.createDataFrame(rows, "match_key string, last_name string, date_of_birth date, ssn_last4 string, "
                                          "first_name string")
-    got = {(r["key_a"], r["key_b"]): r["distance"] for r in fuzzy_pairs(golden, 2).collect()}
+    got = {(r["key_a"], r["key_b"]): r["distance"] for r in fuzzy_pairs(golden, 2, direct_limit).collect()}
     want = {}
     for a, b in itertools.combinations(rows, 2):
         if a[0] == b[0] or a[2] != b[2]:

@@ -2,14 +2,14 @@
 
 Candidate pairs share a birth date, have compatible SSNs (equal, or missing on
 at least one side) and lower-cased surnames within Levenshtein distance
-``max_distance``. Pairs are found without comparing every pair of a birth date:
-two strings within edit distance k always share a string obtained by deleting
-at most k characters from each (a substitution costs one deletion on each
-side), so every key is expanded to its deletion variants and keys meet in an
-equi-join on (birth date, variant[, SSN]). Each candidate is then verified with
-Spark's ``levenshtein`` (exact, code points). Keys with an SSN meet only keys
-with the same SSN or none, which keeps common surnames from pairing across
-unrelated people.
+``max_distance``. Pairs are found without comparing every pair of a birth date.
+Keys with equal SSNs and birth dates form tiny groups and are paired directly
+(a group above a size limit is treated like the next case). Otherwise keys
+meet through surname deletion variants: two strings within edit distance k
+always share a string obtained by deleting at most k characters from each (a
+substitution costs one deletion on each side), so an equi-join on (birth
+date, variant) finds every candidate. Each candidate is then verified with
+Spark's ``levenshtein`` (exact, code points).
 
 Clusters are connected components of the pair graph, found by iterated
 min-label propagation over the edge list; each round is a join and an
@@ -18,9 +18,10 @@ aggregate, checkpointed so the lineage stays short.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from unifeed.operators.joins import rows_with_keys
 from unifeed.plans.layers import Layers
 from unifeed.session import ensure_checkpoint_dir
 
@@ -45,23 +46,58 @@ def deletion_variants(s: Column, k: int) -> Column:
     return F.array_distinct(variants)
 
 
-def fuzzy_pairs(golden: DataFrame, max_distance: int = 2) -> DataFrame:
-    """Unordered pairs of golden keys (key_a < key_b) that are likely one person, with their distance."""
+# (birth date, SSN) groups up to this many keys are paired directly; larger ones go through variants.
+DIRECT_GROUP_LIMIT = 64
+
+
+def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
+    return df.select(*[F.col(c).alias(f"{prefix}{c}") for c in df.columns])
+
+
+def _variant_pairs(a: DataFrame, b: DataFrame, on_ssn: bool, max_distance: int) -> DataFrame:
+    """Candidate pairs meeting on (birth date, deletion variant[, SSN]).
+
+    Both sides grow with the data (tens of variants per key), and the planner's
+    size estimate after explode is far too low to be trusted for a broadcast, so
+    the join is pinned to a shuffle join.
+    """
+    def expand(df: DataFrame, prefix: str) -> DataFrame:
+        x = df.select("*", F.explode(deletion_variants(F.col("surname"), max_distance)).alias("variant"))
+        return _prefixed(x, prefix).hint("shuffle_merge")
+    left, right = expand(a, "a_"), expand(b, "b_")
+    cond = (F.col("a_date_of_birth") == F.col("b_date_of_birth")) & (F.col("a_variant") == F.col("b_variant"))
+    if on_ssn:
+        cond = cond & (F.col("a_ssn_last4") == F.col("b_ssn_last4"))
+    return left.join(right, cond).drop("a_variant", "b_variant")
+
+
+def fuzzy_pairs(golden: DataFrame, max_distance: int = 2, direct_limit: int = DIRECT_GROUP_LIMIT) -> DataFrame:
+    """Unordered pairs of golden keys (key_a < key_b) that are likely one person, with their distance.
+
+    * Both SSNs present: they must be equal. Keys of a (birth date, SSN) group
+      of at most ``direct_limit`` keys are paired directly; a larger group (a
+      hot placeholder SSN, say) is paired through surname deletion variants so
+      that no group emits all its pairs.
+    * An SSN missing on one side: SSN-less keys meet every key of their birth
+      date through deletion variants; the other side is first cut to birth
+      dates that have SSN-less keys.
+    Every candidate is verified with Spark's ``levenshtein``.
+    """
     g = golden.select("match_key", "date_of_birth", "ssn_last4", "first_name",
                       F.lower("last_name").alias("surname"))
-    expanded = g.select("*", F.explode(deletion_variants(F.col("surname"), max_distance)).alias("variant"))
-    # Both sides grow with the data (tens of variants per key), and the planner's size estimate after
-    # explode is far too low to be trusted for a broadcast: keep these joins shuffled.
-    left = expanded.select(*[F.col(c).alias(f"a_{c}") for c in expanded.columns]).hint("shuffle_merge")
-    right = expanded.select(*[F.col(c).alias(f"b_{c}") for c in expanded.columns]).hint("shuffle_merge")
-    same_block = (F.col("a_date_of_birth") == F.col("b_date_of_birth")) & (F.col("a_variant") == F.col("b_variant"))
-    # Both SSNs present: they must be equal, so the SSN joins the key.
-    both = left.where(F.col("a_ssn_last4").isNotNull()).join(
-        right.where(F.col("b_ssn_last4").isNotNull()),
-        same_block & (F.col("a_ssn_last4") == F.col("b_ssn_last4")))
-    # At least one SSN missing: the keys without one meet every key of their block.
-    missing = left.where(F.col("a_ssn_last4").isNull()).join(right, same_block)
-    cand = both.unionByName(missing).where(F.col("a_match_key") != F.col("b_match_key"))
+    with_ssn = g.where(F.col("ssn_last4").isNotNull())
+    group = Window.partitionBy("date_of_birth", "ssn_last4")
+    sized = with_ssn.withColumn("_group", F.count(F.lit(1)).over(group))
+    small = sized.where(F.col("_group") <= direct_limit).drop("_group")
+    large = sized.where(F.col("_group") > direct_limit).drop("_group")
+    direct = _prefixed(small, "a_").join(
+        _prefixed(small, "b_"),
+        (F.col("a_date_of_birth") == F.col("b_date_of_birth")) & (F.col("a_ssn_last4") == F.col("b_ssn_last4")))
+    via_variants = _variant_pairs(large, large, on_ssn=True, max_distance=max_distance)
+    without = g.where(F.col("ssn_last4").isNull())
+    partners = rows_with_keys(g, without, ["date_of_birth"])
+    missing = _variant_pairs(without, partners, on_ssn=False, max_distance=max_distance)
+    cand = direct.unionByName(via_variants).unionByName(missing).where(F.col("a_match_key") != F.col("b_match_key"))
     lo = F.least("a_match_key", "b_match_key")
     a_first = F.col("a_match_key") == lo
     pairs = cand.select(
