@@ -70,3 +70,27 @@ def read_deliveries(spark: SparkSession, files: dict[str, str], spec: FeedSpec)
     if spec.is_json:
         return read_json_deliveries(spark, files, spec)
     return read_csv_deliveries(spark, files, spec)
+
+
+class DeliveredFiles:
+    """Feed lines read from delivered files, usable wherever a ``Tables`` folder is.
+
+    ``files`` maps a feed's table name to {delivery_id: path}; ``manifest`` is
+    the delivery manifest as a DataFrame (one row per delivered file).
+    """
+
+    def __init__(self, spark: SparkSession, manifest: DataFrame, files: dict[str, dict[str, str]]):
+        self.spark = spark
+        self.manifest = manifest
+        self.files = files
+
+    def feed(self, spec: FeedSpec) -> DataFrame:
+        paths = self.files.get(spec.table, {})
+        if not paths:
+            fields = [spec.payload_column] if spec.is_json else list(spec.fields)
+            schema = ", ".join(["delivery_id string", f"{spec.line_column} bigint", *[f"`{f}` string" for f in fields]])
+            return self.spark.createDataFrame([], schema)
+        return read_deliveries(self.spark, paths, spec)
+
+    def deliveries(self) -> DataFrame:
+        return self.manifest
