@@ -52,7 +52,8 @@ def title_case(c) -> Column:
     A word starts after any character that is not a letter or digit, so
     ``o'BRIEN`` becomes ``O'Brien`` and ``smith-JONES`` becomes ``Smith-Jones``.
     Plain ASCII names take Spark's ``initcap`` (code-generated); others are split
-    at word breaks and each piece is capitalised.
+    at word breaks and each piece is capitalised. Case mapping is Spark's Unicode
+    mapping, so a letter whose capital form is two letters (the sharp s) expands.
     """
     c = _col(c)
     pieces = F.split(c, _WORD_BREAK)
@@ -108,12 +109,6 @@ def parse_date_strict(c) -> Column:
     )
 
 
-def epoch_seconds_to_date(secs: Column) -> Column:
-    """UTC calendar date of a count of seconds since 1970-01-01, independent of session zone."""
-    days = F.floor(secs / F.lit(SECONDS_PER_DAY))
-    return F.date_from_unix_date(days.cast("int"))
-
-
 def _checked_epoch(text: Column) -> Column:
     secs = text.try_cast("bigint")
     days = F.floor(secs / F.lit(SECONDS_PER_DAY)).try_cast("int")

@@ -22,10 +22,10 @@ from unifeed.operators.joins import join_small, rows_with_keys
 from unifeed.operators.staging import stage
 from unifeed.operators.store import (CHANGES, GOLDEN, GOLDEN_SCHEMA, LINEAGE, RAW, STAGED, Snapshot,
                                      TableStore)
-from unifeed.operators.survive import GOLDEN_ATTRIBUTES, default_priorities, golden_rows, lineage
+from unifeed.operators.survive import default_priorities, golden_rows, lineage
 from unifeed.plans.layers import DEFAULT_RUN_TS, timestamp_literal
 from unifeed.session import ensure_checkpoint_dir, work_dir
-from unifeed.sources.feeds import MEMBER_FEEDS, FeedSpec, Tables, raw_payload
+from unifeed.sources.feeds import MEMBER_FEEDS, Tables, raw_payload
 
 # Golden columns a stored key takes from a later run; the others keep their first values.
 DEFAULT_UPDATE_COLUMNS = ("first_name", "last_name", "source_count", "last_seen")
@@ -289,11 +289,3 @@ def reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full refresh with layer counts and the reduction ratio."""
     store = open_store(spark, purpose="reconcile")
     return reconcile_into(store, Tables(spark, tables_dir))
-
-
-def golden_attributes() -> list[str]:
-    return list(GOLDEN_ATTRIBUTES)
-
-
-def feed_specs() -> tuple[FeedSpec, ...]:
-    return MEMBER_FEEDS

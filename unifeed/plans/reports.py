@@ -19,10 +19,6 @@ from unifeed.sources.feeds import API, distinct_lines
 PLACEHOLDER_KEY = "unknown|1900-01-01|unknown"
 
 
-def _scalar(df: DataFrame) -> int:
-    return int(df.first()[0] or 0)
-
-
 def _links(layers: Layers) -> DataFrame:
     """Lineage links without ids: each staged row joined to its golden row's key."""
     return layers.staged.select("match_key", "source_system").join(

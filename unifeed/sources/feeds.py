@@ -168,13 +168,6 @@ DELIVERIES_TABLE = "deliveries"
 DQ_LOG_TABLE = "dq_log"
 
 
-def feed_by_source(feeds, source_system: str) -> FeedSpec:
-    for spec in feeds:
-        if spec.source_system == source_system:
-            return spec
-    raise KeyError(source_system)
-
-
 class Tables:
     """A folder of Parquet tables, one ``<name>.parquet`` per table."""
 
