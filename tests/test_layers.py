@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 import oracle
@@ -100,3 +102,18 @@ def test_hot_keys_and_sketches(spark, sf01):
     for k, s in approx.items():
         assert true[k] >= 0.009 and abs(s - true[k]) <= 0.001
     assert "unknown|1900-01-01|unknown" in approx
+
+
+def test_restaging_from_raw_reproduces_golden(spark, sf001, capsys):
+    from unifeed.sources.feeds import Tables
+    tables = Tables(spark, sf001)
+    store = pipeline.open_store(spark, purpose="test-bronze")
+    pipeline.reconcile_into(store, tables)
+    first = oracle.rows_of_spark(store.read(pipeline.GOLDEN).drop("created_at"))
+    again = pipeline.open_store(spark, purpose="test-bronze-again")
+    pipeline.reconcile_into(again, pipeline.StoredRaw(store, tables.deliveries()))
+    assert oracle.rows_of_spark(again.read(pipeline.GOLDEN).drop("created_at")) == first
+    capsys.readouterr()
+    pipeline.StoredRaw(store, tables.deliveries()).feed(pipeline.MEMBER_FEEDS[0]).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: \[[^\]]*source_syste", plan), plan

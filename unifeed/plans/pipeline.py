@@ -25,7 +25,7 @@ from unifeed.operators.store import (CHANGES, GOLDEN, GOLDEN_SCHEMA, LINEAGE, RA
 from unifeed.operators.survive import default_priorities, golden_rows, lineage
 from unifeed.plans.layers import DEFAULT_RUN_TS, timestamp_literal
 from unifeed.session import ensure_checkpoint_dir, work_dir
-from unifeed.sources.feeds import MEMBER_FEEDS, Tables, raw_payload
+from unifeed.sources.feeds import MEMBER_FEEDS, Tables, feed_rows_from_raw, raw_payload
 
 # Golden columns a stored key takes from a later run; the others keep their first values.
 DEFAULT_UPDATE_COLUMNS = ("first_name", "last_name", "source_count", "last_seen")
@@ -215,6 +215,23 @@ def apply_step(store: TableStore, tables: Tables, run_ts: datetime, refresh: boo
     return StepResult(version, read, landed, report)
 
 
+class StoredRaw:
+    """The committed raw table of a store as a feed source, so layers can be rebuilt from bronze.
+
+    Usable wherever a ``Tables`` folder is; the delivery manifest is passed in.
+    """
+
+    def __init__(self, store: TableStore, deliveries: DataFrame):
+        self.raw = store.read(RAW)
+        self._deliveries = deliveries
+
+    def feed(self, spec) -> DataFrame:
+        return feed_rows_from_raw(self.raw, spec)
+
+    def deliveries(self) -> DataFrame:
+        return self._deliveries
+
+
 def open_store(spark: SparkSession, root: str | None = None, purpose: str = "store") -> TableStore:
     store = TableStore(spark, root or work_dir(spark, purpose))
     return store if root else store.create()

@@ -243,3 +243,18 @@ def json_object_guard(spec: FeedSpec) -> Column:
         not_object,
         F.raise_error(F.concat(F.lit("payload is not one JSON object: "), F.col("delivery_id"))),
     ).otherwise(F.lit(True))
+
+
+def feed_rows_from_raw(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Stored raw records of one source turned back into rows shaped like its feed table.
+
+    CSV payloads are JSON objects of the feed's fields (parsed with one
+    ``json_tuple``); JSON payloads are the delivered text. Filtering on
+    ``source_system`` first lets a raw table partitioned by source read only
+    that source's files.
+    """
+    rows = raw.where(F.col("source_system") == spec.source_system)
+    ident = [F.col("delivery_id"), F.col("line_no").cast("long").alias(spec.line_column)]
+    if spec.is_json:
+        return rows.select(*ident, F.col("raw_payload").alias(spec.payload_column))
+    return rows.select(*ident, F.json_tuple("raw_payload", *spec.fields).alias(*spec.fields))
