@@ -41,21 +41,24 @@ def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def entity_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged rows, exact distinct match keys and golden rows (which must be equal to the keys)."""
+    """Staged rows, exact distinct match keys and golden rows (which must be equal to the keys).
+
+    Staged and golden keys are stacked and counted in one aggregate.
+    """
     L = Layers(spark, tables_dir)
-    staged = L.staged.agg(F.count(F.lit(1)).alias("staged_rows"),
-                          F.count_distinct("match_key").alias("distinct_keys"))
-    gold = L.golden.agg(F.count(F.lit(1)).alias("gold_rows"))
-    # Both sides are global aggregates of exactly one row.
-    return staged.crossJoin(gold)
+    both = L.staged.select("match_key", F.lit(True).alias("_staged")).unionByName(
+        L.golden.select("match_key", F.lit(False).alias("_staged")))
+    return both.agg(
+        F.count_if("_staged").alias("staged_rows"),
+        F.count_distinct(F.when(F.col("_staged"), F.col("match_key"))).alias("distinct_keys"),
+        F.count_if(~F.col("_staged")).alias("gold_rows"))
 
 
 def reduction_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records per golden record, rounded half up to 2 decimals (NULL with no golden rows)."""
     L = Layers(spark, tables_dir)
-    bronze = L.raw.agg(F.count(F.lit(1)).alias("bronze_rows"))
-    gold = L.golden.agg(F.count(F.lit(1)).alias("gold_rows"))
-    out = bronze.crossJoin(gold)
+    both = L.raw.select(F.lit(True).alias("_raw")).unionByName(L.golden.select(F.lit(False).alias("_raw")))
+    out = both.agg(F.count_if("_raw").alias("bronze_rows"), F.count_if(~F.col("_raw")).alias("gold_rows"))
     ratio = F.when(F.col("gold_rows") > 0,
                    F.round(F.col("bronze_rows").cast("decimal(38,6)") / F.col("gold_rows"), 2))
     return out.withColumn("ratio", ratio.cast("double"))
@@ -99,18 +102,22 @@ def trace_lineage(spark: SparkSession, tables_dir: str, key: str = PLACEHOLDER_K
     """The staged records behind one golden member, marking the winner.
 
     The golden id of one key is its rank among the distinct keys, so it is
-    found with one count of smaller keys instead of numbering every key.
+    found with one aggregate (a count of smaller keys) instead of numbering
+    every key; that one row is read as scalars.
     """
     L = Layers(spark, tables_dir)
-    rows = L.staged.where(F.col("match_key") == key)
-    gold = L.golden.where(F.col("match_key") == key)
-    rank = L.golden.where(F.col("match_key") < key).agg(F.count(F.lit(1)).alias("_below"))
-    gold = gold.crossJoin(rank).withColumn("golden_id", F.col("_below") + 1)
-    out = rows.join(gold.select("match_key", "golden_id", "winner_source", "winner_member_id"), "match_key")
-    return out.select(
-        "golden_id", "source_system", "source_member_id", "first_name", "zip_code", "delivery_id", "line_no",
-        ((F.col("source_system") == F.col("winner_source"))
-         & (F.col("source_member_id") == F.col("winner_member_id"))).alias("is_winner"),
+    found = F.col("match_key") == key
+    gold = L.golden.agg(
+        (F.count_if(F.col("match_key") < key) + 1).alias("golden_id"),
+        F.max(F.when(found, F.col("winner_source"))).alias("winner_source"),
+        F.max(F.when(found, F.col("winner_member_id"))).alias("winner_member_id"),
+    ).first()
+    rows = L.staged.where(found)
+    is_winner = (F.col("source_system") == F.lit(gold["winner_source"])) & (
+        F.col("source_member_id") == F.lit(gold["winner_member_id"]))
+    return rows.select(
+        F.lit(gold["golden_id"]).cast("long").alias("golden_id"), "source_system", "source_member_id",
+        "first_name", "zip_code", "delivery_id", "line_no", F.coalesce(is_winner, F.lit(False)).alias("is_winner"),
     ).orderBy("source_system", "source_member_id")
 
 
@@ -143,14 +150,18 @@ def golden_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hot_match_keys(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    """The n match keys with the most staged rows, with their share of all staged rows."""
+    """The n match keys with the most staged rows, with their share of all staged rows.
+
+    The top n come from a bounded per-partition heap (``orderBy().limit(n)``);
+    the total is one scalar.
+    """
     L = Layers(spark, tables_dir)
     per_key = L.staged.groupBy("match_key").agg(F.count(F.lit(1)).alias("rows"))
-    total = L.staged.agg(F.count(F.lit(1)).alias("_total"))
+    total = L.staged.count()
     top = per_key.orderBy(F.desc("rows"), "match_key").limit(n)
+    # The window numbers the n selected rows only.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("rows"), "match_key")).cast("long"))
-    return ranked.crossJoin(total).select(
-        "rank", "match_key", "rows", (F.col("rows") / F.col("_total")).alias("share"))
+    return ranked.select("rank", "match_key", "rows", (F.col("rows") / F.lit(float(max(total, 1)))).alias("share"))
 
 
 def attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
