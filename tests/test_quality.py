@@ -116,3 +116,18 @@ def test_sample_is_capped_and_counts_are_exact(spark):
     assert got["silver_zip_format"]["failed_row_count"] == 24
     assert len(json.loads(got["silver_zip_format"]["failure_sample"])) == 5
     assert got["silver_unique_source_identifiers"]["failed_row_count"] == 6
+
+
+def test_custom_rule_counts_orphan_lines_and_gates(spark, sf001):
+    from unifeed.plans.quality_suite import run_custom_rule
+    row = run_custom_rule(spark, sf001).first()
+    assert row["test_name"] == "feed_lines_in_manifest" and row["passed"] and row["failed_row_count"] == 0
+    t = clean_layers(spark)
+    # Made-up rule for the test: every staged plan code must be PPO_GOLD (NULL passes).
+    rule = Q.Rule("gold_plans_only", "format", "silver", "members_staged", "staged", ("source_system", "source_member_id"),
+                  ("staged_id",), predicate=lambda: F.col("plan_code") != "PPO_GOLD")
+    logged = run_custom_rule(spark, sf001, rule=rule, tables=t).first()
+    assert (logged["failed_row_count"], logged["passed"]) == (2, False)
+    assert run_custom_rule(spark, sf001, rule=rule, tables=t, expected=2).first()["passed"]
+    with pytest.raises(Q.DataQualityError):
+        run_custom_rule(spark, sf001, rule=rule, tables=t, raise_on_failure=True)

@@ -18,7 +18,7 @@ from unifeed.operators import quality as Q
 from unifeed.operators.store import DQ_LOG_SCHEMA, GOLDEN, LINEAGE, RAW, STAGED, AppendLog, TableStore
 from unifeed.plans.layers import DEFAULT_RUN_TS, timestamp_literal
 from unifeed.plans.pipeline import apply_step, open_store, reconcile_into
-from unifeed.sources.feeds import Tables
+from unifeed.sources.feeds import MEMBER_FEEDS, Tables
 
 AS_OF = date(2026, 1, 1)
 EARLIEST_BIRTH = date(1900, 1, 1)
@@ -160,25 +160,36 @@ def dq_violation_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_custom_rule(spark: SparkSession, tables_dir: str, rule: Q.Rule | None = None,
-                    tables: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Run one user-supplied rule over any table and log it.
-
-    With no rule given, checks that every delivery listed in the manifest has
-    a unique delivery id and a known source system, over the manifest table.
+                    tables: dict[str, DataFrame] | None = None, expected: int | None = None,
+                    raise_on_failure: bool = False) -> DataFrame:
+    """Run one user-supplied rule over any tables, log its result, and optionally fail on a mismatch.
+
+    With no rule given, checks that every delivered feed line belongs to a
+    delivery listed in the manifest (one violation per orphan line). The rule
+    passes when its violation count equals ``expected`` (the rule's own
+    expectation by default); the logged row is returned.
     """
     src = Tables(spark, tables_dir)
     if tables is None:
-        tables = {"deliveries": src.deliveries()}
+        lines = None
+        for spec in MEMBER_FEEDS:
+            part = src.feed(spec).select(F.lit(spec.source_system).alias("source_system"), "delivery_id",
+                                         F.col(spec.line_column).cast("long").alias("line_no")).distinct()
+            lines = part if lines is None else lines.unionByName(part)
+        tables = {"lines": lines, "deliveries": src.deliveries()}
     if rule is None:
         rule = Q.Rule(
-            "manifest_source_known", "referential", "landing", "deliveries", "deliveries",
-            ("delivery_id",), ("delivery_id", "source_system"),
-            predicate=lambda: ~F.coalesce(F.col("source_system").isin("source_a", "source_b", "source_c"),
-                                         F.lit(False)),
+            "feed_lines_in_manifest", "referential", "landing", "feed_lines", "lines",
+            ("source_system", "delivery_id", "line_no"), ("source_system", "delivery_id", "line_no"),
+            find=Q.references("lines", "delivery_id", "deliveries"),
         )
+    if expected is not None:
+        rule = Q.Rule(**{**rule.__dict__, "expected": expected})
     store = open_store(spark, purpose="rule")
     results = Q.run_rules(spark, [rule], tables)
     logged = log_results(dq_log(store), results, DEFAULT_RUN_TS)
+    if raise_on_failure and not results.first()["passed"]:
+        raise Q.DataQualityError(f"data-quality rule failed: {rule.name}")
     return logged
 
 
