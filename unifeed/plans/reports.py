@@ -152,16 +152,23 @@ def golden_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hot_match_keys(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The n match keys with the most staged rows, with their share of all staged rows.
 
-    The top n come from a bounded per-partition heap (``orderBy().limit(n)``);
-    the total is one scalar.
+    The top n come from a bounded per-partition heap (``orderBy().limit(n)``)
+    and the total from the same per-key counts; both are stacked into at most
+    n + 1 rows, where a window spreads the total, so everything is one job.
     """
     L = Layers(spark, tables_dir)
     per_key = L.staged.groupBy("match_key").agg(F.count(F.lit(1)).alias("rows"))
-    total = L.staged.count()
-    top = per_key.orderBy(F.desc("rows"), "match_key").limit(n)
-    # The window numbers the n selected rows only.
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("rows"), "match_key")).cast("long"))
-    return ranked.select("rank", "match_key", "rows", (F.col("rows") / F.lit(float(max(total, 1)))).alias("share"))
+    top = per_key.orderBy(F.desc("rows"), "match_key").limit(n).select(
+        "match_key", "rows", F.lit(None).cast("long").alias("_total"))
+    total = per_key.agg(F.sum("rows").cast("long").alias("_total")).select(
+        F.lit(None).cast("string").alias("match_key"), F.lit(None).cast("long").alias("rows"), "_total")
+    stacked = top.unionByName(total)
+    # Windows over the n + 1 stacked rows only.
+    everything = Window.partitionBy(F.lit(1))
+    order = Window.partitionBy(F.lit(1)).orderBy(F.desc("rows"), "match_key")
+    spread = stacked.withColumn("_all", F.max("_total").over(everything)).where(F.col("match_key").isNotNull())
+    return spread.select(F.row_number().over(order).cast("long").alias("rank"), "match_key", "rows",
+                         (F.col("rows") / F.col("_all")).alias("share"))
 
 
 def attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
