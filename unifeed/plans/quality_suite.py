@@ -147,7 +147,7 @@ def run_dq_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     store = open_store(spark, purpose="dq")
     reconcile_into(store, Tables(spark, tables_dir))
-    logged = run_suite(store, raise_on_failure=False)
+    run_suite(store, raise_on_failure=False)
     return dq_log(store).read().select(
         "test_name", "category", "schema_name", "table_name", "passed", "failed_row_count", "failure_sample")
 
