@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from unifeed.functions import cleanse as C
-from unifeed.operators.survive import GOLDEN_ATTRIBUTES, crosswalk
+from unifeed.operators.ids import number_rows
+from unifeed.operators.survive import GOLDEN_ATTRIBUTES, crosswalk, golden_rows
 from unifeed.plans.layers import Layers
+from unifeed.session import ensure_checkpoint_dir
 from unifeed.sources.feeds import API, distinct_lines
 
 PLACEHOLDER_KEY = "unknown|1900-01-01|unknown"
@@ -122,9 +124,16 @@ def trace_lineage(spark: SparkSession, tables_dir: str, key: str = PLACEHOLDER_K
 
 
 def member_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every staged record with its golden id, key and size, marking the surviving record."""
+    """Every staged record with its golden id, key and size, marking the surviving record.
+
+    The staged rows feed both the golden ids and the join back to them, so they
+    are materialized once (checkpoint) instead of being staged twice.
+    """
     L = Layers(spark, tables_dir)
-    return crosswalk(L.staged, L.golden_with_ids)
+    ensure_checkpoint_dir(spark)
+    staged = L.staged.checkpoint(eager=True)
+    golden = number_rows(golden_rows(staged, L.priorities), ["match_key"], "golden_id")
+    return crosswalk(staged, golden)
 
 
 def golden_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
