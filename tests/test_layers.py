@@ -117,3 +117,17 @@ def test_restaging_from_raw_reproduces_golden(spark, sf001, capsys):
     pipeline.StoredRaw(store, tables.deliveries()).feed(pipeline.MEMBER_FEEDS[0]).explain()
     plan = capsys.readouterr().out
     assert re.search(r"PartitionFilters: \[[^\]]*source_syste", plan), plan
+
+
+def test_fuzzy_cluster_laws(spark, sf001):
+    from unifeed.plans import matching
+    clusters = matching.fuzzy_member_clusters(spark, sf001).collect()
+    pairs = matching.fuzzy_candidate_pairs(spark, sf001).collect()
+    assert len(clusters) == Layers(spark, sf001).golden.count()
+    key = {r["match_key"]: r["cluster_key"] for r in clusters}
+    sizes: dict[str, int] = {}
+    for r in clusters:
+        sizes[r["cluster_key"]] = sizes.get(r["cluster_key"], 0) + 1
+    assert all(key[p["key_a"]] == key[p["key_b"]] for p in pairs)
+    assert all(sizes[r["cluster_key"]] == r["cluster_size"] for r in clusters)
+    assert all(r["cluster_key"] <= r["match_key"] for r in clusters)

@@ -147,7 +147,7 @@ def fuzzy_member_clusters(spark: SparkSession, tables_dir: str, max_distance: in
     """Every golden member with its cluster (smallest key of its component) and the cluster's size."""
     L = Layers(spark, tables_dir)
     golden = L.golden_with_ids
-    pairs = fuzzy_pairs(L.golden, max_distance).select(F.col("key_a").alias("src"), F.col("key_b").alias("dst"))
+    pairs = fuzzy_pairs(golden, max_distance).select(F.col("key_a").alias("src"), F.col("key_b").alias("dst"))
     paired = pairs.select(F.col("src").alias("v")).unionByName(pairs.select(F.col("dst").alias("v"))).distinct()
     labels = connected_components(paired, pairs)
     members = golden.select("match_key", "golden_id").join(
