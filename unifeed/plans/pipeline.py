@@ -148,7 +148,7 @@ def apply_step(store: TableStore, tables: Tables, run_ts: datetime, refresh: boo
                delivery_ids: list[str] | None = None, feeds=MEMBER_FEEDS,
                priorities: dict[str, int] | None = None, record_changes: bool = False,
                update_columns=DEFAULT_UPDATE_COLUMNS, on_violation: str = "raise",
-               full_checks: bool = False) -> StepResult:
+               check_all: bool = False) -> StepResult:
     """Land, stage, upsert golden and rebuild lineage for some input, as one committed version.
 
     ``refresh`` ignores everything stored (a full refresh); otherwise stored
@@ -156,7 +156,7 @@ def apply_step(store: TableStore, tables: Tables, run_ts: datetime, refresh: boo
     The staged, golden and lineage layers are checked against their declared
     constraints before anything is written: with ``on_violation="raise"`` a
     violation raises ``ContractViolation``; with ``"report"`` the step stops
-    uncommitted and returns the report. ``full_checks`` also re-checks keys that
+    uncommitted and returns the report. ``check_all`` also re-checks keys that
     are unique by construction.
     """
     spark = store.spark
@@ -197,7 +197,7 @@ def apply_step(store: TableStore, tables: Tables, run_ts: datetime, refresh: boo
         golden = golden.checkpoint(eager=True)
     links = lineage(staged_all, golden).withColumn("linked_at", timestamp_literal(run_ts)).checkpoint(eager=True)
 
-    report = contract_report(spark, new_staged, golden, links, full=full_checks)
+    report = contract_report(spark, new_staged, golden, links, full=check_all)
     if on_violation == "report":
         if report.where(~F.col("passed")).count():
             return StepResult(version, read, landed, report, committed=False)

@@ -201,5 +201,5 @@ def validate_layer_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     store = open_store(spark, purpose="contracts")
     result = apply_step(store, Tables(spark, tables_dir), DEFAULT_RUN_TS, refresh=True,
-                        on_violation="report", full_checks=True)
+                        on_violation="report", check_all=True)
     return result.contracts
