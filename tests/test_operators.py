@@ -5,12 +5,12 @@ from __future__ import annotations
 import itertools
 import random
 
-import pytest
 
 from pyspark.sql import functions as F
 
 from unifeed.operators.ids import number_rows
-from unifeed.plans.matching import connected_components, fuzzy_pairs
+from unifeed.operators.components import connected_components
+from unifeed.plans.matching import fuzzy_pairs
 
 
 def levenshtein(a: str, b: str) -> int:
@@ -31,8 +31,7 @@ def test_number_rows_dense_and_ordered(spark):
     assert got == want
 
 
-@pytest.mark.parametrize("direct_limit", [1, 64])
-def test_fuzzy_pairs_match_brute_force(spark, direct_limit):
+def test_fuzzy_pairs_match_brute_force(spark):
     import datetime as dt
     d1, d2 = dt.date(1980, 1, 1), dt.date(1990, 5, 5)
     names = ["Smith", "Smyth", "Smithe", "Smit", "Jones", "Jonas", "O'Brien", "Obrien", "Li", "Lu", "L", "Zoë", "Zoe",
@@ -47,7 +46,7 @@ def test_fuzzy_pairs_match_brute_force(spark, direct_limit):
                 rows.append((key, n, d, ssn, f"F{i}"))
     golden = spark.createDataFrame(rows, "match_key string, last_name string, date_of_birth date, ssn_last4 string, "
                                          "first_name string")
-    got = {(r["key_a"], r["key_b"]): r["distance"] for r in fuzzy_pairs(golden, 2, direct_limit).collect()}
+    got = {(r["key_a"], r["key_b"]): r["distance"] for r in fuzzy_pairs(golden, 2).collect()}
     want = {}
     for a, b in itertools.combinations(rows, 2):
         if a[0] == b[0] or a[2] != b[2]:
@@ -80,10 +79,14 @@ def test_connected_components_match_union_find(spark):
     for v in vertices:
         comp.setdefault(find(v), []).append(v)
     want = {v: min(members) for members in comp.values() for v in members}
-    vdf = spark.createDataFrame([(v,) for v in vertices], "v string")
     edf = spark.createDataFrame(edges, "src string, dst string")
-    got = {r["v"]: r["label"] for r in connected_components(vdf, edf).collect()}
-    assert got == want
+    got = {r["v"]: r["label"] for r in connected_components(edf).collect()}
+    assert got == {v: label for v, label in want.items() if len(comp[find(v)]) > 1}
+
+
+def test_a_chain_of_a_thousand_vertices_is_one_component(spark):
+    edges = spark.range(1000).selectExpr("id src", "id + 1 dst")
+    assert connected_components(edges).groupBy("label").count().collect() == [(0, 1001)]
 
 
 def test_salted_lookup_join_equals_plain_join(spark):

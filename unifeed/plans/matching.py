@@ -2,30 +2,23 @@
 
 Candidate pairs share a birth date, have compatible SSNs (equal, or missing on
 at least one side) and lower-cased surnames within Levenshtein distance
-``max_distance``. Pairs are found without comparing every pair of a birth date.
-Keys with equal SSNs and birth dates form tiny groups and are paired directly
-(a group above a size limit is treated like the next case). Otherwise keys
-meet through surname deletion variants: two strings within edit distance k
-always share a string obtained by deleting at most k characters from each (a
-substitution costs one deletion on each side), so an equi-join on (birth
-date, variant) finds every candidate. Each candidate is then verified with
-Spark's ``levenshtein`` (exact, code points).
-
-Clusters are connected components of the pair graph, found by iterated
-min-label propagation over the edge list; each round is a join and an
-aggregate, checkpointed so the lineage stays short.
+``max_distance``. Pairs are found without comparing every pair of a birth date:
+keys meet through surname deletion variants. Two strings within edit distance
+k always share a string obtained by deleting at most k characters from each (a
+substitution costs one deletion on each side), so an equi-join on (birth date,
+variant) finds every candidate. Each candidate is then verified with Spark's
+``levenshtein`` (exact, code points).
+
+Clusters are the connected components of the pair graph.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unifeed.operators.joins import rows_with_keys
+from unifeed.operators.components import connected_components
 from unifeed.plans.layers import Layers
-from unifeed.session import ensure_checkpoint_dir
-
-MAX_ROUNDS = 100
 
 
 def deletion_variants(s: Column, k: int) -> Column:
@@ -46,96 +39,55 @@ def deletion_variants(s: Column, k: int) -> Column:
     return F.array_distinct(variants)
 
 
-# (birth date, SSN) groups up to this many keys are paired directly; larger ones go through variants.
-DIRECT_GROUP_LIMIT = 64
-
-
 def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(c).alias(f"{prefix}{c}") for c in df.columns])
 
 
-def _variant_pairs(a: DataFrame, b: DataFrame, on_ssn: bool, max_distance: int) -> DataFrame:
-    """Candidate pairs meeting on (birth date, deletion variant[, SSN]).
+def _variant_pairs(a: DataFrame, b: DataFrame, group: list[str], max_distance: int) -> DataFrame:
+    """Pairs of different keys meeting on ``group`` and a surname deletion variant, within ``max_distance``.
 
     Both sides grow with the data (tens of variants per key), and the planner's
     size estimate after explode is far too low to be trusted for a broadcast, so
-    the join is pinned to a shuffle join.
+    the join is pinned to a shuffle join. The distance is checked before
+    repeated meetings of a pair are shuffled away.
     """
     def expand(df: DataFrame, prefix: str) -> DataFrame:
         x = df.select("*", F.explode(deletion_variants(F.col("surname"), max_distance)).alias("variant"))
         return _prefixed(x, prefix).hint("shuffle_merge")
-    left, right = expand(a, "a_"), expand(b, "b_")
-    cond = (F.col("a_date_of_birth") == F.col("b_date_of_birth")) & (F.col("a_variant") == F.col("b_variant"))
-    if on_ssn:
-        cond = cond & (F.col("a_ssn_last4") == F.col("b_ssn_last4"))
-    return left.join(right, cond).drop("a_variant", "b_variant")
-
-
-def fuzzy_pairs(golden: DataFrame, max_distance: int = 2, direct_limit: int = DIRECT_GROUP_LIMIT) -> DataFrame:
+    on = F.col("a_match_key") != F.col("b_match_key")
+    for c in [*group, "variant"]:
+        on = on & (F.col(f"a_{c}") == F.col(f"b_{c}"))
+    if a is b:
+        on = on & (F.col("a_match_key") < F.col("b_match_key"))
+    met = expand(a, "a_").join(expand(b, "b_"), on)
+    met = met.withColumn("distance", F.levenshtein("a_surname", "b_surname", max_distance).cast("long"))
+    ordered = F.col("a_match_key") < F.col("b_match_key")
+    pick = lambda c: (F.when(ordered, F.col(f"a_{c}")).otherwise(F.col(f"b_{c}")),
+                      F.when(ordered, F.col(f"b_{c}")).otherwise(F.col(f"a_{c}")))
+    (key_a, key_b), (name_a, name_b) = pick("match_key"), pick("first_name")
+    return met.where(F.col("distance") >= 0).select(
+        key_a.alias("key_a"), key_b.alias("key_b"), "distance",
+        name_a.alias("first_name_a"), name_b.alias("first_name_b"))
+
+
+def fuzzy_pairs(golden: DataFrame, max_distance: int = 2) -> DataFrame:
     """Unordered pairs of golden keys (key_a < key_b) that are likely one person, with their distance.
 
-    * Both SSNs present: they must be equal. Keys of a (birth date, SSN) group
-      of at most ``direct_limit`` keys are paired directly; a larger group (a
-      hot placeholder SSN, say) is paired through surname deletion variants so
-      that no group emits all its pairs.
+    * Both SSNs present: they must be equal. Keys alone with their birth date
+      and SSN can have no partner and are left out first.
     * An SSN missing on one side: SSN-less keys meet every key of their birth
-      date through deletion variants; the other side is first cut to birth
-      dates that have SSN-less keys.
-    Every candidate is verified with Spark's ``levenshtein``.
+      date; the other side is first cut to birth dates that have SSN-less keys.
     """
     g = golden.select("match_key", "date_of_birth", "ssn_last4", "first_name",
                       F.lower("last_name").alias("surname"))
-    with_ssn = g.where(F.col("ssn_last4").isNotNull())
-    group = Window.partitionBy("date_of_birth", "ssn_last4")
-    sized = with_ssn.withColumn("_group", F.count(F.lit(1)).over(group))
-    small = sized.where(F.col("_group") <= direct_limit).drop("_group")
-    large = sized.where(F.col("_group") > direct_limit).drop("_group")
-    direct = _prefixed(small, "a_").join(
-        _prefixed(small, "b_"),
-        (F.col("a_date_of_birth") == F.col("b_date_of_birth")) & (F.col("a_ssn_last4") == F.col("b_ssn_last4")))
-    via_variants = _variant_pairs(large, large, on_ssn=True, max_distance=max_distance)
+    same = ["date_of_birth", "ssn_last4"]
+    shared = g.where(F.col("ssn_last4").isNotNull()).groupBy(*same).count().where("count > 1")
+    with_ssn = g.join(shared.select(*same), same, "left_semi")
     without = g.where(F.col("ssn_last4").isNull())
-    partners = rows_with_keys(g, without, ["date_of_birth"])
-    missing = _variant_pairs(without, partners, on_ssn=False, max_distance=max_distance)
-    cand = direct.unionByName(via_variants).unionByName(missing).where(F.col("a_match_key") != F.col("b_match_key"))
-    lo = F.least("a_match_key", "b_match_key")
-    a_first = F.col("a_match_key") == lo
-    pairs = cand.select(
-        lo.alias("key_a"), F.greatest("a_match_key", "b_match_key").alias("key_b"),
-        F.when(a_first, F.col("a_surname")).otherwise(F.col("b_surname")).alias("sa"),
-        F.when(a_first, F.col("b_surname")).otherwise(F.col("a_surname")).alias("sb"),
-        F.when(a_first, F.col("a_first_name")).otherwise(F.col("b_first_name")).alias("first_name_a"),
-        F.when(a_first, F.col("b_first_name")).otherwise(F.col("a_first_name")).alias("first_name_b"),
-    ).dropDuplicates(["key_a", "key_b"])
-    dist = F.levenshtein("sa", "sb", max_distance)
-    return pairs.withColumn("distance", dist.cast("long")).where(F.col("distance") >= 0).select(
-        "key_a", "key_b", "distance", "first_name_a", "first_name_b")
-
-
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label every vertex (column ``v``) with the smallest vertex of its component (``label``).
-
-    ``edges`` has columns ``src`` and ``dst`` (undirected). Each round gives a
-    vertex the smallest label among itself and its neighbours; it stops when no
-    label changes. Only a count of changed labels reaches the driver per round.
-    """
-    ensure_checkpoint_dir(vertices.sparkSession)
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.checkpoint(eager=True)
-    labels = vertices.select("v", F.col("v").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offers = und.join(labels.select(F.col("v").alias("src"), "label"), "src").select(
-            F.col("dst").alias("v"), "label")
-        best = offers.groupBy("v").agg(F.min("label").alias("offer"))
-        updated = labels.join(best, "v", "left").select(
-            "v", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("_changed"))
-        updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("_changed")).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    partners = g.join(without.select("date_of_birth").distinct(), "date_of_birth", "left_semi")
+    pairs = _variant_pairs(with_ssn, with_ssn, same, max_distance).unionByName(
+        _variant_pairs(without, partners, ["date_of_birth"], max_distance))
+    return pairs.dropDuplicates(["key_a", "key_b"])
 
 
 def fuzzy_candidate_pairs(spark: SparkSession, tables_dir: str, max_distance: int = 2) -> DataFrame:
@@ -148,8 +100,7 @@ def fuzzy_member_clusters(spark: SparkSession, tables_dir: str, max_distance: in
     L = Layers(spark, tables_dir)
     golden = L.golden_with_ids
     pairs = fuzzy_pairs(golden, max_distance).select(F.col("key_a").alias("src"), F.col("key_b").alias("dst"))
-    paired = pairs.select(F.col("src").alias("v")).unionByName(pairs.select(F.col("dst").alias("v"))).distinct()
-    labels = connected_components(paired, pairs)
+    labels = connected_components(pairs)
     members = golden.select("match_key", "golden_id").join(
         labels.select(F.col("v").alias("match_key"), F.col("label").alias("cluster_key")), "match_key", "left")
     members = members.withColumn("cluster_key", F.coalesce("cluster_key", "match_key"))
