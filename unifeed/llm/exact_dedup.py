@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from unifeed.session import written
 
@@ -102,10 +103,10 @@ def _classes(docs: DataFrame, id_col: str, text_col: str, with_rows: bool) -> tu
     columns = [F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")]
     columns += [F.struct(*docs.columns).alias("row")] if with_rows else []
     rows = docs.select(*columns)
-    kinds = ("segment long, position long, id {}, n_points long, hash binary, fingerprint long, text string"
-             .format(rows.schema["id"].dataType.simpleString()))
+    kinds = StructType().add("segment", "long").add("position", "long").add("id", rows.schema["id"].dataType).add(
+        "n_points", "long").add("hash", "binary").add("fingerprint", "long").add("text", "string")
     if with_rows:
-        kinds += f", row {rows.schema['row'].dataType.simpleString()}"
+        kinds = kinds.add("row", rows.schema["row"].dataType)
     stored = written(rows.mapInArrow(_hashed, kinds), "exact-dedup")
     slim = stored.drop("text", "row")
     owners = -(-stored.count() // FINGERPRINTS_PER_OWNER) or 1

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unifeed.llm import decontaminate, exact_dedup, language_id, lattice_lm, mixing, pii, quality, token_counts, toxicity
+from unifeed.llm import decontaminate, exact_dedup, jaccard_join, language_id, lattice_lm, mixing, pii, quality, token_counts, toxicity
 from unifeed.llm.samples import labelled_sample
 
 #: Texts with more tokens do not fit the model's context.
@@ -85,3 +85,8 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
     return found.select("doc_id", *[count(i).alias(f"n_{name}") for i, name in enumerate(pii.KINDS)],
                         F.sha2(pii.written_out(F.col("base")), 256).alias("base_sha256"), pii.written_out(F.col("spans")).alias("spans"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the group that links of similar shingle sets put it in."""
+    return jaccard_join.similar_documents(_table(spark, tables_dir, "documents"))
