@@ -8,7 +8,8 @@ have a filled segment in common and meet in an equi-join on it. Candidates are v
 
 Documents with the same set are one node from the start. Within a segment's nodes only links to one of them are
 tried, round after round with another one, and only where components still differ; near copies in
-thousands so need a few tries each. When a round links nothing more, the pairs left are tried all.
+thousands so need a few tries each. Once a round links little, all pairs left are tried. A set leaves out those
+of its keys that most sets have, as far as it has more keys than it needs.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from unifeed.llm.text import mix, sets
@@ -26,6 +27,8 @@ from unifeed.operators.components import connected_components
 from unifeed.session import written
 
 _PAIR = ["a", "b"]
+#: Share of the pairs tried in a round that must link for another such round.
+WORTH_ANOTHER_ROUND = 0.05
 
 
 def grids(n: int) -> Iterator[tuple[int, int, int]]:
@@ -42,23 +45,29 @@ def grids(n: int) -> Iterator[tuple[int, int, int]]:
         low = high + 1
 
 
-def segments(found: np.ndarray) -> np.ndarray:
-    """Keys of all filled segments of a sorted set.
+def segments(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all filled segments of a sorted set, and for each its deal and how many of that are spare.
+
+    All but so many filled segments as may differ agree with those of a similar set. So a set can do without
+    one fewer than that, as long as all leave out the keys that most sets have.
 
     A set that fills too few segments of a grid also takes the next deal of it, until it fills enough; of
     two similar sets, one fills enough in the first deal where either does, and both take part in that.
     """
-    out = []
-    for band, differ, size in grids(len(found)):
+    keys, spares = [], []
+    n = len(found)
+    for turn, (band, differ, size) in enumerate(grids(n)):
+        apart = min(differ, (n + n * 5 // 4) // 9)
         for deal in count():
             own = found if deal == 0 else np.sort(mix(found ^ np.uint64(deal)))
             place = (own >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)
             starts = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
             salt = place[starts] + np.uint64(band << 36) + np.uint64(deal << 28)
-            out.append(mix(np.bitwise_xor.reduceat(own, starts) ^ mix(salt)))
+            keys.append(mix(np.bitwise_xor.reduceat(own, starts) ^ mix(salt)))
+            spares.append(np.full(len(starts), (max(len(starts) - apart - 1, 0) * 64 + min(deal, 15)) * 4 + turn))
             if len(starts) > differ:
                 break
-    return np.concatenate(out).view(np.int64)
+    return np.concatenate(keys).view(np.int64), np.concatenate(spares)
 
 
 def _node(found: np.ndarray) -> int:
@@ -77,29 +86,29 @@ def _sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Segment keys with their node, once for each node of a task."""
     seen: set[int] = set()
+    table = lambda parts: pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*parts)], ["key", "node", "spare"])
     for batch in batches:
-        keys, nodes, total = [], [], 0
+        parts, total = [], 0
         for s in sets(batch.column("text")):
             if len(s) and (node := _node(s)) not in seen:
                 seen.add(node)
-                keys.append(segments(s))
-                nodes.append(np.full(len(keys[-1]), node))
-                total += len(keys[-1])
+                keys, spare = segments(s)
+                parts.append((keys, np.full(len(keys), node), spare))
+                total += len(keys)
             if total > 500_000:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(nodes))], ["key", "node"])
-                keys, nodes, total = [], [], 0
-        if keys:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(nodes))], ["key", "node"])
+                yield table(parts)
+                parts, total = [], 0
+        if parts:
+            yield table(parts)
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by key and node, one for each node of the keys that have several."""
-    key, node, told = np.empty(0, np.int64), np.empty(0, np.int64), False
+    key, node, spare, told = *np.empty((3, 0), np.int64), False
     for batch in batches:
-        key = np.concatenate([key, batch.column("key").to_numpy()])
-        node = np.concatenate([node, batch.column("node").to_numpy()])
+        key, node, spare = (np.concatenate([x, batch.column(i).to_numpy()]) for i, x in enumerate((key, node, spare)))
         new = np.concatenate([[True], (key[1:] != key[:-1]) | (node[1:] != node[:-1])]) if len(key) else np.empty(0, bool)
-        key, node = key[new], node[new]
+        key, node, spare = key[new], node[new], spare[new]
         if len(key) < 2:
             continue
         same = key[1:] == key[:-1]
@@ -107,8 +116,8 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = bool(several[-1])
         if told:  # the row held back from the batch before is already out
             several[0] = False
-        yield pa.RecordBatch.from_arrays([pa.array(key[several]), pa.array(node[several])], ["key", "node"])
-        key, node, told = key[-1:], node[-1:], last
+        yield pa.RecordBatch.from_arrays([pa.array(x[several]) for x in (key, node, spare)], ["key", "node", "spare"])
+        key, node, spare, told = key[-1:], node[-1:], spare[-1:], last
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,8 +144,12 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _components(rows: DataFrame) -> DataFrame | None:
     """Component of every node with a link (``v``, ``label``), for documents with a column ``text``."""
-    keys = rows.select("text").mapInArrow(_keyed, "key long, node long")
-    shared = written(keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_shared, "key long, node long"), "jaccard-shared")
+    kinds = "key long, node long, spare long"
+    keys = rows.select("text").mapInArrow(_keyed, kinds)
+    shared = written(keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_shared, kinds), "jaccard-shared")
+    often = shared.groupBy("key").agg(F.count("*").alias("nodes"))
+    rank = F.row_number().over(Window.partitionBy("node", "spare").orderBy(F.desc("nodes"), "key"))
+    shared = written(shared.join(often, "key").withColumn("rank", rank).where(F.col("rank") > F.shiftright("spare", 8)).select("key", "node"), "jaccard-needed")
     nodes = shared.select("node").distinct()
     texts = written(rows.select("text").mapInArrow(_texts, "node long, text string").join(nodes, "node", "left_semi")
                     .groupBy("node").agg(F.first("text").alias("text")), "jaccard-texts")
@@ -159,8 +172,9 @@ def _components(rows: DataFrame) -> DataFrame | None:
         result = written(both.select("a", "b", "text_a", "text_b").mapInArrow(_linked, "a long, b long, linked boolean"), "jaccard-links")
         new = result.where("linked").select(*_PAIR)
         last = turn > 0 and not more
-        more = not new.isEmpty()
-        if more:
+        made, of = new.count(), result.count()
+        more = made > of * WORTH_ANOTHER_ROUND
+        if made:
             links = new if links is None else links.unionByName(new)
             found = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
         if last:

@@ -39,6 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         now = stars.agg(F.count("*"), F.sum(F.xxhash64("v", "parent").cast("decimal(38,0)"))).first()
         if now == before or not now[0]:
-            return stars.select("v", F.col("parent").alias("label"))
+            roots = stars.select(F.col("parent").alias("v"), F.col("parent").alias("label")).distinct()
+            return stars.select("v", F.col("parent").alias("label")).unionByName(roots)
         before = now
         stars = _parent_minimum(_neighbour_minimum(stars)).checkpoint()
