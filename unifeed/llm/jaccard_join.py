@@ -7,8 +7,9 @@ their summed sizes. Each band of sizes has a grid with more filled segments than
 have a filled segment in common and meet in an equi-join on it. Candidates are verified on their texts.
 
 Documents with the same set are one node from the start. Within a segment's nodes only links to one of them are
-tried, round after round with another one, and only where components still differ; near copies in
-thousands so need a few tries each. Once a round links little, all pairs left are tried. A set leaves out those
+tried, round after round with another one of the first component there, and only where components still
+differ; near copies in thousands so need a few tries each. Once no more pairs are left than rows, or a round
+links nothing, those left that have their rarest shingles in common are tried. A set leaves out those
 of its keys that most sets have, as far as it has more keys than it needs.
 """
 
@@ -27,8 +28,6 @@ from unifeed.operators.components import connected_components
 from unifeed.session import written
 
 _PAIR = ["a", "b"]
-#: Share of the pairs tried in a round that must link for another such round.
-WORTH_ANOTHER_ROUND = 0.05
 
 
 def grids(n: int) -> Iterator[tuple[int, int, int]]:
@@ -142,6 +141,33 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(keep, pa.bool_())], ["a", "b", "linked"])
 
 
+def _spelled_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i, s in enumerate(sets(batch.column("text"))):
+            same = lambda name: pa.array(np.full(len(s), batch.column(name)[i].as_py()))
+            yield pa.RecordBatch.from_arrays([same("node"), same("label"), pa.array(np.full(len(s), len(s))), pa.array(s.view(np.int64))],
+                                             ["node", "label", "n", "shingle"])
+
+
+def _rarest_in_common(texts: DataFrame) -> DataFrame:
+    """Candidates among sets of different components: those with one of their rarest shingles in common.
+
+    Similar sets of a and b shingles share at least 4/9 (a + b), so each can have only so many that the other
+    lacks; among one more than that, rarest first, is one they share. Sizes fall into classes four percent apart,
+    and a set offers each class of partners just the shingles that it needs for it.
+    """
+    rows = texts.select("node", "label", "text").mapInArrow(_spelled_out, "node long, label long, n long, shingle long")
+    often = rows.groupBy("shingle").agg(F.count("*").alias("sets"))
+    rank = F.row_number().over(Window.partitionBy("node").orderBy("sets", "shingle"))
+    own = F.floor(F.log("n") / F.log(F.lit(1.04))).cast("int")
+    needed = lambda q: F.col("n") - F.ceil(4 * (F.col("n") + F.floor(F.pow(F.lit(1.04), q) * (1 - 1e-9))) / 9) + 1
+    offered = rows.join(often, "shingle").withColumn("rank", rank).where("sets > 1").withColumn("own", own).select(
+        "node", "label", "shingle", "own", F.explode(F.filter(F.sequence(F.col("own") - 7, F.col("own") + 7), lambda q: F.col("rank") <= needed(q))).alias("to"))
+    offered = written(offered, "jaccard-offers")
+    other = offered.select(F.col("node").alias("other"), F.col("label").alias("other_label"), "shingle", F.col("own").alias("to"), F.col("to").alias("own"))
+    return offered.join(other, ["shingle", "own", "to"]).where("node < other and label <> other_label")
+
+
 def _components(rows: DataFrame) -> DataFrame | None:
     """Component of every node with a link (``v``, ``label``), for documents with a column ``text``."""
     kinds = "key long, node long, spare long"
@@ -155,15 +181,14 @@ def _components(rows: DataFrame) -> DataFrame | None:
                     .groupBy("node").agg(F.first("text").alias("text")), "jaccard-texts")
     live, tried, links, found = shared, None, None, None
     for turn in count():
-        order = F.col("node") if turn == 0 else F.xxhash64("node", F.lit(turn))
         if turn == 0:
             pairs = live.join(live.groupBy("key").agg(F.min("node").alias("other")), "key").where("node <> other")
         elif more:
+            order = F.struct("label", F.xxhash64("key", "node", F.lit(turn)))
             chosen = live.groupBy("key").agg(F.min_by(F.struct("node", "label"), order).alias("p"))
             pairs = live.join(chosen, "key").where("label <> p.label").select("node", F.col("p.node").alias("other"))
         else:
-            other = live.select("key", F.col("node").alias("other"), F.col("label").alias("other_label"))
-            pairs = live.join(other, "key").where("node < other and label <> other_label")
+            pairs = _rarest_in_common(texts.join(live.select("node", "label").distinct(), "node"))
         pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, _PAIR, "left_anti")
@@ -172,9 +197,8 @@ def _components(rows: DataFrame) -> DataFrame | None:
         result = written(both.select("a", "b", "text_a", "text_b").mapInArrow(_linked, "a long, b long, linked boolean"), "jaccard-links")
         new = result.where("linked").select(*_PAIR)
         last = turn > 0 and not more
-        made, of = new.count(), result.count()
-        more = made > of * WORTH_ANOTHER_ROUND
-        if made:
+        more = not new.isEmpty()
+        if more:
             links = new if links is None else links.unionByName(new)
             found = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
         if last:
@@ -184,8 +208,11 @@ def _components(rows: DataFrame) -> DataFrame | None:
         labelled = labelled.withColumn("label", F.coalesce("label", "node") if found is not None else F.col("node"))
         open_keys = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
         live = written(labelled.join(open_keys, "key", "left_semi"), "jaccard-live")
-        if live.isEmpty():
+        parts = live.groupBy("key", "label").agg(F.count("*").alias("n")).groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
+        rows, left = parts.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()
+        if not rows:
             return found
+        more = more and left > rows
         shared = live.select("key", "node")
 
 
