@@ -126,8 +126,14 @@ def test_custom_rule_counts_orphan_lines_and_gates(spark, sf001):
     # Made-up rule for the test: every staged plan code must be PPO_GOLD (NULL passes).
     rule = Q.Rule("gold_plans_only", "format", "silver", "members_staged", "staged", ("source_system", "source_member_id"),
                   ("staged_id",), predicate=lambda: F.col("plan_code") != "PPO_GOLD")
-    logged = run_custom_rule(spark, sf001, rule=rule, tables=t).first()
+    logged = run_custom_rule(spark, sf001, rule=rule, tables=t, raise_on_failure=False).first()
     assert (logged["failed_row_count"], logged["passed"]) == (2, False)
     assert run_custom_rule(spark, sf001, rule=rule, tables=t, expected=2).first()["passed"]
     with pytest.raises(Q.DataQualityError):
-        run_custom_rule(spark, sf001, rule=rule, tables=t, raise_on_failure=True)
+        run_custom_rule(spark, sf001, rule=rule, tables=t)
+
+
+def test_ratios_round_half_up_once(spark):
+    from unifeed.functions.numbers import ratio
+    rows = spark.createDataFrame([(14_949_997, 10_000_000), (3, 200), (1, 0)], "a long, b long")
+    assert [r[0] for r in rows.select(ratio("a", "b")).collect()] == [1.49, 0.02, None]

@@ -15,6 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from unifeed.functions.numbers import ratio
 from unifeed.operators.conform import conform_lines, union_feeds
 from unifeed.operators.contracts import contract_report, require
 from unifeed.operators.ids import number_rows
@@ -274,9 +275,7 @@ def reconcile_into(store: TableStore, tables: Tables, run_ts: datetime = DEFAULT
     schema = ("bronze_rows bigint, bronze_source_a bigint, bronze_source_b bigint, bronze_source_c bigint, "
               "silver_rows bigint, gold_rows bigint, lineage_rows bigint")
     out = spark.createDataFrame(row, schema)
-    ratio = F.when(F.col("gold_rows") > 0,
-                   F.round(F.col("bronze_rows").cast("decimal(38,6)") / F.col("gold_rows"), 2))
-    return out.withColumn("reduction", ratio.cast("double"))
+    return out.withColumn("reduction", ratio("bronze_rows", "gold_rows"))
 
 
 # -- (spark, tables_dir) entry points ----------------------------------------------------

@@ -161,8 +161,8 @@ def dq_violation_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_custom_rule(spark: SparkSession, tables_dir: str, rule: Q.Rule | None = None,
                     tables: dict[str, DataFrame] | None = None, expected: int | None = None,
-                    raise_on_failure: bool = False) -> DataFrame:
-    """Run one user-supplied rule over any tables, log its result, and optionally fail on a mismatch.
+                    raise_on_failure: bool = True) -> DataFrame:
+    """Run one user-supplied rule over any tables, log its result, and fail on a mismatch unless told not to.
 
     With no rule given, checks that every delivered feed line belongs to a
     delivery listed in the manifest (one violation per orphan line). The rule

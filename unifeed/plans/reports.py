@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from unifeed.functions.numbers import ratio
 from unifeed.functions import cleanse as C
 from unifeed.operators.ids import number_rows
 from unifeed.operators.survive import GOLDEN_ATTRIBUTES, crosswalk, golden_rows
@@ -61,9 +62,7 @@ def reduction_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     L = Layers(spark, tables_dir)
     both = L.raw.select(F.lit(True).alias("_raw")).unionByName(L.golden.select(F.lit(False).alias("_raw")))
     out = both.agg(F.count_if("_raw").alias("bronze_rows"), F.count_if(~F.col("_raw")).alias("gold_rows"))
-    ratio = F.when(F.col("gold_rows") > 0,
-                   F.round(F.col("bronze_rows").cast("decimal(38,6)") / F.col("gold_rows"), 2))
-    return out.withColumn("ratio", ratio.cast("double"))
+    return out.withColumn("ratio", ratio("bronze_rows", "gold_rows"))
 
 
 def entity_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
