@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unifeed.session import ensure_checkpoint_dir
+from unifeed.session import discard, written
 
 
 def _neighbour_minimum(edges: DataFrame) -> DataFrame:
@@ -32,14 +32,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smallest vertex; the edges of a much-linked vertex stay rows of a plain join, which Spark splits when
     skewed. Only one count and checksum reach the driver in a round.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    stars = edges.where(F.col("src") != F.col("dst")).select(
-        F.greatest("src", "dst").alias("v"), F.least("src", "dst").alias("parent")).distinct().checkpoint()
+    stars = written(edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("v"), F.least("src", "dst").alias("parent")).distinct(), "components")
     before = None
     while True:
         now = stars.agg(F.count("*"), F.sum(F.xxhash64("v", "parent").cast("decimal(38,0)"))).first()
         if now == before or not now[0]:
             roots = stars.select(F.col("parent").alias("v"), F.col("parent").alias("label")).distinct()
             return stars.select("v", F.col("parent").alias("label")).unionByName(roots)
-        before = now
-        stars = _parent_minimum(_neighbour_minimum(stars)).checkpoint()
+        before, old = now, stars
+        stars = written(_parent_minimum(_neighbour_minimum(old)), "components")
+        discard(old)

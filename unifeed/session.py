@@ -10,11 +10,16 @@ is used instead.
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 WAREHOUSE_CONF = "spark.sql.warehouse.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Folders of the tables that ``written`` made in this process.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def configured_checkpoint_dir(spark: SparkSession) -> str | None:
@@ -50,11 +55,31 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared folder and read it back.
 
-    The rows then no longer depend on their inputs and survive lost executors.
-    The folder is deleted when the application ends.
+    The rows then no longer depend on their inputs and survive lost executors, so
+    the shuffle files of the write are freed at its end. The folder is deleted by
+    ``discard``, or when the application ends.
     """
     spark, path = df.sparkSession, work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, None)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP_CONF)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame | None) -> None:
+    """Delete tables returned by ``written`` that nothing reads any more; anything else is left alone."""
+    for table in tables:
+        path = _folders.pop(table, None) if table is not None else None
+        if path:
+            folder = table.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
