@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from unifeed.llm.text import mix, sets
 from unifeed.operators.components import connected_components
-from unifeed.session import written
+from unifeed.session import discard, written
 
 _PAIR = ["a", "b"]
 
@@ -175,11 +175,13 @@ def _components(rows: DataFrame) -> DataFrame | None:
     shared = written(keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_shared, kinds), "jaccard-shared")
     often = shared.groupBy("key").agg(F.count("*").alias("nodes"))
     rank = F.row_number().over(Window.partitionBy("node", "spare").orderBy(F.desc("nodes"), "key"))
-    shared = written(shared.join(often, "key").withColumn("rank", rank).where(F.col("rank") > F.shiftright("spare", 8)).select("key", "node"), "jaccard-needed")
+    every, shared = shared, written(shared.join(often, "key").withColumn("rank", rank).where(
+        F.col("rank") > F.shiftright("spare", 8)).select("key", "node"), "jaccard-needed")
+    discard(every)
     nodes = shared.select("node").distinct()
     texts = written(rows.select("text").mapInArrow(_texts, "node long, text string").join(nodes, "node", "left_semi")
                     .groupBy("node").agg(F.first("text").alias("text")), "jaccard-texts")
-    live, tried, links, found = shared, None, None, None
+    live, tried, links, found, results = shared, None, None, None, []
     for turn in count():
         if turn == 0:
             pairs = live.join(live.groupBy("key").agg(F.min("node").alias("other")), "key").where("node <> other")
@@ -195,6 +197,7 @@ def _components(rows: DataFrame) -> DataFrame | None:
         both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
             texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
         result = written(both.select("a", "b", "text_a", "text_b").mapInArrow(_linked, "a long, b long, linked boolean"), "jaccard-links")
+        results.append(result)
         new = result.where("linked").select(*_PAIR)
         last = turn > 0 and not more
         more = not new.isEmpty()
@@ -202,15 +205,18 @@ def _components(rows: DataFrame) -> DataFrame | None:
             links = new if links is None else links.unionByName(new)
             found = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
         if last:
+            discard(live, texts, *results)
             return found
         tried = result.select(*_PAIR) if tried is None else tried.unionByName(result.select(*_PAIR))
         labelled = shared if found is None else shared.join(found.withColumnRenamed("v", "node"), "node", "left")
         labelled = labelled.withColumn("label", F.coalesce("label", "node") if found is not None else F.col("node"))
         open_keys = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
-        live = written(labelled.join(open_keys, "key", "left_semi"), "jaccard-live")
+        before, live = live, written(labelled.join(open_keys, "key", "left_semi"), "jaccard-live")
+        discard(before)
         parts = live.groupBy("key", "label").agg(F.count("*").alias("n")).groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
         rows, left = parts.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()
         if not rows:
+            discard(live, texts, *results)
             return found
         more = more and left > rows
         shared = live.select("key", "node")
