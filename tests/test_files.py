@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
+import os
 import tempfile
 
-from unifeed.sources.feeds import API, PARTNER
+from unifeed.sources.feeds import API, LEGACY, PARTNER
 from unifeed.sources.files import read_deliveries
 
 
@@ -49,3 +50,24 @@ def test_json_array_round_trip(spark):
     assert json.loads(rows[1]["payload"]) == records[0]
     assert json.loads(rows[2]["payload"]) == records[1]
     assert rows[3]["payload"] is None
+
+
+def test_csv_fields_by_name_and_files_by_whole_path(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up member lines for the test: columns in another order, one unknown, one missing, a quoted line break.
+    texts = {
+        "A": "remarks,zip,member_id,last_name\n\"two\nlines, \"\"x\"\"\",02134,LGY1,a\\b\n,,LGY2\n",
+        "B": "member_id,zip\r\nLGY3,07686",
+        "C": "member_id\n",
+        "D": "member_id\nLGY4\n",
+    }
+    paths = {"A": "in box/part 1.csv", "B": "part 1.csv", "C": "x/in box/part 1.csv", "D": "part%201+(2).csv"}
+    files = {d: f"{folder}/{p}" for d, p in paths.items()}
+    for delivery, path in files.items():
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as fh:
+            fh.write(texts[delivery])
+    rows = read_deliveries(spark, files, LEGACY).select("delivery_id", "line_no", "member_id", "last_name", "zip", "plan_code").collect()
+    assert sorted(map(tuple, rows), key=lambda r: r[:2]) == [
+        ("A", 1, "LGY1", "a\\b", "02134", None), ("A", 2, "LGY2", None, "", None),
+        ("B", 1, "LGY3", None, "07686", None), ("D", 1, "LGY4", None, None, None)]

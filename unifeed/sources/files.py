@@ -4,53 +4,69 @@ Each delivered file is one delivery. A reader returns rows shaped like the feed
 tables (``delivery_id``, the line position, then every field as text), so the
 rest of the library does not care whether lines came from files or tables.
 
-Line positions must be exact, so a file is read whole (``wholetext``: one row
-per file, one task per file) and split into lines; ``posexplode`` numbers them.
-Fields are parsed with ``from_csv`` / ``from_json`` using an all-text schema:
-nothing is inferred, so leading zeros survive. Work scales across files, which
-is how deliveries arrive; a single file must fit in one task's memory.
-
-Quoted CSV fields may contain commas and doubled quotes, but not line breaks.
+Record positions must be exact, so a file is read whole (``wholetext``: one row
+per file, one task per file) and cut into records, which ``posexplode`` numbers.
+Every field stays text: nothing is inferred, so leading zeros survive. Work scales
+across files, which is how deliveries arrive; a single file must fit in one
+task's memory.
+
+CSV fields are found by header name, in any order. Quoted fields may contain
+commas, doubled quotes and line breaks; a backslash is an ordinary character.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unifeed.sources.feeds import FeedSpec
 
 
+# A record: runs of plain characters and quoted sections, up to a line end outside quotes.
+_RECORD = r'(?:[^"\r\n]++|"[^"]*+")++'
+# A field after its comma, quoted or plain.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+
+
 def _files(spark: SparkSession, files: dict[str, str]) -> DataFrame:
-    """One row per file: delivery_id and the whole text."""
-    paths = spark.createDataFrame(list(files.items()), "delivery_id string, path string")
+    """One row per file: delivery_id and the whole text. A file that belongs to no delivery fails the job."""
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+
+    def reported(path: str) -> str:
+        """The path as Spark reports it for a file read."""
+        given = hadoop.Path(path)
+        return re.sub("^file:/+", "file:/", given.getFileSystem(conf).makeQualified(given).toUri().toString())
+
+    known = spark.createDataFrame([(d, reported(p)) for d, p in files.items()], "delivery_id string, path string")
     texts = spark.read.text(list(files.values()), wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
-    # Paths as Spark reports them carry a scheme; match on the path's tail.
-    joined = texts.join(F.broadcast(paths.withColumnRenamed("path", "given")),
-                        F.col("path").endswith(F.regexp_replace("given", r"^file:", "")))
-    return joined.select("delivery_id", "text")
+        F.regexp_replace("_metadata.file_path", "^file:/+", "file:/").alias("path"), F.col("value").alias("text"))
+    unknown = F.raise_error(F.concat(F.lit("file belongs to no delivery: "), F.col("path")))
+    return texts.join(known, "path", "left").select(F.coalesce("delivery_id", unknown).alias("delivery_id"), "text")
+
+
+def _csv_values(record: Column) -> Column:
+    """The fields of a CSV record as an array of texts."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), F.lit(1))
+    return F.transform(fields, lambda f: F.when(
+        f.startswith('"'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
 
 
 def read_csv_deliveries(spark: SparkSession, files: dict[str, str], spec: FeedSpec) -> DataFrame:
     """Rows of headered CSV files (delivery_id -> path), every field as text, numbered from 1.
 
-    An empty field is read as '' (not NULL); a short line leaves its missing
-    trailing fields NULL; surplus fields are dropped.
+    An empty field is read as '' (not NULL). A column missing from the header or
+    from a short record is NULL; columns that the feed does not name are ignored.
     """
-    schema = ", ".join(f"`{f}` string" for f in spec.fields)
-    lines = _files(spark, files).select(
-        "delivery_id", F.posexplode(F.split(F.col("text"), r"\r?\n")).alias("pos", "line"))
-    data = lines.where((F.col("pos") > 0) & (F.col("line") != ""))
-    # Fields present on the line: separators outside quoted sections, plus one.
-    unquoted = F.regexp_replace("line", r'"([^"]|"")*"', "")
-    present = F.size(F.split(unquoted, ",", -1))
-    parsed = data.select(
-        "delivery_id", F.col("pos").cast("long").alias(spec.line_column), present.alias("_present"),
-        F.from_csv("line", schema, {"escape": '"'}).alias("r"))
-    fields = [F.when(F.lit(i) < F.col("_present"), F.coalesce(F.col(f"r.`{f}`"), F.lit(""))).alias(f)
-              for i, f in enumerate(spec.fields)]
-    return parsed.select("delivery_id", spec.line_column, *fields)
+    records = _files(spark, files).select("delivery_id", F.regexp_extract_all("text", F.lit(_RECORD), F.lit(0)).alias("records"))
+    data = records.select("delivery_id", _csv_values(F.get("records", F.lit(0))).alias("header"),
+                          F.posexplode("records").alias("pos", "record")).where("pos > 0")
+    values = data.select("delivery_id", F.col("pos").cast("long").alias(spec.line_column), "header",
+                         _csv_values(F.col("record")).alias("found"))
+    place = lambda f: F.array_position("header", F.lit(f)).cast("int")
+    return values.select("delivery_id", spec.line_column, *[
+        F.when(place(f) > 0, F.get("found", place(f) - 1)).alias(f) for f in spec.fields])
 
 
 def read_json_deliveries(spark: SparkSession, files: dict[str, str], spec: FeedSpec) -> DataFrame:
