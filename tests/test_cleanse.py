@@ -106,3 +106,9 @@ def test_match_key(spark):
                                "l string, d date, s string")
     keys = [r[0] for r in df.select(C.match_key("l", "d", "s")).collect()]
     assert keys == ["smith|1985-06-15|1234", "o'brien|1990-01-01|unknown"]
+
+
+@pytest.mark.parametrize("raw,expected", [("ßMITH", "ßmith"), ("xİZ", "Xİz"), ("strAßE-ßa", "Straße-ßa")])
+def test_letters_whose_other_case_is_longer_stay(spark, raw, expected):
+    assert one(spark, C.clean_name, raw) == expected
+    assert one(spark, C.clean_name, expected) == expected

@@ -41,8 +41,8 @@ def test_golden_independent_of_input_order(spark, sf001, tmp_path):
     assert golden_rows(spark, shuffled) == base
 
 
-# Letters with one-to-one case mappings (a letter such as the sharp s expands when upper-cased).
-names = st.text(alphabet=st.sampled_from(list("abcXYZ éÉ'-. \t3") + ["ö", "Ø", "ñ", "Ï"]), max_size=12)
+# With letters whose other case is longer than one character.
+names = st.text(alphabet=st.sampled_from(list("abcXYZ éÉ'-. \t3") + ["ö", "Ø", "ñ", "Ï", "ß", "İ", "ŉ"]), max_size=12)
 
 
 @settings(max_examples=3, deadline=None)

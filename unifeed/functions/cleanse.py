@@ -46,18 +46,31 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _capitalised(word: Column) -> Column:
+    """First letter in title case, the rest in lower case, as many characters as before."""
+    whole = F.initcap(word)
+
+    def letter(i: Column) -> Column:
+        old = F.substring(word, i, F.lit(1))
+        new = F.when(i == 1, F.initcap(old)).otherwise(F.lower(old))
+        return F.when(F.length(new) == 1, new).otherwise(old)
+
+    one_by_one = F.array_join(F.transform(F.sequence(F.lit(1), F.length(word)), letter), "")
+    return F.when(F.length(whole) == F.length(word), whole).otherwise(one_by_one)
+
+
 def title_case(c) -> Column:
     """Upper-case the first letter of every word and lower-case the rest.
 
     A word starts after any character that is not a letter or digit, so
     ``o'BRIEN`` becomes ``O'Brien`` and ``smith-JONES`` becomes ``Smith-Jones``.
     Plain ASCII names take Spark's ``initcap`` (code-generated); others are split
-    at word breaks and each piece is capitalised. Case mapping is Spark's Unicode
-    mapping, so a letter whose capital form is two letters (the sharp s) expands.
+    at word breaks and each piece is capitalised. A letter whose other case is longer
+    than one character (the sharp s, the dotted capital I) stays as it is.
     """
     c = _col(c)
     pieces = F.split(c, _WORD_BREAK)
-    general = F.array_join(F.transform(pieces, lambda w: F.initcap(w)), "")
+    general = F.array_join(F.transform(pieces, _capitalised), "")
     return F.when(c.rlike(_PLAIN_NAME), F.initcap(c)).otherwise(general)
 
 

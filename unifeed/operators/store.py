@@ -1,22 +1,22 @@
 """Parquet tables published by versions, for idempotent appends and upserts.
 
 Parquet has no transactions, and Spark cannot overwrite a table it is reading.
-The store therefore writes every change as a new version partition ``v=N`` and
-publishes it by appending one row to a small commit log (``_commits``). Readers
-see only committed versions:
+The store therefore writes every change to a fresh folder and publishes it by
+appending one row to a small commit log (``_commits``) that names the folders of
+its tables. Readers see only folders named there:
 
 * append tables (raw, staged, quarantine) are the union of versions from the
   latest full refresh up to the latest commit;
 * snapshot tables (golden, lineage) are the single version of the latest commit
   that wrote them.
 
-A step that dies before its commit leaves an unpublished version; re-running
-the step overwrites that version (dynamic partition overwrite), so nothing is
-applied twice. One writer per store is assumed.
+A step that dies before its commit leaves folders that nothing reads, so whatever
+step runs next publishes only its own rows. One writer per store is assumed.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -25,13 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-VERSION_COLUMN = "v"
-
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("kind", T.StringType()),
     T.StructField("delivery_id", T.StringType()),
-    T.StructField("tables", T.ArrayType(T.StringType())),
+    T.StructField("folders", T.MapType(T.StringType(), T.StringType())),
     T.StructField("run_ts", T.TimestampType()),
     T.StructField("committed_at", T.TimestampType()),
 ])
@@ -136,6 +134,11 @@ class Snapshot:
     applied: frozenset
 
 
+def path_missing(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing was ever written there."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder."""
 
@@ -143,6 +146,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._log: list | None = None
+        self._written: dict[str, str] = {}
 
     def path(self, table: TableDef | str) -> str:
         name = table if isinstance(table, str) else table.name
@@ -158,19 +162,22 @@ class TableStore:
 
     def commits(self) -> DataFrame:
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(self.path("_commits"))
-        except AnalysisException:
+            return self.spark.read.schema(COMMIT_SCHEMA).option("mode", "FAILFAST").json(self.path("_commits"))
+        except AnalysisException as error:
+            if not path_missing(error):
+                raise
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
-    def _commit_rows(self) -> list[tuple[int, str, str | None, tuple[str, ...]]]:
-        """The commit log as (version, kind, delivery_id, tables) tuples, read once per store object.
+    def _commit_rows(self) -> list[tuple[int, str, str | None, dict[str, str]]]:
+        """The commit log as (version, kind, delivery_id, folders) tuples, read once per store object.
 
         The log holds one small row per step; this store is its only writer, so
         later commits are added in memory as they are written.
         """
         if self._log is None:
-            rows = self.commits().select("version", "kind", "delivery_id", "tables").collect()
-            self._log = sorted((r["version"], r["kind"], r["delivery_id"], tuple(r["tables"] or ())) for r in rows)
+            rows = self.commits().select("version", "kind", "delivery_id", "folders").collect()
+            self._log = sorted(((r["version"], r["kind"], r["delivery_id"], r["folders"] or {}) for r in rows),
+                               key=lambda r: r[0])
         return self._log
 
     def snapshot(self) -> Snapshot:
@@ -183,47 +190,34 @@ class TableStore:
 
     def commit(self, version: int, kind: str, tables: list[str], run_ts: datetime,
                delivery_id: str | None = None) -> None:
-        row = [(version, kind, delivery_id, tables, run_ts, datetime.now(timezone.utc))]
+        folders = {name: self._written[name] for name in tables}
+        row = [(version, kind, delivery_id, folders, run_ts, datetime.now(timezone.utc))]
         self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
             self.path("_commits")
         )
-        self._commit_rows().append((version, kind, delivery_id, tuple(tables)))
+        self._commit_rows().append((version, kind, delivery_id, folders))
+        self._written.clear()
 
     # -- tables ------------------------------------------------------------------
 
-    def _read_all(self, table: TableDef) -> DataFrame | None:
-        schema = T.StructType([*table.schema.fields, T.StructField(VERSION_COLUMN, T.LongType())])
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(table))
-        except AnalysisException:
-            return None
-
     def read(self, table: TableDef, snap: Snapshot | None = None) -> DataFrame:
         """The committed content of a table (empty if never written)."""
         snap = snap or self.snapshot()
-        df = self._read_all(table)
-        if df is None or snap.version == 0:
+        first = 0 if table.snapshot else snap.base
+        folders = [r[3][table.name] for r in self._commit_rows()
+                   if first <= r[0] <= snap.version and table.name in r[3]]
+        if not folders:
             return self.spark.createDataFrame([], table.schema)
-        v = F.col(VERSION_COLUMN)
-        if table.snapshot:
-            latest = self._latest_version_of(table, snap)
-            df = df.where(v == F.lit(latest))
-        else:
-            df = df.where((v >= F.lit(snap.base)) & (v <= F.lit(snap.version)))
-        return df.select(*[f.name for f in table.schema.fields])
-
-    def _latest_version_of(self, table: TableDef, snap: Snapshot) -> int:
-        versions = [r[0] for r in self._commit_rows() if r[0] <= snap.version and table.name in r[3]]
-        return max(versions, default=-1)
+        paths = [f"{self.path(table)}/{f}" for f in (folders[-1:] if table.snapshot else folders)]
+        return self.spark.read.schema(table.schema).option("basePath", self.path(table)).parquet(*paths).select(
+            *table.schema.names)
 
     def write(self, table: TableDef, df: DataFrame, version: int) -> None:
-        """Write ``df`` as version ``version`` of ``table`` (replacing an unpublished attempt)."""
-        out = df.select(*[F.col(f.name).cast(f.dataType) for f in table.schema.fields]).withColumn(
-            VERSION_COLUMN, F.lit(version).cast("long")
-        )
-        parts = [*table.partition_by, VERSION_COLUMN]
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(self.path(table)))
+        """Write ``df`` to a fresh folder of ``table``, which the next commit publishes."""
+        folder = f"attempt={version}-{uuid.uuid4().hex[:12]}"
+        df.select(*[F.col(f.name).cast(f.dataType) for f in table.schema.fields]).write.partitionBy(
+            *table.partition_by).parquet(f"{self.path(table)}/{folder}")
+        self._written[table.name] = folder
 
 
 class AppendLog:
@@ -237,7 +231,9 @@ class AppendLog:
     def read(self) -> DataFrame:
         try:
             return self.spark.read.schema(self.schema).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not path_missing(error):
+                raise
             return self.spark.createDataFrame([], self.schema)
 
     def append(self, df: DataFrame) -> None:

@@ -167,7 +167,6 @@ def apply_step(store: TableStore, tables: Tables, run_ts: datetime, refresh: boo
     version = snap.version + 1
     prior = None if refresh else snap
     rows = feed_rows(tables, feeds, delivery_ids)
-    read, landed = land(store, prior, version, rows, feeds, run_ts, delivery_ids)
 
     conformed = union_feeds([conform_lines(rows[s.source_system], s) for s in feeds])
     candidates = stage(conformed, tables.deliveries(), timestamp_literal(run_ts))
@@ -201,9 +200,10 @@ def apply_step(store: TableStore, tables: Tables, run_ts: datetime, refresh: boo
     report = contract_report(spark, new_staged, golden, links, full=check_all)
     if on_violation == "report":
         if report.where(~F.col("passed")).count():
-            return StepResult(version, read, landed, report, committed=False)
+            return StepResult(version, {}, {}, report, committed=False)
     else:
         require(report)
+    read, landed = land(store, prior, version, rows, feeds, run_ts, delivery_ids)
     store.write(STAGED, new_staged, version)
     store.write(GOLDEN, golden, version)
     store.write(LINEAGE, links, version)

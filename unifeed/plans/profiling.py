@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from unifeed.functions import cleanse as C
 from unifeed.operators.conform import CONFORMED_COLUMNS
 from unifeed.plans.layers import Layers
-from unifeed.sources.feeds import API, LEGACY, MEMBER_FEEDS, MEMBER_FIELDS, PARTNER, FeedSpec, distinct_lines, raw_fields
+from unifeed.sources.feeds import (API, LEGACY, MEMBER_FEEDS, MEMBER_FIELDS, PARTNER, FeedSpec, distinct_lines,
+                                   is_json_object, raw_fields)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -171,7 +172,7 @@ def _payload_entries(spark: SparkSession, L: Layers) -> DataFrame:
     spark.conf.set(_DUPLICATE_KEYS_CONF, "true")
     lines = distinct_lines(L.feed_rows(PARTNER), PARTNER).select(
         "delivery_id", F.col(PARTNER.line_column).alias("line_no"),
-        F.try_parse_json(PARTNER.payload_column).alias("v"))
+        F.when(is_json_object(F.col(PARTNER.payload_column)), F.try_parse_json(PARTNER.payload_column)).alias("v"))
     objects = lines.where(F.col("v").isNotNull() & F.schema_of_variant("v").startswith("OBJECT"))
     entries = objects.select("delivery_id", "line_no", F.explode(_as_map("v")).alias("key", "value"))
     return entries.select("delivery_id", "line_no", F.col("key").alias("key_name"),
@@ -204,7 +205,7 @@ def validate_feed_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     spark.conf.set(_DUPLICATE_KEYS_CONF, "true")
     plines = distinct_lines(L.feed_rows(PARTNER), PARTNER).select(
         "delivery_id", F.col(PARTNER.line_column).alias("line_no"),
-        F.try_parse_json(PARTNER.payload_column).alias("v"))
+        F.when(is_json_object(F.col(PARTNER.payload_column)), F.try_parse_json(PARTNER.payload_column)).alias("v"))
     is_obj = F.col("v").isNotNull() & F.coalesce(F.schema_of_variant("v").startswith("OBJECT"), F.lit(False))
     src = F.lit(PARTNER.source_system).alias("source_system")
     frames.append(plines.where(~is_obj).select("delivery_id", src, F.lit("not_json_object").alias("issue"), "line_no"))

@@ -192,6 +192,28 @@ class Tables:
         return self.read(DQ_LOG_TABLE)
 
 
+# Consecutive matches of this pattern cover a JSON text up to each number outside its strings.
+_UP_TO_NUMBER = r'(\G(?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+_HOLDS_NUMBER = r":[ \t\r\n]*-?[0-9]"
+_NUMBER = r"\A-?[0-9][0-9.eE+-]*\z"
+
+
+def is_json_object(payload: Column) -> Column:
+    """Whether a text is one JSON object with nothing before or after it but white space."""
+    found = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<string>")
+    return F.coalesce((F.size(found) == 1) & found[0].startswith("{") & F.rtrim(payload, F.lit(" \t\r\n")).endswith("}"), F.lit(False))
+
+
+def _as_delivered(payload: Column, name: str) -> Column:
+    """A field read by ``json_tuple``, with the digits of a number as they stand in the payload.
+
+    JSON readers rewrite numbers (1.10 as 1.1), so these are read again from a copy that has them as strings.
+    """
+    quoted = F.regexp_replace(payload, _UP_TO_NUMBER, '$1"$2"')
+    again = payload.rlike(_HOLDS_NUMBER) & F.col(name).rlike(_NUMBER)
+    return F.when(again, F.get_json_object(quoted, f"$.{name}")).otherwise(F.col(name)).alias(name)
+
+
 def raw_fields(rows: DataFrame, spec: FeedSpec, carry: tuple[str, ...] = ()) -> DataFrame:
     """Identify each row as ``(delivery_id, line_no)`` and expose the feed's raw fields.
 
@@ -205,11 +227,13 @@ def raw_fields(rows: DataFrame, spec: FeedSpec, carry: tuple[str, ...] = ()) ->
              *[F.col(c) for c in carry]]
     if spec.is_json:
         payload = F.col(spec.payload_column)
-        return rows.select(
+        read = rows.select(
             *ident,
             payload.alias("payload"),
             F.json_tuple(payload, *spec.fields).alias(*spec.fields),
         )
+        return read.select("delivery_id", "line_no", *carry, "payload",
+                           *[_as_delivered(F.col("payload"), f) for f in spec.fields])
     return rows.select(*ident, *[F.col(f) for f in spec.fields])
 
 
@@ -229,18 +253,11 @@ def raw_payload(spec: FeedSpec) -> Column:
 
 
 def json_object_guard(spec: FeedSpec) -> Column:
-    """TRUE for a usable line; fails the job when a JSON payload is not one JSON object.
-
-    Applied after ``json_tuple``: a payload that is not an object yields only
-    NULL fields, so the payload is parsed a second time only for lines whose
-    fields are all NULL.
-    """
+    """TRUE for a usable line; fails the job when a JSON payload is not one JSON object."""
     if not spec.is_json:
         return F.lit(True)
-    all_null = F.coalesce(*[F.col(f) for f in spec.fields]).isNull()
-    not_object = all_null & F.json_object_keys(F.col("payload")).isNull()
     return F.when(
-        not_object,
+        ~is_json_object(F.col("payload")),
         F.raise_error(F.concat(F.lit("payload is not one JSON object: "), F.col("delivery_id"))),
     ).otherwise(F.lit(True))
 
