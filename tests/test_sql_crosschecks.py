@@ -27,6 +27,7 @@ CASES = [
     (reports.ssn_split_candidates, report_sql.SSN_SPLIT_CANDIDATES_SQL),
     (reports.surname_split_candidates, report_sql.SURNAME_SPLIT_CANDIDATES_SQL),
     (reports.recover_negative_epochs, report_sql.RECOVER_NEGATIVE_EPOCHS_SQL),
+    (reports.membership_cube, report_sql.MEMBERSHIP_CUBE_SQL),
     (quarantine.reject_reason_summary, report_sql.REJECT_REASON_SUMMARY_SQL),
     (dq_log_reports.dq_summary, intake_sql.DQ_SUMMARY_SQL),
     (dq_log_reports.dq_latest_status, intake_sql.DQ_LATEST_STATUS_SQL),

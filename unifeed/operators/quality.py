@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 Finder = Callable[[dict[str, DataFrame]], DataFrame]
 
 SAMPLE_SIZE = 5
+RESULT_SCHEMA = ("rule_order int, test_name string, category string, schema_name string, table_name string, "
+                 "passed boolean, failed_row_count bigint, failure_sample string")
 
 
 @dataclass(frozen=True)
@@ -175,9 +177,7 @@ def run_rules(spark: SparkSession, rules: list[Rule], tables: dict[str, DataFram
     sample = samples(rules=failing, tables=tables)
     rows = [(i, r.name, r.category, r.schema_name, r.table_name, counts[r.name] == r.expected,
              counts[r.name], sample.get(r.name)) for i, r in enumerate(rules)]
-    schema = ("rule_order int, test_name string, category string, schema_name string, table_name string, "
-              "passed boolean, failed_row_count bigint, failure_sample string")
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 
 def violation_rows(rules: list[Rule], tables: dict[str, DataFrame]) -> DataFrame:

@@ -158,3 +158,17 @@ reasons AS (
 )
 SELECT source_system, reason, count(*) AS lines FROM reasons WHERE reason IS NOT NULL
 GROUP BY source_system, reason"""
+
+MEMBERSHIP_CUBE_SQL = _W + """,
+members AS (
+    SELECT nullif(plan_code, '') AS plan_code,
+        CASE WHEN date_of_birth <= DATE '2026-01-01'
+             THEN datesub('year', date_of_birth, DATE '2026-01-01') // 10 * 10 END AS age_band,
+        nullif(left(zip_code, 3), '') AS zip_area, source_count
+    FROM golden
+)
+SELECT concat_ws('+', CASE WHEN grouping(plan_code) = 0 THEN 'plan_code' END,
+                      CASE WHEN grouping(age_band) = 0 THEN 'age_band' END,
+                      CASE WHEN grouping(zip_area) = 0 THEN 'zip_area' END) AS grouped_by,
+       plan_code, age_band, zip_area, count(*) AS members, sum(source_count)::BIGINT AS staged_rows
+FROM members GROUP BY CUBE (plan_code, age_band, zip_area)"""

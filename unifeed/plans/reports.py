@@ -8,6 +8,8 @@ which Spark runs as a per-partition bounded heap rather than a full sort.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -282,3 +284,33 @@ def approx_hot_match_keys(spark: SparkSession, tables_dir: str, s: float = 0.01,
     items = sketch.select(F.explode("top").alias("t"), "total")
     est = items.select(F.col("t.item").alias("match_key"), (F.col("t.count") / F.col("total")).alias("est_share"))
     return est.where(F.col("est_share") >= F.lit(s - 0.0005))
+
+
+AGE_DATE = date(2026, 1, 1)
+
+
+def count_by_groups(golden: DataFrame, as_of: date = AGE_DATE) -> DataFrame:
+    """Golden members and their staged rows for every subset of plan, ten-year age band and ZIP area.
+
+    ``grouped_by`` names the dimensions of a row's subset; the others are NULL. Birth dates after ``as_of``
+    have no age band. Members are counted once at the finest level, so only counts are multiplied.
+    """
+    born = F.col("date_of_birth")
+    birthday_ahead = F.date_format(born, "MMdd") > F.lit(f"{as_of:%m%d}")
+    age = F.lit(as_of.year) - F.year(born) - birthday_ahead.cast("int")
+    dims = ["plan_code", "age_band", "zip_area"]
+    finest = golden.select(
+        F.nullif("plan_code", F.lit("")).alias("plan_code"),
+        F.when(born <= F.lit(as_of), F.floor(age / 10) * 10).cast("long").alias("age_band"),
+        F.nullif(F.substring("zip_code", 1, 3), F.lit("")).alias("zip_area"),
+        "source_count",
+    ).groupBy(*dims).agg(F.count("*").alias("n"), F.sum("source_count").alias("staged"))
+    grouped_by = F.concat_ws("+", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in dims])
+    return finest.cube(*dims).agg(
+        grouped_by.alias("grouped_by"), F.sum("n").alias("members"), F.sum("staged").alias("staged_rows"),
+    ).select("grouped_by", *dims, "members", "staged_rows")
+
+
+def membership_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Golden members by plan, age band and ZIP area with all subtotals, for a membership dashboard."""
+    return count_by_groups(Layers(spark, tables_dir).golden)
