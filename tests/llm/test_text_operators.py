@@ -130,6 +130,23 @@ def test_personal_data(spark):
     assert all(set(map(tuple, r["base"])) <= set(map(tuple, r["spans"])) for r in found)
 
 
+def test_personal_data_without_the_usual_marks(spark):
+    """The numbers and addresses are made up for the test."""
+    rng, texts, missing = random.Random(6), [], {}
+    for i in range(600):
+        number = f"({rng.randint(200, 999)}) {rng.randint(200, 999)}-{rng.randint(1000, 9999)}"
+        day = f"{rng.randint(1990, 2024)}-{rng.randint(10, 12)}-{rng.randint(10, 28)} {rng.randint(10, 23)}"
+        data = ["+1 " + number, number, f"{rng.choice(VOCABULARY)}{i} [at] host{i % 7}.example.org", f"{rng.choice(VOCABULARY)}@example.org", day, "order 77-" + str(rng.randint(10**7, 10**8 - 1))][i % 6]
+        before = prose(rng.randint(3, 9), rng) + " "
+        texts.append((i, f"{before}{data}{rng.choice([' ', '. Then '])}{prose(4, rng)}"))
+        if i % 6 in (1, 2):
+            missing[i] = (len(before), 3 if i % 6 == 1 else 0, len(before) + len(data))
+    found = {r["doc_id"]: r for r in pii.personal_data(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert not any(found[i]["base"] for i in missing)
+    assert all(span in [tuple(s) for s in found[i]["spans"]] for i, span in missing.items())
+    assert sum(len(found[i]["spans"]) for i in range(600) if i % 6 > 3) <= 20
+
+
 def test_mixture_meets_its_targets(docs, rows):
     found = mixing.mixture(docs).collect()
     sizes, taken, target = Counter(), Counter(), {}

@@ -2,9 +2,10 @@
 
 Strict patterns give the certain spans. Loose generators then propose more, overlapping ones, such as phone
 numbers without a plus sign or addresses with the at sign written out. Boosted trees score them by format
-and context. The trees learn from the loose candidates that the strict patterns confirm, without seeing the
-marks by which those decide, and a threshold per kind keeps additions about as reliable as asked for. All of it
-runs as column expressions; the trees too become one.
+and context. The trees learn from the candidates that a strict pattern confirms or that hold up by checks which do
+not ask for its marks: digit counts, check digits, address parts, words nearby. A threshold per kind, set on the
+candidates apart from the certain spans, keeps additions about as reliable as asked for. All of it runs as column
+expressions; the trees too become one.
 """
 
 from __future__ import annotations
@@ -28,14 +29,22 @@ STRICT = (
     r"\+[0-9][\x20().0-9-]+[0-9]",
 )
 LOOSE = (
-    r"(?<![\w.%+-])[\w.%+-]{1,64}+\x20?(?:@|[(\[]at[)\]])\x20?[\w-]{1,64}+(?:\x20?(?:\.|[(\[]dot[)\]])\x20?[\w-]{1,64}+){1,8}+",
+    r"(?<![\w.%+-])[\w.%+-]{1,64}+\x20?(?:@|[(\[](?i:at)[)\]])\x20?[\w-]{1,64}+"
+    r"(?:(?:\x20?[(\[](?i:dot)[)\]]\x20?|\x20\.\x20|\.\x20(?=(?:com|org|net|edu|gov)(?!\w))|\x20?\.)[\w-]{1,64}+){1,8}+",
     r"(?<![0-9])[0-9]{1,3}(?:\x20?[.,]\x20?[0-9]{1,3}){3}(?![0-9])",
     r"(?<![0-9])[0-9](?:[\x20._/-]?[0-9]){12,18}+(?![0-9])",
     r"(?<![0-9])[+(]{0,2}[0-9][\x20()./0-9-]{7,20}[0-9](?![0-9])",
 )
-_WORTH_A_LOOK = r"[0-9@]|[(\[]at[)\]]"
-_CUES = r"(?i)(mail|contact|write|ip|host|server|card|visa|credit|account|tel|phone|call|fax|mobile)\W*$"
-FEATURES = ("kind", "length", "digits", "letters", "marks", "longest", "groups", "cue", "after_space", "before_space")
+_WORTH_A_LOOK = r"[0-9@]|[(\[](?i:at)[)\]]"
+#: Words shortly before a candidate that speak for its kind, and for some other number.
+_CUES = (r"(?i)mail|contact|write", r"(?i)\b(ip|host|server|address)", r"(?i)card|visa|credit|account", r"(?i)\b(tel|call|fax|mobile|cell)|phone")
+_OTHER_CUES = r"(?i)\b(order|invoice|isbn|serial|item|part|ref|id)\b[^0-9]*$"
+#: Digits that are no phone number: dates, spans of years, and amounts in groups of three.
+_DATED = (r"(?<![0-9])(19|20)[0-9]{2}[\x20./-]+([0-9]{1,2}[\x20./-]+[0-9]{1,2}|(19|20)[0-9]{2})(?![0-9])"
+          r"|(?<![0-9])[0-9]{1,2}[./-][0-9]{1,2}[./-](19|20)[0-9]{2}(?![0-9])")
+_AMOUNT = r"^[0-9]{1,3}([\x20.][0-9]{3})+$"
+_ISSUED = r"^(3[0-9]|4|5[1-5]|2[2-7]|6)"
+FEATURES = ("kind", "length", "digits", "letters", "marks", "longest", "groups", "cue", "after_space", "before_space", "luhn")
 SAMPLE_ROWS = 20_000
 PRECISION = 0.9
 _SPAN = "array<struct<start:int,kind:int,end:int>>"
@@ -54,25 +63,53 @@ def _located(text: Column, pattern: str, kind: int) -> Column:
     return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("out")), step)["out"]
 
 
+def _address_parts(found: Column) -> Column:
+    return F.forall(F.split(found, r"\."), lambda p: F.regexp_replace(p, "^0+", "").rlike(r"^(|[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"))
+
+
 def _confirmed(span: Column) -> Column:
     """What a pattern alone cannot say of a match."""
     digits = F.regexp_replace(span["found"], "[^0-9]", "")
-    parts = F.forall(F.split(span["found"], r"\."), lambda p: F.regexp_replace(p, "^0+", "").rlike(r"^(|[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"))
-    return (F.when(span["kind"] == 0, True).when(span["kind"] == 1, parts)
+    return (F.when(span["kind"] == 0, True).when(span["kind"] == 1, _address_parts(span["found"]))
             .when(span["kind"] == 2, F.length(digits).between(14, 19) & F.call_function("luhn_check", digits))
             .otherwise(F.length(digits).between(10, 15)))
 
 
+def _around(text: Column, c: Column) -> tuple[Column, Column]:
+    """The 20 characters before a candidate and the one after it."""
+    return F.substring(text, F.greatest(c["start"] - 19, F.lit(1)), F.least(c["start"], F.lit(20))), F.substring(text, c["end"] + 1, F.lit(1))
+
+
+def _cued(before: Column, kind: Column) -> Column:
+    return F.coalesce(*[F.when(kind == i, before.rlike(words)) for i, words in enumerate(_CUES)])
+
+
+def _holds_up(text: Column, c: Column) -> Column:
+    """Whether a loose candidate is of its kind by what it says and what stands near it, however it is written."""
+    found, (before, after) = c["found"], _around(text, c)
+    cued, digits = _cued(before, c["kind"]), F.regexp_replace(found, "[^0-9]", "")
+    size = F.length(digits)
+    address = F.regexp_replace(F.regexp_replace(found, r"\x20?[(\[](?i:at)[)\]]\x20?", "@"), r"\x20?[(\[](?i:dot)[)\]]\x20?", ".")
+    address = F.when(cued, F.regexp_replace(address, r"\x20", "")).otherwise(address)
+    phone = F.when(cued, size.between(7, 15)).otherwise(
+        size.between(10, 15) & found.rlike("[0-9][^0-9]+[0-9]") & ~found.rlike(_AMOUNT) & ~digits.rlike("^97[89][0-9]{10}$") & ~before.rlike(_OTHER_CUES))
+    return (F.when(c["kind"] == 0, address.rlike(r"^[\w.%+-]*\w@([\w-]+\.)+[A-Za-z]{2,}$"))
+            .when(c["kind"] == 1, (cued | ~found.rlike(r"[\x20,]")) & _address_parts(F.regexp_replace(found, r"\x20?[.,]\x20?", ".")))
+            .when(c["kind"] == 2, size.between(13, 19) & F.call_function("luhn_check", digits) & (cued | digits.rlike(_ISSUED)))
+            .otherwise(phone & ~found.rlike(_DATED) & ~before.rlike(r"\w$") & ~after.rlike(r"^\w")))
+
+
 def _features(text: Column, c: Column) -> Column:
     """Format and context of a candidate, in the order of ``FEATURES``; a leading plus sign is not shown."""
     body = F.regexp_replace(c["found"], r"^\+", "")
     count = lambda pattern: F.length(F.regexp_replace(body, pattern, ""))
     groups = F.filter(F.split(body, r"\W+"), lambda g: g != "")
-    before = F.substring(text, F.greatest(c["start"] - 19, F.lit(1)), F.least(c["start"], F.lit(20)))
-    after = F.substring(text, c["end"] + 1, F.lit(1))
+    before, after = _around(text, c)
+    cue = F.when(_cued(before, c["kind"]), 1).when(before.rlike(_OTHER_CUES), -1).otherwise(0)
     return F.transform(F.array(
         c["kind"], F.length(body), count("[^0-9]"), count("[^A-Za-z]"), count(r"[\w\x20]"), F.array_max(F.transform(groups, F.length)), F.size(groups),
-        before.rlike(_CUES).cast("int"), after.rlike(r"^(\s|$)").cast("int"), before.rlike(r"(^|\s)$").cast("int")), lambda x: F.coalesce(x, F.lit(0)).cast("double"))
+        cue, after.rlike(r"^(\s|$)").cast("int"), before.rlike(r"(^|\s)$").cast("int"),
+        F.call_function("luhn_check", F.regexp_replace(body, "[^0-9]", "")).cast("int")), lambda x: F.coalesce(x, F.lit(0)).cast("double"))
 
 
 def _spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -80,12 +117,13 @@ def _spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     strict = F.filter(F.concat(*[_located(text, p, i) for i, p in enumerate(STRICT)]), _confirmed)
     loose = F.concat(*[_located(text, p, i) for i, p in enumerate(LOOSE)])
-    seen = F.transform(loose, lambda c: F.struct(c["start"].alias("start"), c["kind"].alias("kind"), c["end"].alias("end"), _features(text, c).alias("x")))
+    seen = F.transform(loose, lambda c: F.struct(c["start"].alias("start"), c["kind"].alias("kind"), c["end"].alias("end"), _features(text, c).alias("x"),
+                                                 F.coalesce(_holds_up(text, c), F.lit(False)).alias("sound")))
     looks = text.rlike(_WORTH_A_LOOK)
     found = docs.select(F.col(id_col).alias("id"), F.when(looks, strict).alias("strict"), F.when(looks, seen).alias("loose"))
     spans = F.transform("strict", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
     return found.select("id", F.coalesce(F.array_sort(spans), F.array().cast(_SPAN)).alias("base"),
-                        F.coalesce("loose", F.array().cast("array<struct<start:int,kind:int,end:int,x:array<double>>>")).alias("loose"))
+                        F.coalesce("loose", F.array().cast("array<struct<start:int,kind:int,end:int,x:array<double>,sound:boolean>>")).alias("loose"))
 
 
 def _tree(node, x: Column) -> Column:
@@ -108,31 +146,45 @@ class Scorer(NamedTuple):
         return 1 / (1 + F.exp(-2 * total))
 
 
+def _apart(span: Column, others: Column) -> Column:
+    return ~F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
+
+
 def train(spans: DataFrame, sample_rows: int = SAMPLE_ROWS, precision: float = PRECISION) -> Scorer | None:
-    """Learn from about ``sample_rows`` candidates; None unless some are confirmed and some are not.
+    """Learn from about ``sample_rows`` candidates apart from the certain spans and as many others; None if none is right.
 
-    Thresholds are calibrated on candidates that the trees did not see: the lowest at which the share of
-    confirmed ones is ``precision``.
+    A candidate is right if it is a certain span or holds up by the checks. Thresholds are calibrated on candidates
+    that could be added and that the trees did not see, or on those seen if a kind has no other: the lowest
+    at which the share of right ones is ``precision``. If all are right, all are taken.
     """
-    rows = spans.select(F.explode("loose").alias("c"), "base").select("c.*", F.exists(
-        "base", lambda b: (b["end"] == F.col("c.end")) & (b["start"] == F.col("c.start")) & (b["kind"] == F.col("c.kind"))).cast("double").alias("label"))
-    rate = sample_rows / max(spans.agg(F.sum(F.size("loose"))).first()[0] or 0, 1)
+    same = F.exists("base", lambda b: (b["end"] == F.col("c.end")) & (b["start"] == F.col("c.start")) & (b["kind"] == F.col("c.kind")))
+    rows = spans.select(F.explode("loose").alias("c"), "base").select(
+        "c.*", (same | F.col("c.sound")).cast("double").alias("label"), _apart(F.col("c"), F.col("base")).alias("apart"))
+    free = F.size(F.filter("loose", lambda c: _apart(c, F.col("base"))))
+    n_free, n = spans.agg(F.sum(free), F.sum(F.size("loose"))).first()
+    rate = F.when(F.col("apart"), sample_rows / max(n_free or 0, 1)).otherwise(sample_rows / max((n or 0) - (n_free or 0), 1))
     draw = F.pmod(F.xxhash64("x", "start"), F.lit(1_000_000)) / 1_000_000
     sample = written(rows.where(draw < rate).withColumn("part", F.pmod(F.xxhash64("start", "end"), F.lit(4))).select(
-        "label", "part", "x", *[F.col("x")[i].alias(name) for i, name in enumerate(FEATURES)]), "pii-sample")
+        "label", "apart", "part", *[F.col("x")[i].alias(name) for i, name in enumerate(FEATURES)], "x"), "pii-sample")
     fitted = sample.where("part > 0")
-    if fitted.select("label").distinct().count() < 2:
+    labels = {r["label"] for r in sample.select("label").distinct().collect()}
+    if 1.0 not in labels:
         return None
+    if len(labels) == 1:
+        return Scorer([], [], [0.0] * len(KINDS))
+    if fitted.select("label").distinct().count() < 2:
+        fitted = sample
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(fitted)
     model = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=1).fit(vectors.select("features", "label"))
     scorer = Scorer([t._call_java("rootNode") for t in model.trees], list(model.treeWeights), [2.0] * len(KINDS))
-    bins = sample.where("part = 0").groupBy("kind", F.floor(scorer.chance(F.col("x")) * 20).alias("bin")).agg(
+    bins = sample.where("apart").groupBy("kind", (F.col("part") > 0).alias("seen"), F.floor(scorer.chance(F.col("x")) * 20).alias("bin")).agg(
         F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("bin")).collect()
     thresholds = []
     for kind in range(len(KINDS)):
         right = total = 0
         best = 2.0
-        for r in (r for r in bins if r["kind"] == kind):
+        own = [r for r in bins if r["kind"] == kind]
+        for r in [r for r in own if not r["seen"]] or own:
             right, total = right + r["right"], total + r["n"]
             if right >= precision * total:
                 best = r["bin"] / 20
@@ -140,10 +192,6 @@ def train(spans: DataFrame, sample_rows: int = SAMPLE_ROWS, precision: float = P
     return scorer._replace(thresholds=thresholds)
 
 
-def _apart(span: Column, others: Column) -> Column:
-    return ~F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
-
-
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per input row: its id, ``base`` (the certain spans) and ``spans`` (those and the added ones).
 
