@@ -8,14 +8,14 @@ import os
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from unifeed.llm import decontaminate, exact_dedup, jaccard_join, language_id, lattice_lm, mixing, pii, quality, token_counts, toxicity
+from unifeed.llm import decontaminate, exact_dedup, jaccard_join, language_id, lattice_lm, mixing, pii, quality, token_counts, toxicity, word_model
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -211,7 +211,7 @@ def test_language_toxicity_and_quality_on_held_out_texts(spark):
     assert sum(r["predicted"] == toxic[r["doc_id"]][2] for r in scored) >= 57
     assert toxicity.train(labelled.where("label = 0").select("text", "label")) is None
 
-    fitted = quality.QualityFilter(texts, texts.select("doc_id"), texts.select("text"))
+    fitted = quality.QualityFilter(texts, texts.select("doc_id"))
     junk = spark.createDataFrame([(-1, "Q#7 ZX!! " * 30, "bb"), (-2, None, None), (-3, "", "bb")], texts.schema)
     judged = {r["doc_id"]: r["kept"] for r in fitted.judge(texts.union(junk)).collect()}
     assert not (judged.pop(-1) or judged.pop(-2) or judged.pop(-3)) and sum(judged.values()) >= 174
@@ -223,6 +223,36 @@ def test_probabilities_of_the_character_model_add_up():
     assert np.allclose(np.exp(quality.kneser_ney(counts)).sum(axis=-1), 1)
 
 
+def test_texts_of_the_word_model_have_at_most_probability_one(spark):
+    rng = random.Random(5)
+    known = VOCABULARY[:12]
+    taught = [(0, " ".join(rng.choice(known) for _ in range(200))) for _ in range(3)]
+    values, (unknown, none) = word_model.train(spark.createDataFrame(taught, "key long, text string"))
+    value = {r["gram"]: r["value"] for r in values.collect()}
+
+    def score(text):
+        data = np.frombuffer(text.encode(), np.uint8)
+        one, two, three, *_ = word_model.grams(data, np.array([0, len(data)]), np.zeros(1, int))
+        found = np.concatenate([one[1:], two[:-1], three[:-2]]).view(np.int64).tolist()
+        return math.exp((len(one) - 1) * unknown + sum(value.get(g, 0.0) for g in found))
+    assert none is None
+    # Longer texts have the rest.
+    totals = [sum(score(" ".join(ws)) for ws in product([*dict.fromkeys(known), "unheard"], repeat=n)) for n in (1, 2, 3)]
+    assert 0 < sum(totals) < 1
+
+
+def test_repeated_words_are_rejected(spark):
+    """Texts are made up: sentences in a fixed order of words, and the same words repeated."""
+    rng = random.Random(9)
+    frames = [prose(6, rng) for _ in range(12)]
+    good = [(i, " ".join(rng.choice(frames) for _ in range(12)), "en") for i in range(200)]
+    bad = [(1000 + i, " ".join([rng.choice(rng.choice(frames).split())] * 70), "en") for i in range(20)]
+    schema = "doc_id long, text string, lang string"
+    fitted = quality.QualityFilter(spark.createDataFrame(good, schema), spark.createDataFrame(good, schema).select("doc_id"))
+    kept = {r["doc_id"] for r in fitted.keep(spark.createDataFrame(good + bad, schema)).collect()}
+    assert len(kept & {i for i, *_ in good}) >= 190 and not kept & {i for i, *_ in bad}
+
+
 def test_pipeline(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     mix = corpus_pipeline.run(spark, sf001)

@@ -1,9 +1,10 @@
-"""Quality by perplexity under a Kneser-Ney n-gram model of trusted text.
+"""Quality by perplexity under Kneser-Ney n-gram models of trusted text.
 
-The model is an interpolated modified Kneser-Ney model over character classes, so that it reads any
-word. Its n-gram counts are added up by Spark; there are at most ``CLASSES ** ORDER`` of them whatever the
-amount of text, and the finished probabilities travel to the tasks as one table. A document is rejected when
-its perplexity lies outside the range that trusted documents of its language have.
+Two models are counted on all trusted documents: one over words, and one over character classes, which reads any
+word. A document is rejected when its perplexity under either lies outside the range that trusted documents of its
+language have. The character model has at most ``CLASSES ** ORDER`` n-grams and travels to the tasks as one table.
+Of the word model the most frequent n-grams do; the others are joined. Documents are dealt into two halves by their
+text, and each half is scored by the word model of the other, so that trusted documents are not judged by what they taught.
 """
 
 from __future__ import annotations
@@ -12,16 +13,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from unifeed.llm import word_model
 from unifeed.llm.text import chunks
+from unifeed.session import discard, written
 
 ORDER = 4
 CLASSES = 48
 #: Share of trusted documents of a language left outside the accepted range on either side.
 TAIL = 0.001
+#: So many of the most frequent n-grams of words are looked up without a join.
+FREQUENT = 500_000
+MEASURES = ("log_perplexity", "spelling")
 
 
 def _classes() -> np.ndarray:
@@ -78,7 +83,7 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
 
 
 def train(trusted: DataFrame) -> np.ndarray:
-    """Log probabilities of all n-grams, from a bounded sample of trusted texts (column ``text``)."""
+    """Log probabilities of all n-grams, from all trusted texts (column ``text``)."""
     counts = np.zeros(CLASSES**ORDER, np.int64)
     table = trusted.select("text").mapInArrow(_counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
     counts[table["gram"].to_numpy()] = table["n"].to_numpy()
@@ -97,56 +102,86 @@ def log_perplexities(column: pa.Array, model: np.ndarray) -> np.ndarray:
     return out
 
 
-def _scored(docs: DataFrame, model: Broadcast, id_col: str, text_col: str, lang_col: str) -> DataFrame:
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = pa.array(log_perplexities(batch.column("text"), model.value), from_pandas=True)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("lang"), found], ["id", "lang", "log_perplexity"])
-    rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(measure, f"id {rows.schema['id'].dataType.simpleString()}, lang string, log_perplexity double")
-
-
-def _ranges(scored: DataFrame, trusted_ids: DataFrame) -> dict[str | None, tuple[float, float]]:
-    """Accepted range of each language, and under None that of all trusted documents together."""
-    known = scored.join(trusted_ids.distinct(), "id", "left_semi").where(F.col("log_perplexity").isNotNull())
-    marks = F.percentile_approx("log_perplexity", F.array(F.lit(TAIL), F.lit(1 - TAIL)), 10_000)
-    found = {r["lang"]: tuple(r["q"]) for r in known.where(F.col("lang").isNotNull()).groupBy("lang").agg(marks.alias("q")).collect()}
-    overall = known.agg(marks.alias("q")).first()["q"]
-    return found | {None: tuple(overall) if overall else (float("-inf"), float("inf"))}
+def _keyed(docs: DataFrame, text_col: str) -> Column:
+    return F.xxhash64(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
 
 
 class QualityFilter:
-    """Fitted on trusted documents: their bounded sample teaches the model, all of them set the ranges.
+    """Fitted on all trusted documents: they teach the model and set the ranges.
 
-    A language without trusted documents, or none, takes the range of all. Texts shorter than an n-gram, null
-    and empty ones included, are rejected. Without any trusted document every other text is kept.
+    A language without trusted documents, or none, takes the range of all. Texts shorter than an n-gram of
+    characters or without words, null and empty ones included, are rejected. Without any trusted document every other text is kept.
     """
 
-    def __init__(self, docs: DataFrame, trusted_ids: DataFrame, sample: DataFrame, id_col: str = "doc_id",
-                 text_col: str = "text", lang_col: str = "lang") -> None:
+    def __init__(self, docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> None:
         self.columns = id_col, text_col, lang_col
-        self.model = docs.sparkSession.sparkContext.broadcast(train(sample))
-        self.ranges = _ranges(_scored(docs, self.model, *self.columns), trusted_ids.select(F.col(id_col).alias("id")))
+        ids = trusted_ids.select(F.col(id_col).alias("id")).distinct()
+        rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).cast("string").alias("text"), _keyed(docs, text_col).alias("key"))
+        trusted = rows.join(ids, "id", "left_semi").select("key", "text")
+        self.characters = docs.sparkSession.sparkContext.broadcast(train(trusted))
+        self.values, self.unknown = word_model.train(trusted)
+        top = self.values.orderBy(F.desc("times"), "gram").limit(FREQUENT).select("gram", "value").toArrow().sort_by("gram")
+        self.frequent = docs.sparkSession.sparkContext.broadcast((top["gram"].to_numpy(), top["value"].to_numpy()))
+        self.fitted = docs, self._measured(docs)
+        known = rows.select("id", "lang", "key").join(ids, "id", "left_semi").join(self.fitted[1], "key")
+        marks = [F.percentile_approx(m, F.array(F.lit(TAIL), F.lit(1 - TAIL)), 10_000).alias(m) for m in MEASURES]
+        ranges = lambda r: [tuple(r[m] or (float("-inf"), float("inf"))) for m in MEASURES]
+        self.ranges = {r["lang"]: ranges(r) for r in known.where(F.col("lang").isNotNull()).groupBy("lang").agg(*marks).collect()}
+        self.ranges[None] = ranges(known.agg(*marks).first())
+
+    def _measured(self, docs: DataFrame) -> DataFrame:
+        """``log_perplexity`` of a word and ``spelling``, that of a character, for the ``key`` of each text with words.
+
+        Copies add up to the same mean.
+        """
+        characters, frequent, unknown = self.characters, self.frequent, np.array([x or 0.0 for x in self.unknown])
+        other = np.array([h if self.unknown[1 - h] is None else 1 - h for h in (0, 1)])
+
+        names = ["key", "gram", "value", "size", "spelling"]
+
+        def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known, values = frequent.value
+            for batch in batches:
+                keys = batch.column("key").to_numpy()
+                spelling = log_perplexities(batch.column("text"), characters.value)
+                for a, b, data, offsets in chunks(batch.column("text")):
+                    half = other[keys[a:b] & 1]
+                    one, two, three, row, size = word_model.grams(data, offsets, half)
+                    inner = np.concatenate([[False], row[1:] == row[:-1]])
+                    places = [np.flatnonzero(inner), np.flatnonzero(inner[1:]), np.flatnonzero(row[2:] == row[:-2])]
+                    gram = np.concatenate([x[at] for x, at in zip((one, two, three), places)]).view(np.int64)
+                    doc = np.concatenate([row[at] for at in places])
+                    at = np.minimum(np.searchsorted(known, gram), max(len(known) - 1, 0))
+                    hit = known[at] == gram if len(known) else np.zeros(len(gram), bool)
+                    total = (size - 1) * unknown[half] + np.bincount(doc[hit], values[at[hit]], len(size))
+                    some = np.flatnonzero(size > 3)
+                    rest = ~hit & (size[doc] > 3)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys[a:b][some]), pa.nulls(len(some), pa.int64()), pa.array(total[some]), pa.array(size[some] - 2),
+                                                      pa.array(spelling[a:b][some], from_pandas=True)], names)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys[a:b][doc[rest]]), pa.array(gram[rest]), pa.nulls(int(rest.sum()), pa.float64()),
+                                                      pa.nulls(int(rest.sum()), pa.int64()), pa.nulls(int(rest.sum()), pa.float64())], names)
+        texts = docs.select(_keyed(docs, self.columns[1]).alias("key"), F.col(self.columns[1]).cast("string").alias("text"))
+        found = written(texts.mapInArrow(looked_up, "key long, gram long, value double, size long, spelling double"), "quality-n-grams")
+        joined = found.where("gram is not null").select("key", "gram").join(self.values.select("gram", "value"), "gram")
+        sums = found.where("gram is null").select("key", "value", "size", "spelling").unionByName(
+            joined.select("key", "value", F.lit(0).cast("long").alias("size"), F.lit(None).cast("double").alias("spelling")))
+        measured = written(sums.groupBy("key").agg((-F.sum("value") / F.sum("size")).alias("log_perplexity"), F.max("spelling").alias("spelling")), "quality-perplexities")
+        discard(found)
+        return measured
+
+    def _judged(self, docs: DataFrame, *columns: Column) -> DataFrame:
+        ranges, lang = self.ranges, F.col("judged_lang")
+        own = {k: v for k, v in ranges.items() if k is not None}
+        pick = lambda m, i: F.coalesce(*([F.create_map(*[F.lit(x) for k, v in own.items() for x in (k, v[m][i])])[lang]] if own else []), F.lit(ranges[None][m][i]))
+        inside = [F.coalesce(F.col(name).between(pick(m, 0), pick(m, 1)), F.lit(False)) for m, name in enumerate(MEASURES)]
+        measured = self.fitted[1] if docs is self.fitted[0] else self._measured(docs)
+        rows = docs.select(*columns, _keyed(docs, self.columns[1]).alias("key"), F.col(self.columns[2]).alias("judged_lang"))
+        return rows.join(measured, "key", "left").withColumn("kept", inside[0] & inside[1])
 
     def judge(self, docs: DataFrame) -> DataFrame:
-        """Per input row: its id, ``perplexity`` of a character, and ``kept``. Other columns are ignored."""
-        ranges = self.ranges
-        pick = lambda i: F.coalesce(*([F.create_map(*[F.lit(x) for k, v in ranges.items() if k is not None for x in (k, v[i])])[F.col("lang")]]
-                                      if len(ranges) > 1 else []), F.lit(ranges[None][i]))
-        found = _scored(docs, self.model, *self.columns)
-        return found.select(F.col("id").alias(self.columns[0]), F.exp("log_perplexity").alias("perplexity"),
-                            F.coalesce(F.col("log_perplexity").between(pick(0), pick(1)), F.lit(False)).alias("kept"))
+        """Per input row: its id, ``perplexity`` of a word, and ``kept``. Other columns are ignored."""
+        return self._judged(docs, F.col(self.columns[0]).alias("id")).select(F.col("id").alias(self.columns[0]), F.exp("log_perplexity").alias("perplexity"), "kept")
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The accepted rows, with all their columns."""
-        model, ranges = self.model, self.ranges
-
-        def accepted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                row = batch.column("row")
-                found = log_perplexities(batch.column("text"), model.value)
-                low, high = np.array([ranges.get(x, ranges[None]) for x in batch.column("lang").to_pylist()]).reshape(-1, 2).T
-                yield pa.RecordBatch.from_arrays([row], ["row"]).filter(pa.array((found >= low) & (found <= high)))
-        _, text_col, lang_col = self.columns
-        rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).cast("string").alias("text"), F.col(lang_col).alias("lang"))
-        return rows.mapInArrow(accepted, rows.select("row").schema).select("row.*")
+        return self._judged(docs, F.struct(*docs.columns).alias("row")).where("kept").select("row.*")

@@ -57,8 +57,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_filter(docs: DataFrame, labels: DataFrame) -> quality.QualityFilter:
     """The quality filter fitted on the documents labelled as good."""
-    trusted = labels.where(F.col("quality") == 1).select("doc_id", "quality")
-    return quality.QualityFilter(docs, trusted, labelled_sample(docs, trusted, "quality"))
+    trusted = labels.where(F.col("quality") == 1).select("doc_id")
+    return quality.QualityFilter(docs, trusted)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
