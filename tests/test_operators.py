@@ -96,7 +96,8 @@ def test_salted_lookup_join_equals_plain_join(spark):
         [("hot" if i % 10 else f"k{i}", "s", f"m{i}") for i in range(3000)], "k string, s string, m string")
     lookup = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n")).withColumn("v", F.concat(F.lit("v-"), "k"))
     splits = hot_key_splits(lookup, "k", "n", rows_per_split=100)
-    assert splits == {"hot": 27}
+    assert [tuple(r) for r in splits.collect()] == [("hot", 27)]
+    assert hot_key_splits(lookup, "k", "n") is None
     plain = sorted(rows.join(lookup, "k").select("m", "v").collect())
     salted = sorted(salted_lookup_join(rows, lookup, "k", splits, ["s", "m"]).select("m", "v").collect())
     assert plain == salted

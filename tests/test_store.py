@@ -58,5 +58,5 @@ def test_broken_contract_writes_nothing(spark, tmp_path):
                           ).write.parquet(f"{tables}/deliveries.parquet")
     store = TableStore(spark, f"{tmp_path}/store").create()
     with pytest.raises(ContractViolation):
-        pipeline.apply_step(store, Tables(spark, tables), T0, refresh=True)
+        pipeline.refresh_layers(store, Tables(spark, tables), T0)
     assert [p.name for p in (tmp_path / "store").iterdir()] == ["_commits"]

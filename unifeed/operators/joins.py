@@ -30,24 +30,26 @@ def rows_with_keys(big: DataFrame, keys: DataFrame, on: list[str], limit: int =
 
 # Rows per task aimed at when a hot key's rows are split across tasks.
 ROWS_PER_SPLIT = 1_000_000
-# At most this many keys are treated as hot (their split counts travel in the plan as a literal map).
-MAX_HOT_KEYS = 1000
+# Splits grow with the input so that fewer keys than this can ever be hot; they are broadcast.
+SPLIT_KEYS = 100_000
 
 
-def hot_key_splits(counts: DataFrame, key: str, count_col: str, rows_per_split: int = ROWS_PER_SPLIT,
-                   max_keys: int = MAX_HOT_KEYS) -> dict[str, int]:
-    """Keys whose row count exceeds ``rows_per_split``, with the number of splits each needs.
+def hot_key_splits(counts: DataFrame, key: str, count_col: str,
+                   rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame | None:
+    """Every key with more rows than one task should join, with the number of ``splits`` it needs.
 
     ``counts`` holds one row per key with its exact row count (for example the
     golden table's ``source_count``), so finding hot keys costs no extra pass
-    over the rows; at most ``max_keys`` of the largest are returned.
+    over the rows. None when there are no such keys.
     """
-    hot = (counts.where(F.col(count_col) > rows_per_split).orderBy(F.desc(count_col), key)
-           .limit(max_keys).select(key, count_col).collect())
-    return {r[key]: -(-int(r[count_col]) // rows_per_split) for r in hot}
+    total, most = counts.agg(F.sum(count_col), F.max(count_col)).first()
+    size = max(rows_per_split, -(-int(total or 0) // SPLIT_KEYS))
+    if (most or 0) <= size:
+        return None
+    return counts.where(F.col(count_col) > size).select(key, F.ceil(F.col(count_col) / size).cast("long").alias("splits"))
 
 
-def salted_lookup_join(rows: DataFrame, lookup: DataFrame, key: str, splits: dict[str, int],
+def salted_lookup_join(rows: DataFrame, lookup: DataFrame, key: str, splits: DataFrame | None,
                        salt_from: list[str]) -> DataFrame:
     """Inner-join ``rows`` to ``lookup`` (one row per key), splitting hot keys across tasks.
 
@@ -55,10 +57,10 @@ def salted_lookup_join(rows: DataFrame, lookup: DataFrame, key: str, splits: dic
     ``salt_from``; its single lookup row is replicated once per salt. Other
     keys use salt 0, so the join is an ordinary equi-join on (key, salt).
     """
-    if not splits:
+    if splits is None:
         return rows.join(lookup, key)
-    sizes = F.create_map(*[x for k, n in splits.items() for x in (F.lit(k), F.lit(n))])
-    n = F.coalesce(F.element_at(sizes, F.col(key)), F.lit(1))
-    salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_from), n.cast("long")))
-    salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), (n - 1).cast("long"))))
-    return salted_rows.join(salted_lookup, [key, "_salt"]).drop("_salt")
+    hot = F.broadcast(splits.select(key, F.col("splits").alias("_splits")))
+    n = F.coalesce("_splits", F.lit(1).cast("long"))
+    salted_rows = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*salt_from), n)).drop("_splits")
+    salted_lookup = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), n - 1)))
+    return salted_rows.join(salted_lookup.drop("_splits"), [key, "_salt"]).drop("_salt")

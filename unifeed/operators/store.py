@@ -5,10 +5,11 @@ The store therefore writes every change to a fresh folder and publishes it by
 appending one row to a small commit log (``_commits``) that names the folders of
 its tables. Readers see only folders named there:
 
-* append tables (raw, staged, quarantine) are the union of versions from the
-  latest full refresh up to the latest commit;
-* snapshot tables (golden, lineage) are the single version of the latest commit
-  that wrote them.
+* append tables (raw, staged, lineage, quarantine) are the union of versions from
+  the latest full refresh up to the latest commit;
+* keyed tables (golden) hold a new row for each key that a step changed. The newest
+  row of a key counts. Now and then ``merge`` writes the newest rows as one whole
+  table, from which later reads start.
 
 A step that dies before its commit leaves folders that nothing reads, so whatever
 step runs next publishes only its own rows. One writer per store is assumed.
@@ -16,6 +17,7 @@ step runs next publishes only its own rows. One writer per store is assumed.
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -101,30 +103,42 @@ DQ_LOG_SCHEMA = T.StructType([
     T.StructField("ran_at", T.TimestampType()),
 ])
 
-CHANGES_SCHEMA = T.StructType([
+# Kept with each golden row: the step that wrote it, what it changed, and which staged row won.
+GOLDEN_STEP_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()),
     T.StructField("delivery_id", T.StringType()),
-    T.StructField("match_key", T.StringType()),
     T.StructField("change", T.StringType()),
     T.StructField("new_rows", T.LongType()),
-    T.StructField("source_count", T.LongType()),
-    T.StructField("golden_id", T.LongType()),
+    T.StructField("renamed", T.BooleanType()),
+    T.StructField("winner_source", T.StringType()),
+    T.StructField("winner_member_id", T.StringType()),
+    T.StructField("winner_staged_at", T.TimestampType()),
 ])
 
 
 @dataclass(frozen=True)
 class TableDef:
+    """A stored table. With ``key``, a step stores new rows of the keys it changes; ``step_schema`` goes with them."""
+
     name: str
     schema: T.StructType
-    snapshot: bool
     partition_by: tuple[str, ...] = ()
+    key: str | None = None
+    step_schema: T.StructType = T.StructType([])
+
+    @property
+    def stored(self) -> T.StructType:
+        return T.StructType([*self.schema.fields, *self.step_schema.fields])
 
 
-RAW = TableDef("members_raw", RAW_SCHEMA, snapshot=False, partition_by=("source_system",))
-STAGED = TableDef("members_staged", STAGED_SCHEMA, snapshot=False)
-GOLDEN = TableDef("members_golden", GOLDEN_SCHEMA, snapshot=True)
-LINEAGE = TableDef("member_sources", LINEAGE_SCHEMA, snapshot=True)
-QUARANTINE = TableDef("members_quarantine", QUARANTINE_SCHEMA, snapshot=False)
-CHANGES = TableDef("golden_changes", CHANGES_SCHEMA, snapshot=False)
+RAW = TableDef("members_raw", RAW_SCHEMA, partition_by=("source_system",))
+STAGED = TableDef("members_staged", STAGED_SCHEMA)
+GOLDEN = TableDef("members_golden", GOLDEN_SCHEMA, key="match_key", step_schema=GOLDEN_STEP_SCHEMA)
+LINEAGE = TableDef("member_sources", LINEAGE_SCHEMA)
+QUARANTINE = TableDef("members_quarantine", QUARANTINE_SCHEMA)
+
+# Commits that hold a keyed table whole.
+WHOLE_KINDS = ("refresh", "merge")
 
 
 @dataclass(frozen=True)
@@ -188,37 +202,96 @@ class TableStore:
         applied = frozenset(r[2] for r in log if r[0] >= base and r[2] is not None)
         return Snapshot(version, base, applied)
 
-    def commit(self, version: int, kind: str, tables: list[str], run_ts: datetime,
+    def commit(self, version: int, kind: str, tables: list[str] | dict[str, str], run_ts: datetime,
                delivery_id: str | None = None) -> None:
-        folders = {name: self._written[name] for name in tables}
-        row = [(version, kind, delivery_id, folders, run_ts, datetime.now(timezone.utc))]
-        self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
-            self.path("_commits")
-        )
+        """Publish one version: the tables just written by ``write``, or folders returned by ``write_steps``."""
+        folders = tables if isinstance(tables, dict) else {name: self._written[name] for name in tables}
+        row = {"version": version, "kind": kind, "delivery_id": delivery_id, "folders": folders,
+               "run_ts": run_ts.astimezone(timezone.utc).isoformat(), "committed_at": datetime.now(timezone.utc).isoformat()}
+        self._publish(f"{self.path('_commits')}/{version:012d}.json", json.dumps(row) + "\n")
         self._commit_rows().append((version, kind, delivery_id, folders))
         self._written.clear()
 
+    def _publish(self, path: str, text: str) -> None:
+        """Put a small file in place whole. Fails if it is there already: then another writer was faster."""
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        store = target.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        draft = self.spark._jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{uuid.uuid4().hex}")
+        out = store.create(draft)
+        out.write(bytearray(text.encode()))
+        out.close()
+        if store.exists(target) or not store.rename(draft, target):
+            raise OSError(f"cannot commit {path}")
+
     # -- tables ------------------------------------------------------------------
 
+    def _folders(self, table: TableDef, first: int, last: int) -> list[str]:
+        return [r[3][table.name] for r in self._commit_rows() if first <= r[0] <= last and table.name in r[3]]
+
+    def _stored(self, table: TableDef, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], table.stored)
+        return self.spark.read.schema(table.stored).option("basePath", self.path(table)).parquet(
+            *[f"{self.path(table)}/{f}" for f in folders]).select(*table.stored.names)
+
+    def _whole(self, table: TableDef, snap: Snapshot) -> int:
+        """The latest version that holds a keyed table whole."""
+        return max((r[0] for r in self._commit_rows()
+                    if r[0] <= snap.version and r[1] in WHOLE_KINDS and table.name in r[3]), default=0)
+
+    def latest(self, table: TableDef, snap: Snapshot | None = None) -> DataFrame:
+        """A table's committed rows with all stored columns; of a keyed table, the newest row of each key."""
+        snap = snap or self.snapshot()
+        if table.key is None:
+            return self._stored(table, self._folders(table, snap.base, snap.version))
+        folders = self._folders(table, self._whole(table, snap), snap.version)
+        rows = self._stored(table, folders)
+        if len(folders) < 2:
+            return rows
+        newest = F.max(F.struct("version", *[c for c in table.stored.names if c not in ("version", table.key)]))
+        return rows.groupBy(table.key).agg(newest.alias("row")).select(table.key, "row.*").select(*table.stored.names)
+
     def read(self, table: TableDef, snap: Snapshot | None = None) -> DataFrame:
         """The committed content of a table (empty if never written)."""
-        snap = snap or self.snapshot()
-        first = 0 if table.snapshot else snap.base
-        folders = [r[3][table.name] for r in self._commit_rows()
-                   if first <= r[0] <= snap.version and table.name in r[3]]
-        if not folders:
-            return self.spark.createDataFrame([], table.schema)
-        paths = [f"{self.path(table)}/{f}" for f in (folders[-1:] if table.snapshot else folders)]
-        return self.spark.read.schema(table.schema).option("basePath", self.path(table)).parquet(*paths).select(
-            *table.schema.names)
+        return self.latest(table, snap).select(*table.schema.names)
+
+    def steps(self, table: TableDef) -> DataFrame:
+        """Every row that a delivery stored in a keyed table since the last full refresh."""
+        snap = self.snapshot()
+        return self._stored(table, [r[3][table.name] for r in self._commit_rows()
+                                    if r[0] >= snap.base and r[1] not in WHOLE_KINDS and table.name in r[3]])
+
+    def merge(self, table: TableDef, run_ts: datetime) -> bool:
+        """Write a keyed table whole once the rows stored since then outnumber it.
+
+        So the rows written by all merges together stay in proportion to those that the steps wrote.
+        """
+        snap = self.snapshot()
+        whole = self._whole(table, snap)
+        beside = self._stored(table, self._folders(table, whole + 1, snap.version)).count()
+        if beside <= self._stored(table, self._folders(table, whole, whole)).count():
+            return False
+        self.write(table, self.latest(table, snap), snap.version + 1)
+        self.commit(snap.version + 1, "merge", [table.name], run_ts)
+        return True
 
     def write(self, table: TableDef, df: DataFrame, version: int) -> None:
         """Write ``df`` to a fresh folder of ``table``, which the next commit publishes."""
-        folder = f"attempt={version}-{uuid.uuid4().hex[:12]}"
-        df.select(*[F.col(f.name).cast(f.dataType) for f in table.schema.fields]).write.partitionBy(
+        folder = f"attempt={uuid.uuid4().hex[:12]}/step={version}"
+        df.select(*[F.col(f.name).cast(f.dataType) for f in table.stored.fields]).write.partitionBy(
             *table.partition_by).parquet(f"{self.path(table)}/{folder}")
         self._written[table.name] = folder
 
+    def write_steps(self, table: TableDef, df: DataFrame) -> dict[int, str]:
+        """Write the rows of several steps (column ``version``) in one job; the folder of each step that has rows."""
+        folder = f"attempt={uuid.uuid4().hex[:12]}"
+        path = f"{self.path(table)}/{folder}"
+        (df.select(*[F.col(f.name).cast(f.dataType) for f in table.stored.fields], F.col("version").alias("step"))
+         .hint("rebalance", "step").write.partitionBy("step", *table.partition_by).parquet(path))
+        made = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        names = [f.getPath().getName() for f in made.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(made)]
+        return {int(n.removeprefix("step=")): f"{folder}/{n}" for n in names if n.startswith("step=")}
+
 
 class AppendLog:
     """An append-only Parquet table with no versions (the DQ log)."""

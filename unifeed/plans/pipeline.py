@@ -3,8 +3,7 @@
 Every job runs as one *step* against a ``TableStore``: it computes its new
 rows, checks the declared constraints of what it is about to write, writes a
 new version of each table and only then commits. A failure anywhere leaves
-the store as it was. The same step applies one delivery at a time in
-``unifeed.plans.incremental`` and in the streaming jobs.
+the store as it was. ``unifeed.plans.incremental`` adds deliveries to stored layers.
 """
 
 from __future__ import annotations
@@ -19,18 +18,13 @@ from unifeed.functions.numbers import ratio
 from unifeed.operators.conform import conform_lines, union_feeds
 from unifeed.operators.contracts import contract_report, require
 from unifeed.operators.ids import number_rows
-from unifeed.operators.joins import join_small, rows_with_keys
 from unifeed.operators.staging import stage
-from unifeed.operators.store import (CHANGES, GOLDEN, GOLDEN_SCHEMA, LINEAGE, RAW, STAGED, Snapshot,
-                                     TableStore)
+from unifeed.operators.store import GOLDEN, LINEAGE, RAW, STAGED, Snapshot, TableStore
 from unifeed.operators.survive import default_priorities, golden_rows, lineage
 from unifeed.plans.layers import DEFAULT_RUN_TS, timestamp_literal
 from unifeed.session import ensure_checkpoint_dir, work_dir
 from unifeed.sources.feeds import MEMBER_FEEDS, Tables, feed_rows_from_raw, raw_payload
 
-# Golden columns a stored key takes from a later run; the others keep their first values.
-DEFAULT_UPDATE_COLUMNS = ("first_name", "last_name", "source_count", "last_seen")
-
 
 @dataclass
 class StepResult:
@@ -67,14 +61,11 @@ def raw_candidates(rows: dict[str, DataFrame], feeds) -> DataFrame:
 
 
 def land(store: TableStore, snap: Snapshot | None, version: int, rows: dict[str, DataFrame],
-         feeds, run_ts: datetime, delivery_ids: list[str] | None = None) -> tuple[dict[str, int], dict[str, int]]:
+         feeds, run_ts: datetime) -> tuple[dict[str, int], dict[str, int]]:
     """Land every line once, keyed by (source_system, delivery_id, line_no).
 
-    An identity already stored is skipped whatever its content. When the input
-    is known to hold only some deliveries, only stored identities of those
-    deliveries are compared (a pushed-down filter on the stored table). Returns
-    lines read and lines newly landed per source, both observed during the
-    single write job.
+    An identity already stored is skipped whatever its content. Returns lines read
+    and lines newly landed per source, both observed during the single write job.
     """
     sources = [spec.source_system for spec in feeds]
     read_obs = Observation("lines_read")
@@ -84,10 +75,7 @@ def land(store: TableStore, snap: Snapshot | None, version: int, rows: dict[str,
     ident = ["source_system", "delivery_id", "line_no"]
     new = candidates.dropDuplicates(ident)
     if snap is not None:
-        stored = store.read(RAW, snap).select(*ident)
-        if delivery_ids is not None:
-            stored = stored.where(F.col("delivery_id").isin(delivery_ids))
-        new = new.join(stored, ident, "left_anti")
+        new = new.join(store.read(RAW, snap).select(*ident), ident, "left_anti")
     new = new.withColumn("ingested_at", timestamp_literal(run_ts)).observe(landed_obs, *per_source)
     store.write(RAW, new, version)
     read = {s: int(read_obs.get.get(s, 0) or 0) for s in sources}
@@ -99,61 +87,11 @@ def _max_id(df: DataFrame, col: str) -> int:
     return int(df.agg(F.max(col)).first()[0] or 0)
 
 
-def upsert_golden(old: DataFrame | None, computed: DataFrame, run_ts: datetime,
-                  update_columns=DEFAULT_UPDATE_COLUMNS) -> DataFrame:
-    """Insert new keys whole; on stored keys update only ``update_columns``.
+def refresh_layers(store: TableStore, tables: Tables, run_ts: datetime, feeds=MEMBER_FEEDS,
+                   priorities: dict[str, int] | None = None, on_violation: str = "raise",
+                   check_all: bool = False) -> StepResult:
+    """Land, stage, choose golden records and link them, as one committed version that replaces all before it.
 
-    New keys are numbered after the stored maximum in ascending match_key order.
-    A column is taken by which side is present, not with ``coalesce``, so a
-    stored NULL stays NULL. Stored keys are never deleted.
-    """
-    cols = [f.name for f in GOLDEN_SCHEMA.fields]
-    now = timestamp_literal(run_ts)
-    computed = computed.withColumn("created_at", now)
-    if old is None:
-        return number_rows(computed, ["match_key"], "golden_id", 1).select(*cols)
-    start = _max_id(old, "golden_id") + 1
-    o = old.select(*cols)
-    n = computed.select(*[c for c in cols if c != "golden_id"]).withColumn("_new", F.lit(True))
-    renamed_n = n.select(*[F.col(c).alias(f"n_{c}") for c in n.columns])
-    # Stored keys take the recomputed values of the update columns; the recomputed side holds only
-    # the keys a step touched, so it is broadcast when small and the stored table is not shuffled.
-    joined = join_small(o, renamed_n, o["match_key"] == renamed_n["n_match_key"], "left")
-    updated = joined.select(*[
-        (F.when(F.col("n__new"), F.col(f"n_{c}")).otherwise(F.col(c)) if c in update_columns else F.col(c)).alias(c)
-        for c in cols
-    ])
-    stored_keys = rows_with_keys(o.select("match_key"), computed, ["match_key"])
-    fresh = computed.join(stored_keys, "match_key", "left_anti").select(*[c for c in cols if c != "golden_id"])
-    inserted = number_rows(fresh, ["match_key"], "golden_id", start).select(*cols)
-    return updated.unionByName(inserted)
-
-
-def change_rows(delivery_id: str, new_staged: DataFrame, old: DataFrame | None, golden: DataFrame) -> DataFrame:
-    """Per key touched by a step: insert or update, rows added, and the key's values after it."""
-    added = new_staged.groupBy("match_key").agg(F.count(F.lit(1)).alias("new_rows"))
-    after = golden.select("match_key", "source_count", "golden_id")
-    out = added.join(after, "match_key")
-    if old is None:
-        out = out.withColumn("change", F.lit("insert"))
-    else:
-        known = old.select("match_key").withColumn("_known", F.lit(True))
-        out = out.join(known, "match_key", "left").withColumn(
-            "change", F.when(F.col("_known"), F.lit("update")).otherwise(F.lit("insert"))
-        )
-    return out.select(F.lit(delivery_id).alias("delivery_id"), "match_key", "change", "new_rows",
-                      "source_count", "golden_id")
-
-
-def apply_step(store: TableStore, tables: Tables, run_ts: datetime, refresh: bool,
-               delivery_ids: list[str] | None = None, feeds=MEMBER_FEEDS,
-               priorities: dict[str, int] | None = None, record_changes: bool = False,
-               update_columns=DEFAULT_UPDATE_COLUMNS, on_violation: str = "raise",
-               check_all: bool = False) -> StepResult:
-    """Land, stage, upsert golden and rebuild lineage for some input, as one committed version.
-
-    ``refresh`` ignores everything stored (a full refresh); otherwise stored
-    raw identities and staged source ids are skipped and golden rows are upserted.
     The staged, golden and lineage layers are checked against their declared
     constraints before anything is written: with ``on_violation="raise"`` a
     violation raises ``ContractViolation``; with ``"report"`` the step stops
@@ -162,57 +100,31 @@ def apply_step(store: TableStore, tables: Tables, run_ts: datetime, refresh: boo
     """
     spark = store.spark
     ensure_checkpoint_dir(spark)
-    priorities = priorities or default_priorities(feeds)
-    snap = store.snapshot()
-    version = snap.version + 1
-    prior = None if refresh else snap
-    rows = feed_rows(tables, feeds, delivery_ids)
+    version = store.snapshot().version + 1
+    now = timestamp_literal(run_ts)
+    rows = feed_rows(tables, feeds)
 
     conformed = union_feeds([conform_lines(rows[s.source_system], s) for s in feeds])
-    candidates = stage(conformed, tables.deliveries(), timestamp_literal(run_ts))
-    if prior is not None:
-        stored_staged = store.read(STAGED, prior)
-        ids = ["source_system", "source_member_id"]
-        known = rows_with_keys(stored_staged.select(*ids), candidates, ids)
-        candidates = candidates.join(known, ids, "left_anti")
-        start = _max_id(stored_staged, "staged_id") + 1
-    else:
-        stored_staged = None
-        start = 1
-    # Staged ids need only be unique: the stored maximum plus a per-row id, fixed by one checkpoint.
-    new_staged = candidates.withColumn(
-        "staged_id", (F.lit(start) + F.monotonically_increasing_id()).cast("long")).checkpoint(eager=True)
-    staged_all = new_staged if stored_staged is None else stored_staged.unionByName(new_staged)
-
-    old_golden = None if prior is None or prior.version == 0 else store.read(GOLDEN, prior)
-    if old_golden is not None:
-        # Only keys that gained staged rows can change; the others keep their stored values.
-        scope = rows_with_keys(staged_all, new_staged, ["match_key"])
-    else:
-        scope = staged_all
-    computed = golden_rows(scope, priorities)
-    golden = upsert_golden(old_golden, computed, run_ts, update_columns)
-    if old_golden is not None:
-        # The merged table is read by the checks and the write; materialize it once.
-        golden = golden.checkpoint(eager=True)
-    links = lineage(staged_all, golden).withColumn("linked_at", timestamp_literal(run_ts)).checkpoint(eager=True)
-
-    report = contract_report(spark, new_staged, golden, links, full=check_all)
+    # Staged ids need only be unique: a per-row id, fixed by one checkpoint.
+    staged = stage(conformed, tables.deliveries(), now).withColumn(
+        "staged_id", F.monotonically_increasing_id() + 1).checkpoint(eager=True)
+    golden = number_rows(golden_rows(staged, priorities or default_priorities(feeds)).withColumn("created_at", now),
+                         ["match_key"], "golden_id")
+    links = lineage(staged, golden).withColumn("linked_at", now).checkpoint(eager=True)
+
+    report = contract_report(spark, staged, golden, links, full=check_all)
     if on_violation == "report":
         if report.where(~F.col("passed")).count():
             return StepResult(version, {}, {}, report, committed=False)
     else:
         require(report)
-    read, landed = land(store, prior, version, rows, feeds, run_ts, delivery_ids)
-    store.write(STAGED, new_staged, version)
-    store.write(GOLDEN, golden, version)
+    read, landed = land(store, None, version, rows, feeds, run_ts)
+    store.write(STAGED, staged, version)
+    store.write(GOLDEN, golden.select(
+        "*", F.lit(version).alias("version"), F.lit(None).cast("string").alias("delivery_id"), F.lit("insert").alias("change"),
+        F.col("source_count").alias("new_rows"), F.lit(False).alias("renamed"), now.alias("winner_staged_at")), version)
     store.write(LINEAGE, links, version)
-    tables_written = [RAW.name, STAGED.name, GOLDEN.name, LINEAGE.name]
-    if record_changes and delivery_ids:
-        store.write(CHANGES, change_rows(delivery_ids[0], new_staged, old_golden, golden), version)
-        tables_written.append(CHANGES.name)
-    store.commit(version, "refresh" if refresh else "delivery", tables_written, run_ts,
-                 delivery_ids[0] if delivery_ids and len(delivery_ids) == 1 else None)
+    store.commit(version, "refresh", [RAW.name, STAGED.name, GOLDEN.name, LINEAGE.name], run_ts)
     return StepResult(version, read, landed, report)
 
 
@@ -261,7 +173,7 @@ def reconcile_into(store: TableStore, tables: Tables, run_ts: datetime = DEFAULT
                    feeds=MEMBER_FEEDS, priorities: dict[str, int] | None = None) -> DataFrame:
     """Full refresh into ``store``; one row of layer counts and the reduction ratio."""
     spark = store.spark
-    apply_step(store, tables, run_ts, refresh=True, feeds=feeds, priorities=priorities)
+    refresh_layers(store, tables, run_ts, feeds=feeds, priorities=priorities)
     snap = store.snapshot()
     raw = store.read(RAW, snap)
     counts = raw.groupBy("source_system").count().collect()
@@ -290,14 +202,14 @@ def ingest_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full refresh; the staged table as written."""
     store = open_store(spark, purpose="stage")
-    apply_step(store, Tables(spark, tables_dir), DEFAULT_RUN_TS, refresh=True)
+    refresh_layers(store, Tables(spark, tables_dir), DEFAULT_RUN_TS)
     return store.read(STAGED)
 
 
 def golden_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full refresh; the golden table as written (lineage is rebuilt alongside)."""
     store = open_store(spark, purpose="golden")
-    apply_step(store, Tables(spark, tables_dir), DEFAULT_RUN_TS, refresh=True)
+    refresh_layers(store, Tables(spark, tables_dir), DEFAULT_RUN_TS)
     return store.read(GOLDEN).drop("created_at")
 
 

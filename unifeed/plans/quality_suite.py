@@ -17,7 +17,7 @@ from unifeed.functions import cleanse as C
 from unifeed.operators import quality as Q
 from unifeed.operators.store import DQ_LOG_SCHEMA, GOLDEN, LINEAGE, RAW, STAGED, AppendLog, TableStore
 from unifeed.plans.layers import DEFAULT_RUN_TS, timestamp_literal
-from unifeed.plans.pipeline import apply_step, open_store, reconcile_into
+from unifeed.plans.pipeline import open_store, reconcile_into, refresh_layers
 from unifeed.sources.feeds import MEMBER_FEEDS, Tables
 
 AS_OF = date(2026, 1, 1)
@@ -200,6 +200,6 @@ def validate_layer_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     returned either way.
     """
     store = open_store(spark, purpose="contracts")
-    result = apply_step(store, Tables(spark, tables_dir), DEFAULT_RUN_TS, refresh=True,
+    result = refresh_layers(store, Tables(spark, tables_dir), DEFAULT_RUN_TS,
                         on_violation="report", check_all=True)
     return result.contracts
