@@ -194,24 +194,24 @@ class Tables:
 
 # Consecutive matches of this pattern cover a JSON text up to each number outside its strings.
 _UP_TO_NUMBER = r'(\G(?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
-_HOLDS_NUMBER = r":[ \t\r\n]*-?[0-9]"
-_NUMBER = r"\A-?[0-9][0-9.eE+-]*\z"
+_HOLDS_NUMBER = r':(?<=[" \t\r\n]:)[ \t\r\n]*-?[0-9]'
 
 
 def is_json_object(payload: Column) -> Column:
     """Whether a text is one JSON object with nothing before or after it but white space."""
     found = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<string>")
-    return F.coalesce((F.size(found) == 1) & found[0].startswith("{") & F.rtrim(payload, F.lit(" \t\r\n")).endswith("}"), F.lit(False))
+    one = F.exists(F.array(found), lambda x: (F.size(x) == 1) & x[0].startswith("{"))  # parses once
+    return F.coalesce(F.rtrim(payload, F.lit(" \t\r\n")).endswith("}") & one, F.lit(False))
 
 
-def _as_delivered(payload: Column, name: str) -> Column:
-    """A field read by ``json_tuple``, with the digits of a number as they stand in the payload.
+def _with_numbers_as_text(payload: Column) -> Column:
+    """The payload with its numbers as strings, which JSON readers leave alone; others they rewrite (1.10 as 1.1)."""
+    return F.when(payload.rlike(_HOLDS_NUMBER), F.regexp_replace(payload, _UP_TO_NUMBER, '$1"$2"')).otherwise(payload)
 
-    JSON readers rewrite numbers (1.10 as 1.1), so these are read again from a copy that has them as strings.
-    """
-    quoted = F.regexp_replace(payload, _UP_TO_NUMBER, '$1"$2"')
-    again = payload.rlike(_HOLDS_NUMBER) & F.col(name).rlike(_NUMBER)
-    return F.when(again, F.get_json_object(quoted, f"$.{name}")).otherwise(F.col(name)).alias(name)
+
+def _as_delivered(payload: Column, name: str) -> Column:
+    """A field read with numbers as text; nested values are read again, as they hold numbers of their own."""
+    return F.when(F.col(name).startswith("{") | F.col(name).startswith("["), F.get_json_object(payload, f"$.{name}")).otherwise(F.col(name)).alias(name)
 
 
 def raw_fields(rows: DataFrame, spec: FeedSpec, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -230,7 +230,7 @@ def raw_fields(rows: DataFrame, spec: FeedSpec, carry: tuple[str, ...] = ()) ->
         read = rows.select(
             *ident,
             payload.alias("payload"),
-            F.json_tuple(payload, *spec.fields).alias(*spec.fields),
+            F.json_tuple(_with_numbers_as_text(payload), *spec.fields).alias(*spec.fields),
         )
         return read.select("delivery_id", "line_no", *carry, "payload",
                            *[_as_delivered(F.col("payload"), f) for f in spec.fields])
