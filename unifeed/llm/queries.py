@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unifeed.llm import decontaminate, exact_dedup, jaccard_join, language_id, lattice_lm, mixing, pii, quality, token_counts, toxicity
+from unifeed.llm import decontaminate, exact_dedup, jaccard_join, language_id, lattice_lm, mixing, packing, pii, quality, token_counts, toxicity
 from unifeed.llm.samples import labelled_sample
 
 #: Texts with more tokens do not fit the model's context.
@@ -90,3 +90,9 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the group that links of similar shingle sets put it in."""
     return jaccard_join.similar_documents(_table(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the pieces of every document go in training sequences of 1024 tokens."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack(_table(spark, tables_dir, "documents"), path)
