@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unifeed.llm import decontaminate, exact_dedup, jaccard_join, language_id, lattice_lm, mixing, packing, pii, quality, token_counts, toxicity
+from unifeed.llm import decontaminate, exact_dedup, jaccard_join, language_id, lattice_lm, lexical_search, mixing, packing, pii, quality, token_counts, toxicity
 from unifeed.llm.samples import labelled_sample
 
 #: Texts with more tokens do not fit the model's context.
@@ -96,3 +96,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where the pieces of every document go in training sequences of 1024 tokens."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packing.pack(_table(spark, tables_dir, "documents"), path)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return lexical_search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

@@ -73,10 +73,10 @@ def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int
         first = end
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Hash every word of the documents laid end to end in ``data``."""
+def words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> Words:
+    """Hash every word of the documents laid end to end in ``data``; ``between`` says which bytes part words."""
     data = _LOWER[data]
-    solid = ~_SPACE[data]
+    solid = ~between[data]
     start, end = solid.copy(), solid.copy()
     start[1:] &= ~solid[:-1]
     end[:-1] &= ~solid[1:]
