@@ -6,8 +6,11 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from unifeed.sources.feeds import API, LEGACY, PARTNER
 from unifeed.sources.files import read_deliveries
+from unifeed.sources.records import records
 
 
 def test_csv_round_trip(spark):
@@ -71,3 +74,47 @@ def test_csv_fields_by_name_and_files_by_whole_path(spark):
     assert sorted(map(tuple, rows), key=lambda r: r[:2]) == [
         ("A", 1, "LGY1", "a\\b", "02134", None), ("A", 2, "LGY2", None, "", None),
         ("B", 1, "LGY3", None, "07686", None), ("D", 1, "LGY4", None, None, None)]
+
+
+def write_files(texts):
+    """Made-up file texts, written as they are; {name: path}."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    paths = {name: f"{folder}/{name}" for name in texts}
+    for name, text in texts.items():
+        with open(paths[name], "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    return paths
+
+
+@pytest.mark.parametrize("block", ["128m", "57b"])
+def test_records_keep_their_text_however_a_file_is_split(spark, block):
+    # Deliberately awkward values: brackets, commas, quotes and line breaks inside strings, and values that are no objects.
+    values = ['{"id": 1.10, "a": "x, [y] {z"}', '[1, {"b": [2, "]"]}]', '"a \\"quoted\\", text\\\\"', "null", "5e2", "{}", '{"n":\n {"m": [1,2.50]}}', '"é, ü"'] * 9
+    lines = ['1,"a, ""b""\nc",x\\', "2,,", "3", '4,"\n\n",é', '5,"""",""'] * 9
+    paths = write_files({"a.json": "\ufeff [" + " ,\n".join(values) + "]\n", "b.jsonl": "\n".join(v.replace("\n", "") for v in values) + "\n\n",
+                         "c.csv": "\ufeffid,name,note\r\n" + "\r\n".join(lines), "d.json": " [ ] ", "e.csv": "id\n", "f.jsonl": ""})
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    try:
+        found, faults = records(spark, {k: [p for p in paths.values() if p.endswith(f".{k}")] for k in ("csv", "json", "jsonl")})
+        rows = {}
+        for r in found.orderBy("path", "record_no").collect():
+            rows.setdefault(r["path"][-6:].split("/")[-1].removeprefix("/"), []).append((r["record_no"], r["text"]))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert faults.collect() == []
+    assert rows["a.json"] == list(enumerate(values, 1))
+    assert next(v for k, v in rows.items() if k.endswith("jsonl")) == [(i, v.replace("\n", "")) for i, v in enumerate(values, 1)]
+    assert rows["/c.csv".strip("/")] == list(enumerate(["id,name,note", *lines]))
+    assert len(rows) == 4 and rows["e.csv"] == [(0, "id")]
+
+
+def test_damaged_files_are_named(spark):
+    # Deliberately damaged texts, cut off or with something before, between or after their values.
+    bad = {"cut.json": '[{"id": "1"}, {"id": "2', "half.json": '[{"id": "1"}, ', "object.json": '{"id": "1"}', "two.json": '[{"id": "1"}] [{"id": "2"}]',
+           "gap.json": '[{"id": "1"},, 2]', "junk.json": '[{"id": 1x}]', "empty.json": "", "open.csv": 'id,name\n1,"a\n2,b\n', "line.jsonl": '{"id": "1"}\n{"id": \n'}
+    paths = write_files(bad | {"fine [1]*.json": '["]"]', "fine.csv": "id\n1", "fine.jsonl": "1\n"})
+    _, faults = records(spark, {k: [p for p in paths.values() if p.endswith(f".{k}")] for k in ("csv", "json", "jsonl")})
+    assert {os.path.basename(r["path"]) for r in faults.collect()} == set(bad)
+    for name, spec in (("cut.json", PARTNER), ("object.json", PARTNER), ("open.csv", LEGACY)):
+        with pytest.raises(ValueError, match=name):
+            read_deliveries(spark, {"D1": paths[name]}, spec)

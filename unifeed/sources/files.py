@@ -4,53 +4,30 @@ Each delivered file is one delivery. A reader returns rows shaped like the feed
 tables (``delivery_id``, the line position, then every field as text), so the
 rest of the library does not care whether lines came from files or tables.
 
-Record positions must be exact, so a file is read whole (``wholetext``: one row
-per file, one task per file) and cut into records, which ``posexplode`` numbers.
-Every field stays text: nothing is inferred, so leading zeros survive. Work scales
-across files, which is how deliveries arrive; a single file must fit in one
-task's memory.
-
-CSV fields are found by header name, in any order. Quoted fields may contain
-commas, doubled quotes and line breaks; a backslash is an ordinary character.
+Every field stays text: nothing is inferred, so leading zeros survive. CSV fields
+are found by header name, in any order. Quoted fields may contain commas, doubled
+quotes and line breaks; a backslash is an ordinary character. A damaged file fails
+the job, which names the file.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unifeed.sources.feeds import FeedSpec
+from unifeed.sources.records import csv_field, file_id, records, with_header
 
 
-# A record: runs of plain characters and quoted sections, up to a line end outside quotes.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+")++'
-# A field after its comma, quoted or plain.
-_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
-
-
-def _files(spark: SparkSession, files: dict[str, str]) -> DataFrame:
-    """One row per file: delivery_id and the whole text. A file that belongs to no delivery fails the job."""
-    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
-
-    def reported(path: str) -> str:
-        """The path as Spark reports it for a file read."""
-        given = hadoop.Path(path)
-        return re.sub("^file:/+", "file:/", given.getFileSystem(conf).makeQualified(given).toUri().toString())
-
-    known = spark.createDataFrame([(d, reported(p)) for d, p in files.items()], "delivery_id string, path string")
-    texts = spark.read.text(list(files.values()), wholetext=True).select(
-        F.regexp_replace("_metadata.file_path", "^file:/+", "file:/").alias("path"), F.col("value").alias("text"))
+def _whole_records(spark: SparkSession, files: dict[str, str], kind: str) -> DataFrame:
+    """Records of files (delivery_id -> path) with their ``delivery_id``."""
+    found, faults = records(spark, {kind: list(files.values())})
+    fault = faults.first()
+    if fault:
+        raise ValueError(f"{fault['path']} {fault['fault']}")
+    known = spark.createDataFrame([(d, file_id(spark, p)) for d, p in files.items()], "delivery_id string, path string")
     unknown = F.raise_error(F.concat(F.lit("file belongs to no delivery: "), F.col("path")))
-    return texts.join(known, "path", "left").select(F.coalesce("delivery_id", unknown).alias("delivery_id"), "text")
-
-
-def _csv_values(record: Column) -> Column:
-    """The fields of a CSV record as an array of texts."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), F.lit(1))
-    return F.transform(fields, lambda f: F.when(
-        f.startswith('"'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
+    return found.join(known, "path", "left").withColumn("delivery_id", F.coalesce("delivery_id", unknown))
 
 
 def read_csv_deliveries(spark: SparkSession, files: dict[str, str], spec: FeedSpec) -> DataFrame:
@@ -59,14 +36,8 @@ def read_csv_deliveries(spark: SparkSession, files: dict[str, str], spec: FeedSp
     An empty field is read as '' (not NULL). A column missing from the header or
     from a short record is NULL; columns that the feed does not name are ignored.
     """
-    records = _files(spark, files).select("delivery_id", F.regexp_extract_all("text", F.lit(_RECORD), F.lit(0)).alias("records"))
-    data = records.select("delivery_id", _csv_values(F.get("records", F.lit(0))).alias("header"),
-                          F.posexplode("records").alias("pos", "record")).where("pos > 0")
-    values = data.select("delivery_id", F.col("pos").cast("long").alias(spec.line_column), "header",
-                         _csv_values(F.col("record")).alias("found"))
-    place = lambda f: F.array_position("header", F.lit(f)).cast("int")
-    return values.select("delivery_id", spec.line_column, *[
-        F.when(place(f) > 0, F.get("found", place(f) - 1)).alias(f) for f in spec.fields])
+    return with_header(_whole_records(spark, files, "csv")).select(
+        "delivery_id", F.col("record_no").alias(spec.line_column), *[csv_field(f).alias(f) for f in spec.fields])
 
 
 def read_json_deliveries(spark: SparkSession, files: dict[str, str], spec: FeedSpec) -> DataFrame:
@@ -75,10 +46,8 @@ def read_json_deliveries(spark: SparkSession, files: dict[str, str], spec: FeedS
     Each element is kept as its JSON text, whatever its keys, so payloads land
     schema-on-read; a JSON null element lands as NULL.
     """
-    records = _files(spark, files).select(
-        "delivery_id", F.posexplode(F.from_json("text", "array<string>")).alias("pos", "element"))
-    return records.select("delivery_id", (F.col("pos") + 1).cast("long").alias(spec.line_column),
-                          F.col("element").alias(spec.payload_column))
+    return _whole_records(spark, files, "json").select("delivery_id", F.col("record_no").alias(spec.line_column),
+                                                       F.nullif("text", F.lit("null")).alias(spec.payload_column))
 
 
 def read_deliveries(spark: SparkSession, files: dict[str, str], spec: FeedSpec) -> DataFrame:
