@@ -146,6 +146,25 @@ def parse_signed_epoch(c) -> Column:
     return F.when(c.rlike(NEGATIVE_DIGITS_SHAPE), _checked_epoch(c))
 
 
+def _readable(parsed: Column) -> Column:
+    """A date with a four-digit year, else NULL."""
+    return F.when(F.year(parsed).between(1, 9999), parsed)
+
+
+def read_date(c, formats: tuple[str, ...]) -> Column:
+    """A date written exactly in one of some formats, NULL if it is in none or no real date."""
+    c = _col(c)
+    parsed = [F.try_to_date(c, f) for f in formats]
+    return F.coalesce(*[F.when(F.date_format(d, f) == c, _readable(d)) for d, f in zip(parsed, formats)])
+
+
+def read_signed_epoch(c) -> Column:
+    """Digits, with or without a minus sign, as seconds from 1970-01-01 UTC to that date; NULL if out of range."""
+    c = _col(c)
+    days = F.floor(F.when(c.rlike(DIGITS_SHAPE) | c.rlike(NEGATIVE_DIGITS_SHAPE), c).try_cast("bigint") / F.lit(SECONDS_PER_DAY))
+    return _readable(F.date_from_unix_date(F.when(F.abs(days) < 4_000_000, days).cast("int")))
+
+
 def truncate_zip(c, null_as_empty: bool = False) -> Column:
     """First five characters (ZIP+4 to ZIP); optionally read NULL as ''."""
     c = _col(c)

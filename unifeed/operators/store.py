@@ -137,6 +137,30 @@ GOLDEN = TableDef("members_golden", GOLDEN_SCHEMA, key="match_key", step_schema=
 LINEAGE = TableDef("member_sources", LINEAGE_SCHEMA)
 QUARANTINE = TableDef("members_quarantine", QUARANTINE_SCHEMA)
 
+# Records of delivered files as landed, and as staged or rejected; fields have their common names.
+FILE_RAW = TableDef("file_records", T.StructType([
+    *[T.StructField(c, T.LongType() if c == "record_no" else T.StringType()) for c in (
+        "file_path", "record_no", "source_member_id", "first_name", "last_name", "birth_date", "ssn_last4",
+        "zip_code", "plan", "raw_payload")],
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("source_system", T.StringType()),
+]), partition_by=("source_system",))
+FILE_REFUSED = TableDef("files_refused", T.StructType([
+    *[T.StructField(c, T.StringType()) for c in ("file_path", "source_system", "fault")], T.StructField("received_at", T.TimestampType())]))
+_FILE_OUTCOME = T.StructType([
+    T.StructField("file_path", T.StringType()), T.StructField("record_no", T.LongType()), T.StructField("outcome", T.StringType()),
+    *[f for f in STAGED_SCHEMA.fields if f.name not in ("staged_id", "delivery_id", "line_no", "staged_at")]])
+FILE_STAGED = TableDef("file_records_staged", _FILE_OUTCOME)
+FILE_REJECTED = TableDef("file_records_rejected", _FILE_OUTCOME)
+
+# One row per person whose fuzzily matched keys were merged, and the person of every source record.
+PERSONS = TableDef("persons", T.StructType([
+    T.StructField("cluster_key", T.StringType()),
+    *[f for f in GOLDEN_SCHEMA.fields if f.name in ("first_name", "last_name", "date_of_birth", "ssn_last4", "zip_code", "plan_code")],
+    *[T.StructField(c, T.LongType()) for c in ("merged_keys", "source_count", "ssn_values")]]))
+PERSON_SOURCES = TableDef("person_sources", T.StructType([
+    T.StructField(c, T.StringType()) for c in ("source_system", "source_member_id", "cluster_key")]))
+
 # Commits that hold a keyed table whole.
 WHOLE_KINDS = ("refresh", "merge")
 

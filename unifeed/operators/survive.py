@@ -33,11 +33,11 @@ def default_priorities(feeds=MEMBER_FEEDS) -> dict[str, int]:
     return {spec.source_system: spec.priority for spec in feeds}
 
 
-def priority_rank(priorities: dict[str, int]) -> Column:
+def priority_rank(priorities: dict[str, int], source: str = "source_system") -> Column:
     """Rank of a row's source; sources not listed rank after all listed ones."""
     rank = None
-    for source, value in sorted(priorities.items(), key=lambda kv: kv[1]):
-        cond = F.col("source_system") == source
+    for name, value in sorted(priorities.items(), key=lambda kv: kv[1]):
+        cond = F.col(source) == name
         rank = F.when(cond, F.lit(value)) if rank is None else rank.when(cond, F.lit(value))
     last = max(priorities.values(), default=0) + 1
     return F.lit(last) if rank is None else rank.otherwise(F.lit(last))

@@ -18,7 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unifeed.operators.components import connected_components
+from unifeed.operators.joins import hot_key_splits, salted_lookup_join
+from unifeed.operators.store import PERSON_SOURCES, PERSONS, TableStore
+from unifeed.operators.survive import GOLDEN_ATTRIBUTES, golden_rows, priority_rank
 from unifeed.plans.layers import Layers
+from unifeed.plans.pipeline import open_store
+from unifeed.session import ensure_checkpoint_dir
 
 
 def deletion_variants(s: Column, k: int) -> Column:
@@ -95,15 +100,43 @@ def fuzzy_candidate_pairs(spark: SparkSession, tables_dir: str, max_distance: in
     return fuzzy_pairs(Layers(spark, tables_dir).golden, max_distance)
 
 
+def with_clusters(golden: DataFrame, max_distance: int = 2) -> DataFrame:
+    """Golden rows with ``cluster_key``: the smallest key that candidate pairs connect them to."""
+    pairs = fuzzy_pairs(golden, max_distance).select(F.col("key_a").alias("src"), F.col("key_b").alias("dst"))
+    labels = connected_components(pairs).select(F.col("v").alias("match_key"), F.col("label").alias("cluster_key"))
+    return golden.join(labels, "match_key", "left").withColumn("cluster_key", F.coalesce("cluster_key", "match_key"))
+
+
 def fuzzy_member_clusters(spark: SparkSession, tables_dir: str, max_distance: int = 2) -> DataFrame:
     """Every golden member with its cluster (smallest key of its component) and the cluster's size."""
-    L = Layers(spark, tables_dir)
-    golden = L.golden_with_ids
-    pairs = fuzzy_pairs(golden, max_distance).select(F.col("key_a").alias("src"), F.col("key_b").alias("dst"))
-    labels = connected_components(pairs)
-    members = golden.select("match_key", "golden_id").join(
-        labels.select(F.col("v").alias("match_key"), F.col("label").alias("cluster_key")), "match_key", "left")
-    members = members.withColumn("cluster_key", F.coalesce("cluster_key", "match_key"))
+    members = with_clusters(Layers(spark, tables_dir).golden_with_ids, max_distance).select("match_key", "golden_id", "cluster_key")
     sizes = members.groupBy("cluster_key").agg(F.count(F.lit(1)).alias("cluster_size"))
     return members.join(sizes, "cluster_key").select("match_key", "golden_id", "cluster_key", "cluster_size")
 
+
+def merge_persons(store: TableStore, layers: Layers, max_distance: int = 2) -> None:
+    """Write one row per cluster with the values of its best record, and the cluster of every source record.
+
+    The best record of a cluster is the best of its keys' winners, so staged rows are read for the crosswalk
+    only. More than one of ``ssn_values`` means that a record without SSN joined people who may differ.
+    """
+    staged = layers.staged.checkpoint(eager=True)
+    golden = with_clusters(golden_rows(staged, layers.priorities).checkpoint(eager=True), max_distance).checkpoint(eager=True)
+    winner = F.struct(priority_rank(layers.priorities, "winner_source"), "winner_source", "winner_member_id", *GOLDEN_ATTRIBUTES)
+    persons = golden.groupBy("cluster_key").agg(
+        F.min(winner).alias("best"), F.count("*").alias("merged_keys"), F.sum("source_count").alias("source_count"),
+        F.count_distinct("ssn_last4").alias("ssn_values"))
+    sources = salted_lookup_join(staged.select("match_key", "source_system", "source_member_id"), golden.select("match_key", "cluster_key"),
+                                 "match_key", hot_key_splits(golden, "match_key", "source_count"), ["source_system", "source_member_id"])
+    version = store.snapshot().version + 1
+    store.write(PERSONS, persons.select("*", *[F.col(f"best.{a}").alias(a) for a in GOLDEN_ATTRIBUTES]), version)
+    store.write(PERSON_SOURCES, sources, version)
+    store.commit(version, "refresh", [PERSONS.name, PERSON_SOURCES.name], layers.run_ts)
+
+
+def merge_fuzzy_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One surviving record per person, after merging fuzzily matched members; a crosswalk is written alongside."""
+    store = open_store(spark, purpose="persons")
+    ensure_checkpoint_dir(spark)
+    merge_persons(store, Layers(spark, tables_dir))
+    return store.read(PERSONS)

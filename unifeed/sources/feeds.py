@@ -204,7 +204,7 @@ def is_json_object(payload: Column) -> Column:
     return F.coalesce(F.rtrim(payload, F.lit(" \t\r\n")).endswith("}") & one, F.lit(False))
 
 
-def _with_numbers_as_text(payload: Column) -> Column:
+def numbers_as_text(payload: Column) -> Column:
     """The payload with its numbers as strings, which JSON readers leave alone; others they rewrite (1.10 as 1.1)."""
     return F.when(payload.rlike(_HOLDS_NUMBER), F.regexp_replace(payload, _UP_TO_NUMBER, '$1"$2"')).otherwise(payload)
 
@@ -230,7 +230,7 @@ def raw_fields(rows: DataFrame, spec: FeedSpec, carry: tuple[str, ...] = ()) ->
         read = rows.select(
             *ident,
             payload.alias("payload"),
-            F.json_tuple(_with_numbers_as_text(payload), *spec.fields).alias(*spec.fields),
+            F.json_tuple(numbers_as_text(payload), *spec.fields).alias(*spec.fields),
         )
         return read.select("delivery_id", "line_no", *carry, "payload",
                            *[_as_delivered(F.col("payload"), f) for f in spec.fields])
