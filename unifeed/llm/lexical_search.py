@@ -133,7 +133,6 @@ def search(docs: DataFrame, queries: DataFrame, keep: int = 20, id_col: str = "d
     Rows that repeat an id are documents or queries of their own. Other columns are ignored, and an empty input
     on either side gives no rows. Documents are read twice, or more if queries exceed ``query_bytes``.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
     asked = written(queries.select(F.col(query_id_col).alias("query_id"), F.col(text_col).cast("string").alias("text")).where(
         F.col("text").isNotNull()).withColumn("part", F.xxhash64("text")), "queries")
