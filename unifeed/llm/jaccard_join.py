@@ -7,15 +7,16 @@ their summed sizes. Each band of sizes has a grid with more filled segments than
 have a filled segment in common and meet in an equi-join on it. Candidates are verified on their texts.
 
 Documents with the same set are one node from the start. Within a segment's nodes only links to one of them are
-tried, round after round with another one of the first component there, and only where components still
-differ; near copies in thousands so need a few tries each. Once no more pairs are left than rows, or a round
-links nothing, those left that have their rarest shingles in common are tried. A set leaves out those
-of its keys that most sets have, as far as it has more keys than it needs.
+tried, then to another one of the first group there, as long as that joins up a tenth of the groups that the segment
+holds and more pairs than rows are left in it; near copies in thousands so need a few tries each. At the end, all sets
+still in a segment with other groups are tried where they have their rarest shingles in common. A set leaves out
+those of its keys that most sets have, as far as it has more keys than it needs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -23,12 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from unifeed.llm.groups import grouped
 from unifeed.llm.text import mix, sets
-from unifeed.operators.components import connected_components
 from unifeed.session import discard, written
 
-_PAIR = ["a", "b"]
-
 
 def grids(n: int) -> Iterator[tuple[int, int, int]]:
     """Grids for a set of ``n`` shingles: the band's first size, most segments that may differ, segments.
@@ -138,7 +137,8 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in zip(sets(batch.column("text_a")), sets(batch.column("text_b"))):
             common = len(np.intersect1d(a, b, assume_unique=True))
             keep.append(100 * common >= 80 * (len(a) + len(b) - common))
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(keep, pa.bool_())], ["a", "b", "linked"])
+        names = ["a", "b", "label_a", "label_b"]
+        yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(keep, pa.bool_())], [*names, "linked"])
 
 
 def _spelled_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,45 +181,55 @@ def _components(rows: DataFrame) -> DataFrame | None:
     nodes = shared.select("node").distinct()
     texts = written(rows.select("text").mapInArrow(_texts, "node long, text string").join(nodes, "node", "left_semi")
                     .groupBy("node").agg(F.first("text").alias("text")), "jaccard-texts")
-    live, tried, links, found, results = shared, None, None, None, []
+    live = shared.select("key", "node", F.col("node").alias("label"), F.lit(None).cast("long").alias("groups"), F.lit(True).alias("tried_on"))
+    merges, results = [], []
     for turn in count():
-        if turn == 0:
-            pairs = live.join(live.groupBy("key").agg(F.min("node").alias("other")), "key").where("node <> other")
-        elif more:
-            order = F.struct("label", F.xxhash64("key", "node", F.lit(turn)))
-            chosen = live.groupBy("key").agg(F.min_by(F.struct("node", "label"), order).alias("p"))
-            pairs = live.join(chosen, "key").where("label <> p.label").select("node", F.col("p.node").alias("other"))
-        else:
+        trying = live.where("tried_on")
+        last = turn > 0 and trying.isEmpty()
+        if last:
             pairs = _rarest_in_common(texts.join(live.select("node", "label").distinct(), "node"))
-        pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, _PAIR, "left_anti")
-        both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
-            texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-        result = written(both.select("a", "b", "text_a", "text_b").mapInArrow(_linked, "a long, b long, linked boolean"), "jaccard-links")
+        else:
+            order = F.struct("label", F.xxhash64("key", "node", F.lit(turn)))
+            chosen = trying.groupBy("key").agg(F.min_by(F.struct("node", "label"), order).alias("p"))
+            pairs = trying.join(chosen, "key").where("label <> p.label").select(
+                "node", "label", F.col("p.node").alias("other"), F.col("p.label").alias("other_label"))
+        result = written(_verified(pairs, results, texts), "jaccard-links")
         results.append(result)
-        new = result.where("linked").select(*_PAIR)
-        last = turn > 0 and not more
-        more = not new.isEmpty()
-        if more:
-            links = new if links is None else links.unionByName(new)
-            found = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-        if last:
-            discard(live, texts, *results)
+        merges.append(grouped(result.where("linked").select("label_a", "label_b")))
+        if not last:
+            before, live = live, written(_still_open(live, merges[-1]), "jaccard-live")
+            discard(before)
+        if last or live.isEmpty():
+            found = grouped(reduce(DataFrame.unionByName, merges))
+            discard(live, texts, *results, *merges)
             return found
-        tried = result.select(*_PAIR) if tried is None else tried.unionByName(result.select(*_PAIR))
-        labelled = shared if found is None else shared.join(found.withColumnRenamed("v", "node"), "node", "left")
-        labelled = labelled.withColumn("label", F.coalesce("label", "node") if found is not None else F.col("node"))
-        open_keys = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
-        before, live = live, written(labelled.join(open_keys, "key", "left_semi"), "jaccard-live")
-        discard(before)
-        parts = live.groupBy("key", "label").agg(F.count("*").alias("n")).groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
-        rows, left = parts.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()
-        if not rows:
-            discard(live, texts, *results)
-            return found
-        more = more and left > rows
-        shared = live.select("key", "node")
+
+
+def _verified(pairs: DataFrame, results: list[DataFrame], texts: DataFrame) -> DataFrame:
+    """Each candidate pair not among the earlier results, with the groups of both and whether they are linked."""
+    me, other = F.struct("node", "label"), F.struct(F.col("other").alias("node"), F.col("other_label").alias("label"))
+    pairs = pairs.select(F.least(me, other).alias("a"), F.greatest(me, other).alias("b")).select(
+        F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.label").alias("label_a"), F.col("b.label").alias("label_b")).distinct()
+    for earlier in results:
+        pairs = pairs.join(earlier.select("a", "b"), ["a", "b"], "left_anti")
+    both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
+        texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+    return both.select("a", "b", "label_a", "label_b", "text_a", "text_b").mapInArrow(
+        _linked, "a long, b long, label_a long, label_b long, linked boolean")
+
+
+def _still_open(live: DataFrame, merged: DataFrame) -> DataFrame:
+    """Rows of the keys that still hold several groups, once ``merged`` is taken in.
+
+    A key is tried on only while each try joins up a tenth of its groups and more pairs than rows are left.
+    """
+    rows = live.join(merged.select(F.col("v").alias("label"), F.col("label").alias("now")), "label", "left").select(
+        "key", "node", F.coalesce("now", "label").alias("label"), F.col("groups").alias("before"), "tried_on")
+    size = rows.groupBy("key", "label").agg(F.count("*").alias("n")).groupBy("key").agg(
+        F.count("*").alias("groups"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within")).where("groups > 1")
+    fewer = F.col("groups") * 10 <= F.coalesce("before", F.col("n")) * 9
+    return rows.join(size, "key").select("key", "node", "label", "groups", (
+        F.col("tried_on") & fewer & (F.col("n") * F.col("n") - F.col("within") > 2 * F.col("n"))).alias("tried_on"))
 
 
 def _classes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
