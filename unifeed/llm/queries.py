@@ -29,10 +29,11 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tokens of every document, and whether it exceeds the context length."""
+    """Tokens of every document, whether it exceeds the context length, and how many bytes of whole words fit."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return token_counts.token_counts(_table(spark, tables_dir, "documents"), path).withColumn(
-        "over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+    counted = token_counts.token_counts(_table(spark, tables_dir, "documents"), path, prefixes=True)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+                          token_counts.bytes_within(TOKEN_LIMIT).alias("bytes_that_fit"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
