@@ -10,6 +10,7 @@ expressions; the trees too become one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassifier
@@ -47,20 +48,52 @@ _ISSUED = r"^(3[0-9]|4|5[1-5]|2[2-7]|6)"
 FEATURES = ("kind", "length", "digits", "letters", "marks", "longest", "groups", "cue", "after_space", "before_space", "luhn")
 SAMPLE_ROWS = 20_000
 PRECISION = 0.9
+#: Outputs gathered at a time when a text's matches are gone through in order.
+BLOCK = 32
 _SPAN = "array<struct<start:int,kind:int,end:int>>"
+_MATCH = "struct<start:int,kind:int,end:int,found:string,before:string,after:string>"
+_CANDIDATE = "struct<start:int,kind:int,end:int,x:array<double>,right:boolean,apart:boolean>"
 
 
-def _located(text: Column, pattern: str, kind: int) -> Column:
-    """All matches with their place, in characters: start, kind, end, found."""
-    pairs = F.arrays_zip(F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
-    none = F.array().cast("array<struct<start:int,kind:int,end:int,found:string>>")
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _scan(items: Column, state: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """The outputs, of type ``kind``, of ``step(state, item)``, which also gives the state for the next item.
+
+    Every step copies what has been gathered so far. So the states between blocks are found first, and then each
+    block's outputs by themselves.
+    """
+    def one(a: Column, x: Column) -> Column:
+        after, out = step(a["state"], x)
+        return F.struct(after.alias("state"), F.concat(a["out"], F.array(out)).alias("out"))
 
-    def step(a: Column, x: Column) -> Column:
-        start = a["at"] + F.length(x["gap"])
+    def over(all_items: Column) -> Column:
+        part = lambda i: F.slice(all_items, i * BLOCK + 1, BLOCK)
+        states = F.aggregate(F.sequence(F.lit(0), F.floor(F.size(all_items) / BLOCK).cast("int")), F.array(state), lambda done, i: F.concat(
+            done, F.array(F.aggregate(part(i), F.element_at(done, -1), lambda a, x: step(a, x)[0]))))
+        return F.flatten(F.transform(states, lambda s, i: F.aggregate(
+            part(i), F.struct(s.alias("state"), F.array().cast(f"array<{kind}>").alias("out")), one)["out"]))
+    return _let(items, over)
+
+
+def _located(text: Column, pattern: str, kind: int) -> Column:
+    """All matches with their place, in characters, the 20 characters before them and the one after."""
+    def paired(p: Column) -> Column:
+        rest = lambda x: F.slice(x, 2, F.greatest(F.size(x), F.lit(1)))
+        return F.filter(F.arrays_zip(p["gap"].alias("gap"), p["found"].alias("found"), rest(p["gap"]).alias("next_gap"), rest(p["found"]).alias("next_found")),
+                        lambda x: x["found"].isNotNull())
+
+    def step(a: Column, x: Column) -> tuple[Column, Column]:
+        start, before = a["at"] + F.length(x["gap"]), F.substring(F.concat(a["tail"], x["gap"]), -20, 20)
         end = start + F.length(x["found"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), x["found"].alias("found"))
-        return F.struct(F.coalesce(end, start).alias("at"), F.when(end.isNull(), a["out"]).otherwise(F.concat(a["out"], F.array(span))).alias("out"))
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("out")), step)["out"]
+        after = F.substring(F.concat(x["next_gap"], F.coalesce(x["next_found"], F.lit(""))), 1, 1)
+        return (F.struct(end.alias("at"), F.substring(F.concat(before, x["found"]), -20, 20).alias("tail")),
+                F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), x["found"].alias("found"), before.alias("before"), after.alias("after")))
+    pieces = F.struct(F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
+    return _scan(_let(pieces, paired), F.struct(F.lit(0).alias("at"), F.lit("").alias("tail")), step, _MATCH)
 
 
 def _address_parts(found: Column) -> Column:
@@ -75,18 +108,13 @@ def _confirmed(span: Column) -> Column:
             .otherwise(F.length(digits).between(10, 15)))
 
 
-def _around(text: Column, c: Column) -> tuple[Column, Column]:
-    """The 20 characters before a candidate and the one after it."""
-    return F.substring(text, F.greatest(c["start"] - 19, F.lit(1)), F.least(c["start"], F.lit(20))), F.substring(text, c["end"] + 1, F.lit(1))
-
-
 def _cued(before: Column, kind: Column) -> Column:
     return F.coalesce(*[F.when(kind == i, before.rlike(words)) for i, words in enumerate(_CUES)])
 
 
-def _holds_up(text: Column, c: Column) -> Column:
+def _holds_up(c: Column) -> Column:
     """Whether a loose candidate is of its kind by what it says and what stands near it, however it is written."""
-    found, (before, after) = c["found"], _around(text, c)
+    found, before, after = c["found"], c["before"], c["after"]
     cued, digits = _cued(before, c["kind"]), F.regexp_replace(found, "[^0-9]", "")
     size = F.length(digits)
     address = F.regexp_replace(F.regexp_replace(found, r"\x20?[(\[](?i:at)[)\]]\x20?", "@"), r"\x20?[(\[](?i:dot)[)\]]\x20?", ".")
@@ -99,12 +127,12 @@ def _holds_up(text: Column, c: Column) -> Column:
             .otherwise(phone & ~found.rlike(_DATED) & ~before.rlike(r"\w$") & ~after.rlike(r"^\w")))
 
 
-def _features(text: Column, c: Column) -> Column:
+def _features(c: Column) -> Column:
     """Format and context of a candidate, in the order of ``FEATURES``; a leading plus sign is not shown."""
     body = F.regexp_replace(c["found"], r"^\+", "")
     count = lambda pattern: F.length(F.regexp_replace(body, pattern, ""))
     groups = F.filter(F.split(body, r"\W+"), lambda g: g != "")
-    before, after = _around(text, c)
+    before, after = c["before"], c["after"]
     cue = F.when(_cued(before, c["kind"]), 1).when(before.rlike(_OTHER_CUES), -1).otherwise(0)
     return F.transform(F.array(
         c["kind"], F.length(body), count("[^0-9]"), count("[^A-Za-z]"), count(r"[\w\x20]"), F.array_max(F.transform(groups, F.length)), F.size(groups),
@@ -112,18 +140,44 @@ def _features(text: Column, c: Column) -> Column:
         F.call_function("luhn_check", F.regexp_replace(body, "[^0-9]", "")).cast("int")), lambda x: F.coalesce(x, F.lit(0)).cast("double"))
 
 
+def _compared(base: Column, loose: Column) -> Column:
+    """Candidates by place; ``right`` also if they are a certain span, ``apart`` if they overlap none.
+
+    Both lists are gone through together, once from either end: what overlaps a candidate began before it and
+    reaches into it, or is the next to begin.
+    """
+    fields = lambda c, *names: [c[n].alias(n) for n in names]
+    listed = F.concat(
+        F.transform(base, lambda b: F.struct(*fields(b, "start", "kind"), F.lit(False).alias("loose"), *fields(b, "end"),
+                                             F.array().cast("array<double>").alias("x"), F.lit(True).alias("right"), F.lit(True).alias("apart"))),
+        F.transform(loose, lambda c: F.struct(*fields(c, "start", "kind"), F.lit(True).alias("loose"), *fields(c, "end", "x", "right"), F.lit(True).alias("apart"))))
+
+    def forward(a: Column, c: Column) -> tuple[Column, Column]:
+        same = (a["start"] == c["start"]) & (a["kind"] == c["kind"]) & (a["end"] == c["end"])
+        last = F.when(c["loose"], a).otherwise(F.struct(*fields(c, "start", "kind", "end"), F.greatest(a["reach"], c["end"]).alias("reach")))
+        return last, F.struct(*fields(c, "start", "kind", "loose", "end", "x"), (c["right"] | same).alias("right"), (a["reach"] <= c["start"]).alias("apart"))
+
+    def backward(following: Column, c: Column) -> tuple[Column, Column]:
+        return F.when(c["loose"], following).otherwise(c["start"]), F.struct(
+            *fields(c, "start", "kind", "loose", "end", "x", "right"), (c["apart"] & (following >= c["end"])).alias("apart"))
+    both = _CANDIDATE.replace("end:int", "loose:boolean,end:int")
+    none = F.struct(*[F.lit(-1).alias(n) for n in ("start", "kind", "end", "reach")])
+    done = _scan(F.reverse(_scan(F.array_sort(listed), none, forward, both)), F.lit(2**31 - 1), backward, both)
+    return F.transform(F.filter(done, lambda c: c["loose"]), lambda c: F.struct(*fields(c, "start", "kind", "end", "x", "right", "apart")))
+
+
 def _spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Each document with its certain spans and the candidates for more."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     strict = F.filter(F.concat(*[_located(text, p, i) for i, p in enumerate(STRICT)]), _confirmed)
     loose = F.concat(*[_located(text, p, i) for i, p in enumerate(LOOSE)])
-    seen = F.transform(loose, lambda c: F.struct(c["start"].alias("start"), c["kind"].alias("kind"), c["end"].alias("end"), _features(text, c).alias("x"),
-                                                 F.coalesce(_holds_up(text, c), F.lit(False)).alias("sound")))
-    looks = text.rlike(_WORTH_A_LOOK)
-    found = docs.select(F.col(id_col).alias("id"), F.when(looks, strict).alias("strict"), F.when(looks, seen).alias("loose"))
-    spans = F.transform("strict", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
-    return found.select("id", F.coalesce(F.array_sort(spans), F.array().cast(_SPAN)).alias("base"),
-                        F.coalesce("loose", F.array().cast("array<struct<start:int,kind:int,end:int,x:array<double>,sound:boolean>>")).alias("loose"))
+    base = F.array_sort(F.transform(strict, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))))
+    seen = F.transform(loose, lambda c: F.struct(c["start"].alias("start"), c["kind"].alias("kind"), c["end"].alias("end"), _features(c).alias("x"),
+                                                 F.coalesce(_holds_up(c), F.lit(False)).alias("right")))
+    both = _let(F.struct(base.alias("base"), seen.alias("seen")), lambda f: F.struct(f["base"].alias("base"), _compared(f["base"], f["seen"]).alias("loose")))
+    found = docs.select(F.col(id_col).alias("id"), F.when(text.rlike(_WORTH_A_LOOK), both).alias("found"))
+    return found.select("id", F.coalesce("found.base", F.array().cast(_SPAN)).alias("base"),
+                        F.coalesce("found.loose", F.array().cast(f"array<{_CANDIDATE}>")).alias("loose"))
 
 
 def _tree(node, x: Column) -> Column:
@@ -146,8 +200,28 @@ class Scorer(NamedTuple):
         return 1 / (1 + F.exp(-2 * total))
 
 
-def _apart(span: Column, others: Column) -> Column:
-    return ~F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
+def _chosen(good: Column) -> Column:
+    """Of overlapping candidates the best ones; ``good`` has ``start``, ``end``, ``kind`` and ``p``, lower being better.
+
+    Candidates are chosen within each stretch of text that they cover without a gap.
+    """
+    fields = lambda c, *names: [c[n].alias(n) for n in names]
+
+    def stretch(a: Column, c: Column) -> tuple[Column, Column]:
+        first = F.when(c["start"] >= a["reach"], c["start"]).otherwise(a["first"])
+        return (F.struct(first.alias("first"), F.greatest(a["reach"], c["end"]).alias("reach")),
+                F.struct(first.alias("first"), *fields(c, "p", "start", "kind", "end")))
+
+    def pick(a: Column, c: Column) -> tuple[Column, Column]:
+        span = F.struct(*fields(c, "start", "kind", "end"))
+        taken = F.when(a["first"] == c["first"], a["taken"]).otherwise(F.array().cast(_SPAN))
+        free = ~F.exists(taken, lambda o: (o["start"] < c["end"]) & (c["start"] < o["end"]))
+        return (F.struct(c["first"].alias("first"), F.when(free, F.concat(taken, F.array(span))).otherwise(taken).alias("taken")),
+                F.when(free, span))
+    by_place = F.array_sort(F.transform(good, lambda c: F.struct(*fields(c, "start", "kind", "end", "p"))))
+    grouped = _scan(by_place, F.struct(F.lit(0).alias("first"), F.lit(0).alias("reach")), stretch, "struct<first:int,p:double,start:int,kind:int,end:int>")
+    none = F.struct(F.lit(-1).alias("first"), F.array().cast(_SPAN).alias("taken"))
+    return F.filter(_scan(F.array_sort(grouped), none, pick, "struct<start:int,kind:int,end:int>"), lambda c: c.isNotNull())
 
 
 def train(spans: DataFrame, sample_rows: int = SAMPLE_ROWS, precision: float = PRECISION) -> Scorer | None:
@@ -157,10 +231,8 @@ def train(spans: DataFrame, sample_rows: int = SAMPLE_ROWS, precision: float = P
     that could be added and that the trees did not see, or on those seen if a kind has no other: the lowest
     at which the share of right ones is ``precision``. If all are right, all are taken.
     """
-    same = F.exists("base", lambda b: (b["end"] == F.col("c.end")) & (b["start"] == F.col("c.start")) & (b["kind"] == F.col("c.kind")))
-    rows = spans.select(F.explode("loose").alias("c"), "base").select(
-        "c.*", (same | F.col("c.sound")).cast("double").alias("label"), _apart(F.col("c"), F.col("base")).alias("apart"))
-    free = F.size(F.filter("loose", lambda c: _apart(c, F.col("base"))))
+    rows = spans.select(F.explode("loose").alias("c")).select("c.start", "c.end", "c.kind", "c.x", F.col("c.right").cast("double").alias("label"), "c.apart")
+    free = F.size(F.filter("loose", lambda c: c["apart"]))
     n_free, n = spans.agg(F.sum(free), F.sum(F.size("loose"))).first()
     rate = F.when(F.col("apart"), sample_rows / max(n_free or 0, 1)).otherwise(sample_rows / max((n or 0) - (n_free or 0), 1))
     draw = F.pmod(F.xxhash64("x", "start"), F.lit(1_000_000)) / 1_000_000
@@ -205,10 +277,8 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     added = F.array().cast(_SPAN)
     if scorer:
         least = F.array(*[F.lit(t) for t in scorer.thresholds])
-        scored = F.transform("loose", lambda c: F.struct((-scorer.chance(c["x"])).alias("p"), c["start"].alias("start"), c["kind"].alias("kind"), c["end"].alias("end")))
-        good = F.array_sort(F.filter(scored, lambda c: (-c["p"] >= F.get(least, c["kind"])) & _apart(c, F.col("base"))))
-        added = F.aggregate(good, F.array().cast(_SPAN), lambda a, c: F.when(_apart(c, a), F.concat(a, F.array(
-            F.struct(c["start"].alias("start"), c["kind"].alias("kind"), c["end"].alias("end"))))).otherwise(a))
+        scored = F.transform(F.filter("loose", lambda c: c["apart"]), lambda c: F.struct((-scorer.chance(c["x"])).alias("p"), c["start"].alias("start"), c["kind"].alias("kind"), c["end"].alias("end")))
+        added = _chosen(F.filter(scored, lambda c: -c["p"] >= F.get(least, c["kind"])))
     return spans.select(F.col("id").alias(id_col), "base", F.array_sort(F.concat("base", added)).alias("spans"))
 
 
