@@ -257,10 +257,18 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row of each component with all its columns, that with the smallest id; rows without words all stay."""
+    """One row of each component with all its columns, that with the smallest id.
+
+    Rows without words all stay, repeated ones too; of other repeated rows one stays. An empty input gives an empty result.
+    """
     labelled = _classes(docs, id_col, text_col).where(F.col("label").isNotNull())
     me = F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key")
     best = labelled.groupBy("label").agg(F.min(me).alias("best"))
-    extra = labelled.join(best, "label").where(me != F.col("best")).select("row_key").distinct()
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(F.col(id_col), F.col(text_col).cast("string")).alias("row_key"))
-    return rows.join(extra, "row_key", "left_anti").dropDuplicates(["row_key"]).select("row.*")
+    extra = labelled.join(best, "label").where(me != F.col("best")).select(F.col("row_key").alias("extra_key"), F.col("id").alias("extra_id")).distinct()
+    text = F.col(text_col).cast("string")
+    wordless = ~F.coalesce(text.rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), text).alias("row_key"),
+                       F.when(wordless, F.monotonically_increasing_id()).alias("alone"))
+    # Keys of different rows can be equal, so ids are compared too.
+    found = (F.col("row_key") == F.col("extra_key")) & F.col("id").eqNullSafe(F.col("extra_id"))
+    return rows.join(extra, found, "left_anti").dropDuplicates(["row_key", "id", "alone"]).select("row.*")
