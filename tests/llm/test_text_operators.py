@@ -87,7 +87,11 @@ def test_similar_documents(docs, rows):
     assert {(r["doc_id"], r["n_shingles"], r["component_id"]) for r in found} == {(i, len(s), find(i)) for i, s in sets.items()}
     kept = jaccard_join.one_of_each(docs)
     assert kept.columns == docs.columns
-    assert {r["doc_id"] for r in kept.collect()} - {None} == {i for i in sets if find(i) == i}
+    left = Counter(r["doc_id"] for r in kept.collect())
+    assert set(left) - {None} == {i for i in sets if find(i) == i}
+    assert {i: n for i, n in left.items() if i is not None and sets[i]} == {i: 1 for i in left if i is not None and sets[i]}
+    blank = docs.where("doc_id < 3")
+    assert jaccard_join.one_of_each(blank.union(blank)).count() == 2 * blank.count()
     assert jaccard_join.similar_documents(docs.limit(0)).collect() == []
 
 
@@ -130,6 +134,37 @@ def test_personal_data(spark):
     assert all(set(map(tuple, r["base"])) <= set(map(tuple, r["spans"])) for r in found)
 
 
+def test_personal_data_of_texts_with_many_matches(spark):
+    """Addresses made up for the test; more than one block of them, in rows of which some are repeated or odd."""
+    parts = [f"10.{i % 250}.{i // 250}.{i % 7}" for i in range(3000)]
+    text = " é ".join(parts)
+    want, at = [], 0
+    for part in parts:
+        want.append((at, 1, at + len(part)))
+        at += len(part) + 3
+    rows = [(1, text, 5, "x"), (1, text, 5, "x"), (2, " ".join(parts[:64]), None, None), (None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, start int, base string")
+    found = sorted(pii.personal_data(docs).collect(), key=lambda r: (r["doc_id"] is None, r["doc_id"]))
+    assert [[tuple(s) for s in r["base"]] for r in found[:2]] == [want, want]
+    assert [len(r["base"]) for r in found] == [3000, 3000, 64, 0]
+    assert pii.personal_data(docs.limit(0)).collect() == []
+
+
+def test_best_of_overlapping_candidates(spark):
+    rng, lists = random.Random(9), []
+    for n in (0, 1, 5, 31, 32, 33, 200):
+        starts = [rng.randrange(6 * n) for _ in range(n)]
+        lists.append((n, [(s, rng.randrange(4), s + rng.randint(1, 9), rng.randrange(5) / 4) for s in starts]))
+    kind = "array<struct<start:int,kind:int,end:int,p:double>>"
+    table = spark.createDataFrame(lists, f"n int, good {kind}")
+    for r in table.select("n", pii._chosen(F.col("good")).alias("chosen")).collect():
+        taken = []
+        for p, start, k, end in sorted((p, s, k, e) for s, k, e, p in dict(lists)[r["n"]]):
+            if all(end <= a or b <= start for a, _, b in taken):
+                taken.append((start, k, end))
+        assert sorted(map(tuple, r["chosen"])) == sorted(taken)
+
+
 def test_personal_data_without_the_usual_marks(spark):
     """The numbers and addresses are made up for the test."""
     rng, texts, missing = random.Random(6), [], {}
@@ -158,12 +193,24 @@ def test_mixture_meets_its_targets(docs, rows):
         taken[s] += r["taken"]
         target[s] = r["target"]
         assert r["taken"] <= 2 * r["size"]
-    assert math.isclose(sum(target.values()), 1.5 * sum(sizes.values()))
+    weights = {s: (3, 1, 2)[i % 3] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    left, open_to, want = 1.5 * sum(sizes.values()), set(sizes), {}
+    while open_to:
+        level = left / sum(weights[s] for s in open_to)
+        full = {s for s in open_to if 2 * sizes[s] <= level * weights[s]}
+        want |= {s: 2 * sizes[s] if full else level * weights[s] for s in full or open_to}
+        left -= sum(want[s] for s in full)
+        open_to = open_to - full if full else set()
+    assert all(math.isclose(target[s], want[s]) for s in sizes)
     assert all(abs(taken[s] - target[s]) <= 3 and target[s] <= 2 * sizes[s] for s in sizes)
     assert sorted(map(str, mixing.mixture(docs.repartition(3)).collect())) == sorted(map(str, found))
     assert mixing.mixture(docs.limit(0)).collect() == []
 
 
+def test_large_mixes_have_more_shards():
+    assert [mixing.levels_for(*x) for x in ((0, 0), (10**6, 30), (10**9, 20_000), (10**10, 200_000), (10**13, 10**6))] == [4, 4, 5, 8, 17]
+
+
 def test_likelihood_sums_over_all_segmentations(docs, rows):
     lattice = lattice_lm.Lattice({"▁": -1.0, "▁a": -2.0, "a": -1.5, "ab": -2.5, "b": -3.0, "": -1.0}, [-5.0] * 256)
     ways = [-2.0 - 3.0, -1.0 - 2.5, -1.0 - 1.5 - 3.0]

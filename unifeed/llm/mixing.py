@@ -9,6 +9,8 @@ disjoint blocks and shuffle within themselves.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,11 +18,14 @@ from unifeed.session import written
 
 SHARE_OF_ALL = 1.5
 MOST_REPEATS = 2
-#: Splits of the mix; there are 2 ** LEVELS shards.
+#: Least number of times the mix is halved; there are 2 ** LEVELS shards or, of a large mix, more.
 LEVELS = 4
+#: A shard of a large mix has at most about so many words, but this many blocks at least.
+SHARD_WORDS = 50_000_000
+SHARD_BLOCKS = 8
 BLOCK_WORDS = 50_000
 #: Most blocks a source is cut into, per pass; blocks grow instead.
-BLOCKS_PER_SOURCE = 4096
+BLOCKS_PER_SOURCE = 65_536
 _ONE = 1 << 52
 
 
@@ -55,6 +60,12 @@ def targets(sources: DataFrame, share: float = SHARE_OF_ALL, most: float = MOST_
         F.first("_level", ignorenulls=True).over(whole) * F.col("weight"))).drop("_full", "_level")
 
 
+def levels_for(words: float, blocks: int) -> int:
+    """How often a mix of so many words and blocks is halved."""
+    shards = min(words / SHARD_WORDS, blocks / SHARD_BLOCKS)
+    return max(LEVELS, math.ceil(math.log2(shards))) if shards > 1 else LEVELS
+
+
 def block_shards(sources: DataFrame, levels: int = LEVELS, seed: int = 0) -> DataFrame:
     """Deal each source's ``blocks`` to 2 ** ``levels`` shards: ``source`` and the ``shards`` of its blocks in turn.
 
@@ -110,7 +121,9 @@ def plan(placed: DataFrame, weights: Column | None = None, seed: int = 0) -> Dat
     planned = sources.join(F.broadcast(cut), F.col("source").eqNullSafe(F.col("of")), "left").drop("of").withColumn(
         "cut", F.coalesce("cut", F.lit(-1))).withColumn("cut_share", F.coalesce("cut_share", F.lit(0.0)))
     blocks = F.col("passes") * F.col("wide") + F.when(F.col("cut") >= 0, F.floor(F.col("cut") * (F.col("wide") / _ONE)) + 1).otherwise(0)
-    shards = block_shards(planned.select("source", blocks.alias("blocks")), seed=seed).withColumnRenamed("source", "of")
+    counted = planned.select("source", "target", blocks.alias("blocks"))
+    words, n_blocks = counted.agg(F.sum("target"), F.sum("blocks")).first()
+    shards = block_shards(counted.select("source", "blocks"), levels_for(words or 0, n_blocks or 0), seed).withColumnRenamed("source", "of")
     return written(planned.join(F.broadcast(shards), F.col("source").eqNullSafe(F.col("of")), "left").drop("of"), "mixing-plan")
 
 
@@ -147,10 +160,12 @@ def mixed_documents(docs: DataFrame, weights: Column | None = None, seed: int =
                     source_col: str = "source") -> DataFrame:
     """The mix itself: a row with all columns for each time a document is taken, shard by shard, each shuffled.
 
-    A document that the mix takes in part stays whole here.
+    A document that the mix takes in part stays whole here. Null text has no words, so such rows are never taken;
+    repeated rows are taken alike, and an empty input gives an empty result.
     """
     placed = _place(docs, id_col, text_col, source_col, seed, True)
     planned = plan(_place(docs, id_col, text_col, source_col, seed, False), weights, seed)
     rows = _drawn(placed, planned).select("row", "place", F.explode("copies").alias("copy"))
     order = F.xxhash64("copy.shard", "copy.pass", "place")
-    return rows.repartition(2**LEVELS, F.col("copy.shard")).sortWithinPartitions(F.col("copy.shard"), order).select("row.*")
+    last = planned.agg(F.max(F.array_max("shards"))).first()[0] or 0
+    return rows.repartition(last + 1, F.col("copy.shard")).sortWithinPartitions(F.col("copy.shard"), order).select("row.*")
