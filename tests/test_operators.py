@@ -6,10 +6,13 @@ import itertools
 import random
 
 
+import pytest
 from pyspark.sql import functions as F
 
 from unifeed.operators.ids import number_rows
 from unifeed.operators.components import connected_components
+from unifeed.plans import matching
+from unifeed.plans.delivery_reports import conflicting_source_ids
 from unifeed.plans.matching import fuzzy_pairs
 
 
@@ -31,8 +34,10 @@ def test_number_rows_dense_and_ordered(spark):
     assert got == want
 
 
-def test_fuzzy_pairs_match_brute_force(spark):
+@pytest.mark.parametrize("together", [3, 10_000])
+def test_fuzzy_pairs_match_brute_force(spark, monkeypatch, together):
     import datetime as dt
+    monkeypatch.setattr(matching, "TOGETHER", together)
     d1, d2 = dt.date(1980, 1, 1), dt.date(1990, 5, 5)
     names = ["Smith", "Smyth", "Smithe", "Smit", "Jones", "Jonas", "O'Brien", "Obrien", "Li", "Lu", "L", "Zoë", "Zoe",
              "Van Dyke", "Vandyke", "", "Abcdefgh", "Abdcefhg"]
@@ -101,3 +106,7 @@ def test_salted_lookup_join_equals_plain_join(spark):
     plain = sorted(rows.join(lookup, "k").select("m", "v").collect())
     salted = sorted(salted_lookup_join(rows, lookup, "k", splits, ["s", "m"]).select("m", "v").collect())
     assert plain == salted
+
+
+def test_conflicting_ids_are_found_without_multiplying_lines(spark, sf001):
+    assert "Expand" not in conflicting_source_ids(spark, sf001)._jdf.queryExecution().toString()

@@ -2,8 +2,9 @@
 
 Candidate pairs share a birth date, have compatible SSNs (equal, or missing on
 at least one side) and lower-cased surnames within Levenshtein distance
-``max_distance``. Pairs are found without comparing every pair of a birth date:
-keys meet through surname deletion variants. Two strings within edit distance
+``max_distance``. The few keys of a usual birth date are compared with each other.
+On a date that very many share, keys meet through surname deletion variants instead:
+two strings within edit distance
 k always share a string obtained by deleting at most k characters from each (a
 substitution costs one deletion on each side), so an equi-join on (birth date,
 variant) finds every candidate. Each candidate is then verified with Spark's
@@ -23,7 +24,7 @@ from unifeed.operators.store import PERSON_SOURCES, PERSONS, TableStore
 from unifeed.operators.survive import GOLDEN_ATTRIBUTES, golden_rows, priority_rank
 from unifeed.plans.layers import Layers
 from unifeed.plans.pipeline import open_store
-from unifeed.session import ensure_checkpoint_dir
+from unifeed.session import ensure_checkpoint_dir, written
 
 
 def deletion_variants(s: Column, k: int) -> Column:
@@ -44,27 +45,32 @@ def deletion_variants(s: Column, k: int) -> Column:
     return F.array_distinct(variants)
 
 
+# A birth date with more keys than this is not compared key by key.
+TOGETHER = 10_000
+
+
 def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(c).alias(f"{prefix}{c}") for c in df.columns])
 
 
 def _variant_pairs(a: DataFrame, b: DataFrame, group: list[str], max_distance: int) -> DataFrame:
-    """Pairs of different keys meeting on ``group`` and a surname deletion variant, within ``max_distance``.
+    """Pairs of different keys that meet on ``group`` within ``max_distance``.
 
-    Both sides grow with the data (tens of variants per key), and the planner's
-    size estimate after explode is far too low to be trusted for a broadcast, so
-    the join is pinned to a shuffle join. The distance is checked before
-    repeated meetings of a pair are shuffled away.
+    In groups of more than ``TOGETHER`` keys they must share a surname deletion variant as well. That makes tens
+    of rows per key, so the others go without. The planner's size estimate after explode is far too low to be
+    trusted for a broadcast, so the joins are pinned to shuffle joins. The distance is checked before repeated
+    meetings of a pair are shuffled away.
     """
-    def expand(df: DataFrame, prefix: str) -> DataFrame:
-        x = df.select("*", F.explode(deletion_variants(F.col("surname"), max_distance)).alias("variant"))
-        return _prefixed(x, prefix).hint("shuffle_merge")
-    on = F.col("a_match_key") != F.col("b_match_key")
-    for c in [*group, "variant"]:
-        on = on & (F.col(f"a_{c}") == F.col(f"b_{c}"))
-    if a is b:
-        on = on & (F.col("a_match_key") < F.col("b_match_key"))
-    met = expand(a, "a_").join(expand(b, "b_"), on)
+    large = F.broadcast(b.groupBy(*group).count().where(F.col("count") > TOGETHER).select(*group))
+
+    def meet(how: str, variants: list[Column], keys: list[str]) -> DataFrame:
+        side = lambda df, prefix: _prefixed(df.join(large, group, how).select("*", *variants), prefix).hint("shuffle_merge")
+        on = F.col("a_match_key") < F.col("b_match_key") if a is b else F.col("a_match_key") != F.col("b_match_key")
+        for c in keys:
+            on = on & (F.col(f"a_{c}") == F.col(f"b_{c}"))
+        return side(a, "a_").join(side(b, "b_"), on & (F.abs(F.length("a_surname") - F.length("b_surname")) <= max_distance))
+    variant = F.explode(deletion_variants(F.col("surname"), max_distance)).alias("variant")
+    met = meet("left_anti", [], group).unionByName(meet("left_semi", [variant], [*group, "variant"]), allowMissingColumns=True)
     met = met.withColumn("distance", F.levenshtein("a_surname", "b_surname", max_distance).cast("long"))
     ordered = F.col("a_match_key") < F.col("b_match_key")
     pick = lambda c: (F.when(ordered, F.col(f"a_{c}")).otherwise(F.col(f"b_{c}")),
@@ -83,8 +89,8 @@ def fuzzy_pairs(golden: DataFrame, max_distance: int = 2) -> DataFrame:
     * An SSN missing on one side: SSN-less keys meet every key of their birth
       date; the other side is first cut to birth dates that have SSN-less keys.
     """
-    g = golden.select("match_key", "date_of_birth", "ssn_last4", "first_name",
-                      F.lower("last_name").alias("surname"))
+    g = written(golden.select("match_key", "date_of_birth", "ssn_last4", "first_name",
+                              F.lower("last_name").alias("surname")), "names")
     same = ["date_of_birth", "ssn_last4"]
     shared = g.where(F.col("ssn_last4").isNotNull()).groupBy(*same).count().where("count > 1")
     with_ssn = g.join(shared.select(*same), same, "left_semi")
@@ -120,8 +126,8 @@ def merge_persons(store: TableStore, layers: Layers, max_distance: int = 2) -> N
     The best record of a cluster is the best of its keys' winners, so staged rows are read for the crosswalk
     only. More than one of ``ssn_values`` means that a record without SSN joined people who may differ.
     """
-    staged = layers.staged.checkpoint(eager=True)
-    golden = with_clusters(golden_rows(staged, layers.priorities).checkpoint(eager=True), max_distance).checkpoint(eager=True)
+    staged = written(layers.staged, "staged")
+    golden = written(with_clusters(written(golden_rows(staged, layers.priorities), "golden"), max_distance), "clusters")
     winner = F.struct(priority_rank(layers.priorities, "winner_source"), "winner_source", "winner_member_id", *GOLDEN_ATTRIBUTES)
     persons = golden.groupBy("cluster_key").agg(
         F.min(winner).alias("best"), F.count("*").alias("merged_keys"), F.sum("source_count").alias("source_count"),
