@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from unifeed.functions import cleanse as C
-from unifeed.operators.conform import CONFORMED_COLUMNS
 from unifeed.operators.joins import join_small
 from unifeed.plans.layers import Layers
 from unifeed.sources.feeds import MEMBER_FEEDS, FeedSpec, distinct_lines, raw_fields
@@ -171,17 +170,14 @@ _VERSION_FIELDS = ["first_name", "last_name", "date_of_birth", "ssn_last4", "zip
 def conflicting_source_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source ids whose cleansed lines disagree; lists the fields holding more than one value."""
     L = Layers(spark, tables_dir)
-    conformed = _union([L.conformed_distinct(s).select(*CONFORMED_COLUMNS) for s in MEMBER_FEEDS])
-    conformed = conformed.where(F.col("source_member_id").isNotNull())
-    distinct_with_null = {
-        f: (F.count_distinct(f) + F.max(F.col(f).isNull().cast("int"))).alias(f"n_{f}") for f in _VERSION_FIELDS
-    }
-    agg = conformed.groupBy("source_system", "source_member_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct(F.struct(*_VERSION_FIELDS)).alias("versions"),
-        *distinct_with_null.values(),
-    )
-    changed = F.filter(F.array(*[F.when(F.col(f"n_{f}") > 1, F.lit(f)) for f in _VERSION_FIELDS]),
+    # Copies of a line are dropped once it is conformed, so that payloads need not be shuffled.
+    conformed = _union([L.conformed_feed(s) for s in MEMBER_FEEDS]).where(F.col("source_member_id").isNotNull()).dropDuplicates(
+        ["source_system", "delivery_id", "line_no"])
+    versions = conformed.groupBy("source_system", "source_member_id", *_VERSION_FIELDS).agg(F.count(F.lit(1)).alias("lines"))
+    differs = lambda f: ~F.min(f).eqNullSafe(F.max(f)) | (F.count(f).between(1, F.count(F.lit(1)) - 1))
+    agg = versions.groupBy("source_system", "source_member_id").agg(
+        F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("versions"), *[differs(f).alias(f"differs_{f}") for f in _VERSION_FIELDS])
+    changed = F.filter(F.array(*[F.when(F.col(f"differs_{f}"), F.lit(f)) for f in _VERSION_FIELDS]),
                        lambda x: x.isNotNull())
     return agg.where(F.col("versions") > 1).select(
         "source_system", "source_member_id", "versions", "lines", changed.alias("changed_fields"))
