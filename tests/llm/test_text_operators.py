@@ -165,6 +165,14 @@ def test_best_of_overlapping_candidates(spark):
         assert sorted(map(tuple, r["chosen"])) == sorted(taken)
 
 
+def test_personal_data_learns_from_every_candidate(spark, monkeypatch):
+    # Made-up numbers. However little all candidates weigh together, none is left out.
+    monkeypatch.setattr(pii, "WEIGHT", 0.001)
+    texts = [(i, f"Call +1 (555) 010-{i:04d} or phone 555-010-{i:04d} now") for i in range(50)]
+    spans = pii._spans(spark.createDataFrame(texts, "doc_id long, text string"), "doc_id", "text")
+    assert pii.train(spans).thresholds[3] <= 1
+
+
 def test_personal_data_without_the_usual_marks(spark):
     """The numbers and addresses are made up for the test."""
     rng, texts, missing = random.Random(6), [], {}
