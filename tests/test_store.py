@@ -36,6 +36,15 @@ def test_rows_of_a_step_that_died_stay_invisible(spark, tmp_path):
     assert lines(TableStore(spark, root)) == [3, 5]
 
 
+def test_steps_written_together_share_one_folder(spark, tmp_path):
+    store = TableStore(spark, f"{tmp_path}/store").create()
+    store.write(RAW, raw(spark, 1, 2, 3), 3)
+    store.commit_steps([(1, "D1", T0), (2, "D2", T0), (3, "D3", T0)], "delivery", [RAW.name])
+    again = TableStore(spark, store.root)
+    assert lines(again) == [1, 2, 3] and again.snapshot().version == 3 and again.snapshot().applied == {"D1", "D2", "D3"}
+    assert len(list((tmp_path / "store" / RAW.name).glob("*/*"))) == 1
+
+
 def test_unreadable_log_fails(spark, tmp_path):
     (tmp_path / "_commits").mkdir()
     (tmp_path / "_commits" / "part-0.json").write_text("{not a commit\n")  # deliberately corrupted
