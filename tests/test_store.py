@@ -6,9 +6,11 @@ import datetime as dt
 
 import pytest
 
-from unifeed.operators.store import RAW, TableStore
+from unifeed.operators.joins import without_repeats
+from unifeed.operators.store import LINEAGE, RAW, TableStore
 from unifeed.plans import pipeline
 from unifeed.operators.contracts import ContractViolation
+from unifeed.session import shared_dir, written
 from unifeed.sources.feeds import Tables
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -69,3 +71,28 @@ def test_broken_contract_writes_nothing(spark, tmp_path):
     with pytest.raises(ContractViolation):
         pipeline.refresh_layers(store, Tables(spark, tables), T0)
     assert [p.name for p in (tmp_path / "store").iterdir()] == ["_commits"]
+
+
+def test_rows_written_before_are_moved_into_the_store(spark, tmp_path):
+    made = spark.createDataFrame([(1, "source_a", "A1", T0), (2, "source_b", "B1", T0)], LINEAGE.schema)
+    shared = spark._jvm.org.apache.hadoop.fs.Path(shared_dir(spark))
+    shared_files = shared.getFileSystem(spark._jsc.hadoopConfiguration())
+    shared_files.mkdirs(shared)
+    folders = lambda: {f.getPath().getName() for f in shared_files.listStatus(shared)}
+    before = folders()
+    store = TableStore(spark, f"{tmp_path}/store").create()
+    store.take(LINEAGE, written(made, "links"), 1)
+    store.commit(1, "refresh", [LINEAGE.name], T0)
+    assert folders() == before
+    store.take(LINEAGE, written(made.withColumn("golden_id", made.golden_id.cast("int")), "links"), 2)  # of another type: written anew
+    store.take(LINEAGE, made, 3)
+    store.commit(3, "delivery", [LINEAGE.name], T0)
+    assert sorted(r["golden_id"] for r in TableStore(spark, store.root).read(LINEAGE).collect()) == [1, 1, 2, 2]
+
+
+@pytest.mark.parametrize("limit", [0, 100])
+def test_only_repeated_keys_lose_rows(spark, limit):
+    rows = [("D1", 1, "a"), ("D1", 1, "a"), ("D1", 2, "b"), (None, 1, "c"), (None, 1, "c"), ("D1", None, "d"), (None, None, "e")]
+    left = without_repeats(spark.createDataFrame(rows, "delivery_id string, line_no long, text string"), ["delivery_id", "line_no"], limit)
+    assert left.columns == ["delivery_id", "line_no", "text"]
+    assert sorted(r["text"] for r in left.collect()) == ["a", "b", "c", "d", "e"]

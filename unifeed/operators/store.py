@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from unifeed.session import COMPRESSION, moved
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("kind", T.StringType()),
@@ -312,9 +314,19 @@ class TableStore:
         """Write ``df`` to a fresh folder of ``table``, which the next commit publishes."""
         folder = f"attempt={uuid.uuid4().hex[:12]}/step={version}"
         df.select(*[F.col(f.name).cast(f.dataType) for f in table.stored.fields]).write.partitionBy(
-            *table.partition_by).parquet(f"{self.path(table)}/{folder}")
+            *table.partition_by).parquet(f"{self.path(table)}/{folder}", compression=COMPRESSION)
         self._written[table.name] = folder
 
+    def take(self, table: TableDef, df: DataFrame, version: int) -> None:
+        """Like ``write``, for rows that nothing reads afterwards: files that hold them already are moved here."""
+        folder = f"attempt={uuid.uuid4().hex[:12]}/step={version}"
+        types = {f.name: f.dataType for f in df.schema.fields}
+        alike = not table.partition_by and all(types.get(f.name) == f.dataType for f in table.stored.fields)
+        if alike and moved(df, f"{self.path(table)}/{folder}"):
+            self._written[table.name] = folder
+        else:
+            self.write(table, df, version)
+
 
 class AppendLog:
     """An append-only Parquet table with no versions (the DQ log)."""

@@ -18,6 +18,7 @@ from unifeed.functions.numbers import ratio
 from unifeed.operators.conform import conform_lines, union_feeds
 from unifeed.operators.contracts import contract_report, require
 from unifeed.operators.ids import number_rows
+from unifeed.operators.joins import without_repeats
 from unifeed.operators.staging import stage
 from unifeed.operators.store import GOLDEN, LINEAGE, RAW, STAGED, Snapshot, TableStore
 from unifeed.operators.survive import default_priorities, golden_rows, lineage
@@ -65,20 +66,18 @@ def land(store: TableStore, snap: Snapshot | None, version: int, rows: dict[str,
     """Land every line once, keyed by (source_system, delivery_id, line_no).
 
     An identity already stored is skipped whatever its content. Returns lines read
-    and lines newly landed per source, both observed during the single write job.
+    and lines newly landed per source.
     """
     sources = [spec.source_system for spec in feeds]
-    read_obs = Observation("lines_read")
     landed_obs = Observation("lines_landed")
     per_source = [F.count_if(F.col("source_system") == s).alias(s) for s in sources]
-    candidates = raw_candidates(rows, feeds).observe(read_obs, *per_source)
     ident = ["source_system", "delivery_id", "line_no"]
-    new = candidates.dropDuplicates(ident)
+    new = without_repeats(raw_candidates(rows, feeds), ident)
     if snap is not None:
         new = new.join(store.read(RAW, snap).select(*ident), ident, "left_anti")
     new = new.withColumn("ingested_at", timestamp_literal(run_ts)).observe(landed_obs, *per_source)
     store.write(RAW, new, version)
-    read = {s: int(read_obs.get.get(s, 0) or 0) for s in sources}
+    read = {s: rows[s].count() for s in sources}
     landed = {s: int(landed_obs.get.get(s, 0) or 0) for s in sources}
     return read, landed
 
@@ -119,11 +118,11 @@ def refresh_layers(store: TableStore, tables: Tables, run_ts: datetime, feeds=ME
     else:
         require(report)
     read, landed = land(store, None, version, rows, feeds, run_ts)
-    store.write(STAGED, staged, version)
+    store.take(STAGED, staged, version)
     store.write(GOLDEN, golden.select(
         "*", F.lit(version).alias("version"), F.lit(None).cast("string").alias("delivery_id"), F.lit("insert").alias("change"),
         F.col("source_count").alias("new_rows"), F.lit(False).alias("renamed"), now.alias("winner_staged_at")), version)
-    store.write(LINEAGE, links, version)
+    store.take(LINEAGE, links, version)
     store.commit(version, "refresh", [RAW.name, STAGED.name, GOLDEN.name, LINEAGE.name], run_ts)
     return StepResult(version, read, landed, report)
 
