@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 import oracle
 from unifeed.operators.store import PERSON_SOURCES, PERSONS
 from unifeed.operators.survive import GOLDEN_ATTRIBUTES
-from unifeed.plans import history, matching, pipeline
+from unifeed.plans import history, layers as plan_layers, matching, pipeline
 from unifeed.plans.layers import Layers
 
 
@@ -65,3 +67,29 @@ def test_persons_take_the_best_record_of_their_cluster(spark, sf001):
     matching.merge_persons(store, layers)
     assert set(oracle.rows_of_spark(store.read(PERSONS))) == want and len(want) < len(cluster)
     assert set(map(tuple, store.read(PERSON_SOURCES).collect())) == sources
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    """Joins broadcast only what the library says, as with large tables."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_clusters_hold_no_shuffles_of_earlier_steps(spark, sf001, monkeypatch, no_small_tables):
+    numbered, number_rows = [], plan_layers.number_rows
+
+    def noted(df, *args):
+        numbered.append(plan_of(df))
+        return number_rows(df, *args)
+    monkeypatch.setattr(plan_layers, "number_rows", noted)
+    plan = plan_of(matching.fuzzy_member_clusters(spark, sf001))
+    assert numbered and "Exchange" not in numbered[0]
+    assert "hashpartitioning(match_key" not in plan and "hashpartitioning(cluster_key" not in plan

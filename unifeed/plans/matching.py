@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unifeed.operators.components import connected_components
-from unifeed.operators.joins import hot_key_splits, salted_lookup_join
+from unifeed.operators.joins import hot_key_splits, join_small, salted_lookup_join
 from unifeed.operators.store import PERSON_SOURCES, PERSONS, TableStore
 from unifeed.operators.survive import GOLDEN_ATTRIBUTES, golden_rows, priority_rank
 from unifeed.plans.layers import Layers
@@ -106,18 +106,27 @@ def fuzzy_candidate_pairs(spark: SparkSession, tables_dir: str, max_distance: in
     return fuzzy_pairs(Layers(spark, tables_dir).golden, max_distance)
 
 
-def with_clusters(golden: DataFrame, max_distance: int = 2) -> DataFrame:
-    """Golden rows with ``cluster_key``: the smallest key that candidate pairs connect them to."""
+def linked_keys(golden: DataFrame, max_distance: int = 2) -> DataFrame:
+    """The golden keys in any candidate pair, with ``cluster_key``, the smallest key that pairs connect them to, and ``cluster_size``.
+
+    Few keys are in a pair, so this table is joined to the golden rows without shuffling those.
+    """
     pairs = fuzzy_pairs(golden, max_distance).select(F.col("key_a").alias("src"), F.col("key_b").alias("dst"))
     labels = connected_components(pairs).select(F.col("v").alias("match_key"), F.col("label").alias("cluster_key"))
-    return golden.join(labels, "match_key", "left").withColumn("cluster_key", F.coalesce("cluster_key", "match_key"))
+    sizes = labels.groupBy("cluster_key").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return written(labels.join(sizes, "cluster_key"), "clusters")
+
+
+def with_clusters(rows: DataFrame, linked: DataFrame) -> DataFrame:
+    """Rows with the cluster of their ``match_key``; a key that is not ``linked`` is a cluster of its own."""
+    return join_small(rows, linked, "match_key", "left").withColumn("cluster_key", F.coalesce("cluster_key", "match_key")).withColumn(
+        "cluster_size", F.coalesce("cluster_size", F.lit(1).cast("long")))
 
 
 def fuzzy_member_clusters(spark: SparkSession, tables_dir: str, max_distance: int = 2) -> DataFrame:
     """Every golden member with its cluster (smallest key of its component) and the cluster's size."""
-    members = with_clusters(Layers(spark, tables_dir).golden_with_ids, max_distance).select("match_key", "golden_id", "cluster_key")
-    sizes = members.groupBy("cluster_key").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return members.join(sizes, "cluster_key").select("match_key", "golden_id", "cluster_key", "cluster_size")
+    golden = Layers(spark, tables_dir).golden_with_ids
+    return with_clusters(golden, linked_keys(golden, max_distance)).select("match_key", "golden_id", "cluster_key", "cluster_size")
 
 
 def merge_persons(store: TableStore, layers: Layers, max_distance: int = 2) -> None:
@@ -127,7 +136,8 @@ def merge_persons(store: TableStore, layers: Layers, max_distance: int = 2) -> N
     only. More than one of ``ssn_values`` means that a record without SSN joined people who may differ.
     """
     staged = written(layers.staged, "staged")
-    golden = written(with_clusters(written(golden_rows(staged, layers.priorities), "golden"), max_distance), "clusters")
+    golden = written(golden_rows(staged, layers.priorities), "golden")
+    golden = written(with_clusters(golden, linked_keys(golden, max_distance)), "golden-clusters")
     winner = F.struct(priority_rank(layers.priorities, "winner_source"), "winner_source", "winner_member_id", *GOLDEN_ATTRIBUTES)
     persons = golden.groupBy("cluster_key").agg(
         F.min(winner).alias("best"), F.count("*").alias("merged_keys"), F.sum("source_count").alias("source_count"),
