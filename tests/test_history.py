@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 import oracle
-from unifeed.operators.store import PERSON_SOURCES, PERSONS
+from unifeed.operators.store import PERSON_SOURCES, PERSONS, TableStore
 from unifeed.operators.survive import GOLDEN_ATTRIBUTES
 from unifeed.plans import history, layers as plan_layers, matching, pipeline
 from unifeed.plans.layers import Layers
@@ -93,3 +93,14 @@ def test_clusters_hold_no_shuffles_of_earlier_steps(spark, sf001, monkeypatch, n
     plan = plan_of(matching.fuzzy_member_clusters(spark, sf001))
     assert numbered and "Exchange" not in numbered[0]
     assert "hashpartitioning(match_key" not in plan and "hashpartitioning(cluster_key" not in plan
+
+
+def test_crosswalk_of_persons_shuffles_no_source_records(spark, sf001, monkeypatch, no_small_tables):
+    plans, write = {}, TableStore.write
+
+    def noted(store, table, df, version):
+        plans[table.name] = plan_of(df)
+        write(store, table, df, version)
+    monkeypatch.setattr(TableStore, "write", noted)
+    matching.merge_persons(pipeline.open_store(spark, purpose="test-crosswalk"), Layers(spark, sf001))
+    assert "Exchange hashpartitioning" not in plans[PERSON_SOURCES.name]

@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unifeed.operators.components import connected_components
-from unifeed.operators.joins import hot_key_splits, join_small, salted_lookup_join
+from unifeed.operators.joins import join_small
 from unifeed.operators.store import PERSON_SOURCES, PERSONS, TableStore
-from unifeed.operators.survive import GOLDEN_ATTRIBUTES, golden_rows, priority_rank
+from unifeed.operators.survive import GOLDEN_ATTRIBUTES, priority_rank
 from unifeed.plans.layers import Layers
 from unifeed.plans.pipeline import open_store
-from unifeed.session import ensure_checkpoint_dir, written
+from unifeed.session import discard, ensure_checkpoint_dir, written
 
 
 def deletion_variants(s: Column, k: int) -> Column:
@@ -134,20 +134,24 @@ def merge_persons(store: TableStore, layers: Layers, max_distance: int = 2) -> N
 
     The best record of a cluster is the best of its keys' winners, so staged rows are read for the crosswalk
     only. More than one of ``ssn_values`` means that a record without SSN joined people who may differ.
+    A key alone in its cluster is a person as it is; only the others are grouped.
     """
-    staged = written(layers.staged, "staged")
-    golden = written(golden_rows(staged, layers.priorities), "golden")
-    golden = written(with_clusters(golden, linked_keys(golden, max_distance)), "golden-clusters")
+    staged, golden = layers.written_golden()
+    linked = linked_keys(golden, max_distance)
     winner = F.struct(priority_rank(layers.priorities, "winner_source"), "winner_source", "winner_member_id", *GOLDEN_ATTRIBUTES)
-    persons = golden.groupBy("cluster_key").agg(
+    merged = join_small(golden, linked, "match_key").groupBy("cluster_key").agg(
         F.min(winner).alias("best"), F.count("*").alias("merged_keys"), F.sum("source_count").alias("source_count"),
         F.count_distinct("ssn_last4").alias("ssn_values"))
-    sources = salted_lookup_join(staged.select("match_key", "source_system", "source_member_id"), golden.select("match_key", "cluster_key"),
-                                 "match_key", hot_key_splits(golden, "match_key", "source_count"), ["source_system", "source_member_id"])
+    alone = join_small(golden, linked, "match_key", "left_anti").select(
+        F.col("match_key").alias("cluster_key"), winner.alias("best"), F.lit(1).cast("long").alias("merged_keys"), "source_count",
+        F.col("ssn_last4").isNotNull().cast("long").alias("ssn_values"))
+    persons = alone.unionByName(merged)
+    sources = with_clusters(staged.select("match_key", "source_system", "source_member_id"), linked).drop("cluster_size")
     version = store.snapshot().version + 1
     store.write(PERSONS, persons.select("*", *[F.col(f"best.{a}").alias(a) for a in GOLDEN_ATTRIBUTES]), version)
     store.write(PERSON_SOURCES, sources, version)
     store.commit(version, "refresh", [PERSONS.name, PERSON_SOURCES.name], layers.run_ts)
+    discard(staged, golden, linked)
 
 
 def merge_fuzzy_members(spark: SparkSession, tables_dir: str) -> DataFrame:
